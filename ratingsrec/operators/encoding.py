@@ -3,30 +3,36 @@
 ``build_dictionary`` maps every distinct id to 0..n-1, most frequent first,
 ties by id in code-point (byte) order.  It never gathers ids on the driver
 and never sorts in one task: the per-id counts are range-partitioned by
-(count desc, id), each range is numbered locally, and a small table of
-per-partition offsets (one row per partition) turns local numbers into global
-ones.  The numbered table is checkpointed to the shared checkpoint folder,
+(count desc, id), each range is numbered locally, and the row count of each
+partition (one number per partition) turns local numbers into global ones.
+The numbered ranges are checkpointed to the shared checkpoint folder first,
 because range boundaries are sampled and would differ on a recomputation.
 
-Joins against a dictionary split its keys in two: the ``hot`` most frequent
-ids (the lowest indices, a table of proven size) are joined by broadcast,
-the rest by a shuffle join.  After the split no shuffled key can hold more
-than 1/``hot`` of the rows, so one dominant id never lands in a single task.
+Joins against a dictionary are skew-safe in one pass.  The ``hot`` most
+frequent ids (the lowest indices; a table of proven size) are recognised by
+a broadcast join, and their rows are spread over ``salts`` slices by a hash
+of the row, while the dictionary entries of just those ids are repeated once
+per slice.  The shuffle join on (id, slice) then never puts more than
+1/``salts`` of a hot id's rows, or 1/``hot`` of all rows for any other id,
+into one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingsrec.session import ensure_checkpoint_dir
 
-# Number of most frequent ids joined by broadcast.  A dictionary row is one id
-# and one int, so the broadcast table stays well below a megabyte.
+# Number of most frequent ids treated as hot.  A dictionary row is one id and
+# one int, so the broadcast table of hot ids stays well below a megabyte.
 HOT_KEYS = 1024
 
+# Slices a hot id's rows are spread over.
+SALTS = 32
+
 
 def global_position(
     df: DataFrame, order: Sequence[Column], column: str, start: int = 0, partitions: int | None = None
@@ -34,7 +40,8 @@ def global_position(
     """Add ``column``: each row's position in the total ``order``, from ``start``.
 
     ``order`` must be a total order (end it with a unique column).  The
-    result is checkpointed, so the numbering stays fixed for all later uses.
+    numbered ranges are checkpointed, so the numbering stays fixed for all
+    later uses.  Only one count per partition reaches the driver.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -43,15 +50,18 @@ def global_position(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
     )
     tagged = tagged.checkpoint(eager=True)
-    # One row per partition: its row count and first id.  The window below runs
-    # over these few rows only.
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        column, F.col("_offset") + (F.col("_mid") - F.col("_first")) + F.lit(start)
-    )
-    return numbered.drop("_part", "_mid", "_first", "_offset")
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect()
+    offsets, firsts, running = {}, {}, 0
+    for row in sorted(sizes, key=lambda r: r["_part"]):
+        offsets[row["_part"]] = running
+        firsts[row["_part"]] = row["first"]
+        running += row["n"]
+    if not offsets:
+        return tagged.drop("_part", "_mid").withColumn(column, F.lit(None).cast("bigint"))
+    n_parts = max(offsets) + 1
+    base = F.array(*[F.lit(int(offsets.get(i, 0) - firsts.get(i, 0) + start)) for i in range(n_parts)])
+    numbered = tagged.withColumn(column, F.element_at(base, F.col("_part") + 1) + F.col("_mid"))
+    return numbered.drop("_part", "_mid")
 
 
 def build_dictionary(
@@ -70,44 +80,60 @@ def build_dictionary(
     return numbered.select(key, F.col(index_col).cast("int").alias(index_col), F.col(count_col).cast("bigint"))
 
 
+def _row_salt(rows: DataFrame, salts: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts)).cast("int")
+
+
+def _salted_entries(table: DataFrame, is_hot: Column, salts: int) -> DataFrame:
+    slices = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return table.withColumn("_salt", F.explode(slices))
+
+
 def lookup_index(
-    rows: DataFrame, dictionary: DataFrame, key: str, index_col: str, how: str = "inner", hot: int = HOT_KEYS
+    rows: DataFrame,
+    dictionary: DataFrame,
+    key: str,
+    index_col: str,
+    how: str = "inner",
+    hot: int = HOT_KEYS,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Join ``rows`` to a frequency-ordered ``dictionary`` on ``key``, adding ``index_col``.
 
     ``how`` is 'inner' (rows without an index are dropped) or 'left' (they
-    get null).  Ids with an index below ``hot`` are joined by broadcast and
-    never shuffled; all other rows take a shuffle join in which no key holds
-    more than 1/``hot`` of them.
+    get null).  One scan of ``rows``; hot ids and null keys are salted.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     entries = dictionary.select(key, index_col)
-    hot_entries = entries.where(F.col(index_col) < hot)
-    cold_entries = entries.where(F.col(index_col) >= hot)
-    marked = rows.join(F.broadcast(hot_entries), key, "left")
-    hot_rows = marked.where(F.col(index_col).isNotNull())
-    rest = marked.where(F.col(index_col).isNull()).drop(index_col).join(cold_entries, key, how)
-    return hot_rows.unionByName(rest)
+    hot_ids = entries.where(F.col(index_col) < hot).select(key, F.lit(True).alias("_hot"))
+    tagged = rows.join(F.broadcast(hot_ids), key, "left")
+    spread = F.col("_hot").isNotNull() | F.col(key).isNull()
+    tagged = tagged.withColumn("_salt", F.when(spread, _row_salt(rows, salts)).otherwise(F.lit(0))).drop("_hot")
+    salted = _salted_entries(entries, F.col(index_col) < hot, salts)
+    return tagged.join(salted, [key, "_salt"], how).drop("_salt").select(*rows.columns, index_col)
 
 
 def lookup_by_index(
-    rows: DataFrame, table: DataFrame, index_col: str, how: str = "inner", hot: int = HOT_KEYS
+    rows: DataFrame,
+    table: DataFrame,
+    index_col: str,
+    how: str = "inner",
+    hot: int = HOT_KEYS,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on an integer ``index_col`` from a frequency-ordered dictionary.
 
-    The same hot/cold split as ``lookup_index``, keyed by the index itself:
-    indices below ``hot`` are the most frequent ids and go by broadcast.
+    Indices below ``hot`` are the most frequent ids, so hotness needs no
+    lookup: their rows (and null indices) are salted directly.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     other = [c for c in table.columns if c != index_col]
-    hot_part = table.where(F.col(index_col) < hot)
-    cold_part = table.where(F.col(index_col) >= hot)
-    is_hot = F.col(index_col) < hot
-    hot_rows = rows.where(is_hot).join(F.broadcast(hot_part), index_col, how)
-    cold_rows = rows.where(~is_hot | F.col(index_col).isNull()).join(cold_part, index_col, how)
-    return hot_rows.unionByName(cold_rows).select(*rows.columns, *other)
+    spread = (F.col(index_col) < hot) | F.col(index_col).isNull()
+    tagged = rows.withColumn("_salt", F.when(spread, _row_salt(rows, salts)).otherwise(F.lit(0)))
+    salted = _salted_entries(table, F.col(index_col) < hot, salts)
+    return tagged.join(salted, [index_col, "_salt"], how).drop("_salt").select(*rows.columns, *other)
 
 
 def encode_ratings(sampled: DataFrame, user_dict: DataFrame, business_dict: DataFrame) -> DataFrame:
