@@ -59,7 +59,7 @@ def make_als(
     cold_start: str = "drop",
 ) -> ALS:
     """An explicit-feedback ALS estimator with every setting spelled out."""
-    return ALS(
+    als = ALS(
         rank=rank,
         maxIter=max_iter,
         regParam=reg_param,
@@ -70,11 +70,11 @@ def make_als(
         userCol=user_col,
         itemCol=item_col,
         ratingCol=rating_col,
-        predictionCol=prediction_col,
         numUserBlocks=num_user_blocks,
         numItemBlocks=num_item_blocks,
         coldStartStrategy=cold_start,
     )
+    return als.setPredictionCol(prediction_col)
 
 
 def fit_als(train: DataFrame, **params) -> ALSModel:
@@ -143,13 +143,22 @@ def tune_als(
 
     Returns the search model (its best model refitted on all of ``train``)
     and one row per point with its validation RMSE; ``chosen`` marks the
-    lowest RMSE, the earliest point on ties.
+    lowest RMSE, the earliest point on ties.  ``alpha`` only enters
+    implicit-feedback ALS, so for explicit ratings points that differ only in
+    ``alpha`` are one model: it is fitted once and its RMSE reported for each.
     """
     if train.isEmpty():
         raise ValueError("cannot tune on an empty training set")
     ensure_checkpoint_dir(spark)
     als = make_als(nonnegative=nonnegative, seed=seed, **als_params)
-    maps = param_grid(als, grid)
+    points = grid_points(grid)
+    effective = [tuple((n, v) for n, v in p.items() if als.getImplicitPrefs() or n != "alpha") for p in points]
+    distinct = list(dict.fromkeys(effective))
+    distinct_grid = [dict(e) for e in distinct]
+    maps = []
+    names = {"rank": als.rank, "reg_param": als.regParam, "alpha": als.alpha, "max_iter": als.maxIter}
+    for point in distinct_grid:
+        maps.append({names[n]: v for n, v in point.items()})
     evaluator = RegressionEvaluator(metricName="rmse", labelCol=als.getRatingCol(), predictionCol=als.getPredictionCol())
     search = TrainValidationSplit(
         estimator=Pipeline(stages=[als]),
@@ -160,11 +169,12 @@ def tune_als(
         parallelism=parallelism,
     )
     model = search.fit(train)
-    metrics = [float(m) for m in model.validationMetrics]
+    by_model = dict(zip(distinct, (float(m) for m in model.validationMetrics)))
+    metrics = [by_model[e] for e in effective]
     best = int(np.argmin(metrics))
     rows = [
         (i, int(p["rank"]), float(p["reg_param"]), float(p["alpha"]), int(p["max_iter"]), metrics[i], i == best)
-        for i, p in enumerate(grid_points(grid))
+        for i, p in enumerate(points)
     ]
     return model, spark.createDataFrame(rows, TUNING_SCHEMA)
 
