@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingsrec.functions.columns import dot
-from ratingsrec.operators.encoding import HOT_KEYS, lookup_by_index
+from ratingsrec.operators.encoding import HOT_KEYS, SALTS, lookup_by_index
 
 
 def _side(factors: DataFrame, id_col: str, vec_col: str) -> DataFrame:
@@ -29,6 +29,7 @@ def score_pairs(
     prediction_col: str = "prediction",
     cold: str = "drop",
     hot: int = HOT_KEYS,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Add ``prediction`` = user vector . item vector to every pair.
 
@@ -38,8 +39,8 @@ def score_pairs(
     if cold not in ("drop", "nan"):
         raise ValueError("cold must be 'drop' or 'nan'")
     how = "inner" if cold == "drop" else "left"
-    with_user = lookup_by_index(pairs, _side(user_factors, user_col, "_x"), user_col, how, hot)
-    with_both = lookup_by_index(with_user, _side(item_factors, item_col, "_y"), item_col, how, hot)
+    with_user = lookup_by_index(pairs, _side(user_factors, user_col, "_x"), user_col, how, hot, salts)
+    with_both = lookup_by_index(with_user, _side(item_factors, item_col, "_y"), item_col, how, hot, salts)
     score = dot("_x", "_y").cast("float")
     if cold == "nan":
         score = F.when(F.col("_x").isNotNull() & F.col("_y").isNotNull(), score).otherwise(F.lit(float("nan")).cast("float"))
