@@ -36,6 +36,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratingsrec.operators.encoding import global_position, lookup_by_index
+
 RELEVANCE_THRESHOLD = 2.0
 
 
@@ -95,9 +97,20 @@ def predicted_lists(pairs: DataFrame, user_col: str = "user_no", item_col: str =
 
 
 def rank_predictions(pairs: DataFrame, user_col: str = "user_no", item_col: str = "business_no") -> DataFrame:
-    """Per scored pair: its 1-based ``rank`` within the user by prediction desc, ties by id."""
-    w = Window.partitionBy(user_col).orderBy(F.col("prediction").desc(), F.col(item_col).asc())
-    return pairs.select(user_col, item_col, F.row_number().over(w).cast("int").alias("rank"), "prediction")
+    """Per scored pair: its 1-based ``rank`` within the user by prediction desc, ties by id.
+
+    A per-user window would sort a dominant user's whole history in one
+    task.  Instead every pair gets its position in the global order (user,
+    prediction desc, item), a distributed range sort that splits any user
+    over many ranges, and the rank is the distance from the user's first
+    position (a partial aggregate, joined back with the salted lookup).
+    """
+    order = [F.col(user_col).asc(), F.col("prediction").desc(), F.col(item_col).asc()]
+    numbered = global_position(pairs.select(user_col, item_col, "prediction"), order, "_pos")
+    firsts = numbered.groupBy(user_col).agg(F.min("_pos").alias("_first"))
+    joined = lookup_by_index(numbered, firsts, user_col, "inner")
+    rank = (F.col("_pos") - F.col("_first") + 1).cast("int")
+    return joined.select(user_col, item_col, rank.alias("rank"), "prediction")
 
 
 def join_actual_predicted(relevant: DataFrame, predicted: DataFrame, user_col: str = "user_no") -> DataFrame:

@@ -352,3 +352,55 @@ def entry_top_reviewer_recommendations(spark: SparkSession, data_dir: str) -> Da
     return named.join(ids, "user_no", "inner").select(
         "user_no", "user_id", "user_name", "rank", "business_no", "business_name", "score"
     )
+
+
+MEAN_BASELINE_RMSE_SQL = (
+    f"WITH {BASE_CTES}, m AS (SELECT avg(stars) AS mean_rating FROM train)"
+    " SELECT any_value(m.mean_rating) AS mean_rating, sqrt(avg((t.stars - m.mean_rating) ^ 2)) AS rmse, count(*) AS n_test"
+    " FROM test t CROSS JOIN m"
+)
+COLD_START_COUNTS_SQL = (
+    f"WITH {BASE_CTES}"
+    " SELECT 'user' AS side, count(*) FILTER (WHERE user_no NOT IN (SELECT user_no FROM train)) AS cold_rows,"
+    " count(DISTINCT user_no) FILTER (WHERE user_no NOT IN (SELECT user_no FROM train)) AS cold_ids,"
+    " count(DISTINCT user_no) AS test_ids FROM test"
+    " UNION ALL SELECT 'business', count(*) FILTER (WHERE business_no NOT IN (SELECT business_no FROM train)),"
+    " count(DISTINCT business_no) FILTER (WHERE business_no NOT IN (SELECT business_no FROM train)),"
+    " count(DISTINCT business_no) FROM test"
+)
+
+
+def mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE on the test rows of predicting the mean training rating: the floor a model must beat."""
+    train, test = prepare(spark, data_dir).split(JOB_SPLIT)
+    mean = train.agg(F.avg("stars")).first()[0]
+    err = F.pow(F.col("stars") - F.lit(mean), 2)
+    return test.agg(
+        F.lit(mean).cast("double").alias("mean_rating"), F.sqrt(F.avg(err)).alias("rmse"), F.count(F.lit(1)).alias("n_test")
+    )
+
+
+def cold_start_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per side: test rows and distinct ids absent from train, and distinct test ids."""
+    train, test = prepare(spark, data_dir).split(JOB_SPLIT)
+
+    def side(name: str, col: str) -> DataFrame:
+        trained = train.select(col).distinct().withColumn("_trained", F.lit(True))
+        marked = test.select(col).join(trained, col, "left")
+        cold = F.col("_trained").isNull()
+        return marked.agg(
+            F.count(F.when(cold, F.lit(1))).alias("cold_rows"),
+            F.count_distinct(F.when(cold, F.col(col))).alias("cold_ids"),
+            F.count_distinct(col).alias("test_ids"),
+        ).select(F.lit(name).alias("side"), "cold_rows", "cold_ids", "test_ids")
+
+    return side("user", "user_no").unionByName(side("business", "business_no"))
+
+
+def default_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluation row of ALS with 10 iterations and regParam 0.1 (rank 10) on the 80/20 split."""
+    prepared = prepare(spark, data_dir)
+    train, test = prepared.split(JOB_SPLIT)
+    model = training.fit_als(train, **dict(training.DEFAULT_PARAMS, seed=SEED))
+    uf, itf = training.factor_tables(model)
+    return metrics.evaluate_predictions(spark, train, scoring.score_pairs(test, uf, itf, cold="nan"))

@@ -154,3 +154,20 @@ def test_rmse_summary_counts_nan_as_dropped(spark):
     assert row["rmse"] == pytest.approx(1.0)
     empty = metrics.rmse_summary(spark.createDataFrame([(0, 1, 5.0, float("nan"))], SCHEMA)).first()
     assert empty["rmse"] is None and empty["n_scored"] == 0
+
+
+def test_rank_predictions_with_a_dominant_user(spark):
+    rng = random.Random(9)
+    # User 0 holds most pairs, as a heavy reviewer would.
+    rows = [(0, b, 4.0, float(rng.randint(0, 20)) / 4) for b in range(400)]
+    rows += [(u, b, 2.0, float(rng.randint(0, 8)) / 2) for u in range(1, 40) for b in rng.sample(range(50), 4)]
+    pairs = metrics.scored_pairs(spark.createDataFrame(rows, SCHEMA).repartition(6))
+    got = {(r["user_no"], r["business_no"]): r["rank"] for r in metrics.rank_predictions(pairs).collect()}
+    expected = {}
+    by_user = {}
+    for u, b, _, p in rows:
+        by_user.setdefault(u, {})[b] = p
+    for u, d in by_user.items():
+        for rank, (b, _) in enumerate(sorted(d.items(), key=lambda kv: (-kv[1], kv[0])), 1):
+            expected[(u, b)] = rank
+    assert got == expected

@@ -31,6 +31,8 @@ SQL_QUERIES = [
     "ingest_businesses",
     "upsert_reviews",
     "apply_dictionaries",
+    "mean_baseline_rmse",
+    "cold_start_counts",
 ]
 
 
