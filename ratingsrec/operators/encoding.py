@@ -5,8 +5,9 @@ ties by id in code-point (byte) order.  It never gathers ids on the driver
 and never sorts in one task: the per-id counts are range-partitioned by
 (count desc, id), each range is numbered locally, and the row count of each
 partition (one number per partition) turns local numbers into global ones.
-The numbered ranges are checkpointed to the shared checkpoint folder first,
-because range boundaries are sampled and would differ on a recomputation.
+The numbered ranges are written once as a table (in the shared checkpoint
+folder unless a path is given), because range boundaries are sampled and
+would differ on a recomputation.
 
 Joins against a dictionary are skew-safe in one pass.  The ``hot`` most
 frequent ids (the lowest indices; a table of proven size) are recognised by
@@ -24,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingsrec.session import ensure_checkpoint_dir
+from ratingsrec.session import work_dir
 
 # Number of most frequent ids treated as hot.  A dictionary row is one id and
 # one int, so the broadcast table of hot ids stays well below a megabyte.
@@ -35,21 +36,29 @@ SALTS = 32
 
 
 def global_position(
-    df: DataFrame, order: Sequence[Column], column: str, start: int = 0, partitions: int | None = None
+    df: DataFrame,
+    order: Sequence[Column],
+    column: str,
+    start: int = 0,
+    partitions: int | None = None,
+    path: str | None = None,
 ) -> DataFrame:
     """Add ``column``: each row's position in the total ``order``, from ``start``.
 
     ``order`` must be a total order (end it with a unique column).  The
-    numbered ranges are checkpointed, so the numbering stays fixed for all
-    later uses.  Only one count per partition reaches the driver.
+    locally numbered ranges are written once as a table (to ``path``, or to
+    a fresh folder below the shared checkpoint folder), so the numbering
+    stays fixed for all later uses and the table carries size statistics.
+    Only one count per partition reaches the driver.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    target = path or work_dir(spark, "positions")
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     tagged = ranged.sortWithinPartitions(*order).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
     )
-    tagged = tagged.checkpoint(eager=True)
+    tagged.write.mode("overwrite").parquet(target)
+    tagged = spark.read.schema(tagged.schema).parquet(target)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect()
     offsets, firsts, running = {}, {}, 0
     for row in sorted(sizes, key=lambda r: r["_part"]):
@@ -65,7 +74,12 @@ def global_position(
 
 
 def build_dictionary(
-    df: DataFrame, key: str, index_col: str, count_col: str = "n_reviews", partitions: int | None = None
+    df: DataFrame,
+    key: str,
+    index_col: str,
+    count_col: str = "n_reviews",
+    partitions: int | None = None,
+    path: str | None = None,
 ) -> DataFrame:
     """One row per distinct non-null ``key``: (key, index INT, count BIGINT).
 
@@ -75,11 +89,41 @@ def build_dictionary(
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
     numbered = global_position(
-        counts, [F.col(count_col).desc(), F.col(key).asc()], index_col, start=0, partitions=partitions
+        counts, [F.col(count_col).desc(), F.col(key).asc()], index_col, start=0, partitions=partitions, path=path
     )
     return numbered.select(key, F.col(index_col).cast("int").alias(index_col), F.col(count_col).cast("bigint"))
 
 
+def build_dictionaries(
+    df: DataFrame, keys: Sequence[tuple[str, str]], count_col: str = "n_reviews", partitions: int | None = None
+) -> list[DataFrame]:
+    """``build_dictionary`` for several key columns with one numbering pass.
+
+    The per-key counts of all columns are stacked with a side label and
+    numbered together in the order (side, count desc, key); each side's
+    indices then start at its first position.  This costs one range sort and
+    one written table instead of one per column.
+    """
+    stacked = None
+    for side, (key, _) in enumerate(keys):
+        counts = (
+            df.where(F.col(key).isNotNull())
+            .groupBy(F.col(key).alias("_key"))
+            .agg(F.count(F.lit(1)).alias(count_col))
+            .withColumn("_side", F.lit(side))
+        )
+        stacked = counts if stacked is None else stacked.unionByName(counts)
+    order = [F.col("_side").asc(), F.col(count_col).desc(), F.col("_key").asc()]
+    numbered = global_position(stacked, order, "_pos", start=0, partitions=partitions)
+    starts = {r["_side"]: r["s"] for r in numbered.groupBy("_side").agg(F.min("_pos").alias("s")).collect()}
+    out = []
+    for side, (key, index_col) in enumerate(keys):
+        mine = numbered.where(F.col("_side") == side)
+        index = (F.col("_pos") - F.lit(int(starts.get(side, 0)))).cast("int")
+        out.append(mine.select(F.col("_key").alias(key), index.alias(index_col), F.col(count_col).cast("bigint")))
+    return out
+
+
 def _row_salt(rows: DataFrame, salts: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts)).cast("int")
 

@@ -13,7 +13,8 @@ winners.  Ties are broken by item id ascending.
 ``approx_top_k_items`` trades exactness for cost: users are bucketed by the
 direction of their vector (signs against fixed random hyperplanes), each
 bucket gets a bounded candidate list from its mean direction, and each user
-is scored only against its bucket's candidates, inside a single projection.
+is scored only against its bucket's candidates, in Arrow batches and without
+a shuffle of the user side.
 """
 
 from __future__ import annotations
@@ -32,44 +33,52 @@ from ratingsrec.functions.columns import dot
 BLOCK_SIZE = 4096
 
 
+def _best_k(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Column positions and scores of each row's ``k`` best entries, best first.
+
+    Columns must be in ascending id order: among equal scores the lower
+    position (the lower id) wins, also at the k-th place.
+    """
+    n_items = scores.shape[1]
+    kk = min(k, n_items)
+    part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
+    kth = np.take_along_axis(scores, part, axis=1).min(axis=1)
+    above = scores > kth[:, None]
+    at = scores == kth[:, None]
+    clean = (above.sum(axis=1) + at.sum(axis=1)) == kk
+    picked = np.empty((scores.shape[0], kk), dtype=np.int64)
+    if clean.any():
+        picked[clean] = np.nonzero(above[clean] | at[clean])[1].reshape(-1, kk)
+    for r in np.flatnonzero(~clean):
+        top = np.flatnonzero(above[r])
+        tied = np.flatnonzero(at[r])[: kk - top.size]
+        picked[r] = np.concatenate([top, tied])
+    chosen = np.take_along_axis(scores, picked, axis=1)
+    order = np.lexsort((picked, -chosen), axis=1)
+    return np.take_along_axis(picked, order, axis=1), np.take_along_axis(chosen, order, axis=1)
+
+
 def _block_winners(k: int, user_col: str, item_col: str):
     """Per block pair: each user's k best items, ties by item id ascending."""
 
     def winners(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame(
-            {user_col: pd.Series([], dtype="int32"), item_col: pd.Series([], dtype="int32"), "score": pd.Series([], dtype="float32")}
-        )
         if users.empty or items.empty:
-            return empty
+            return pd.DataFrame(
+                {
+                    user_col: pd.Series([], dtype="int32"),
+                    item_col: pd.Series([], dtype="int32"),
+                    "score": pd.Series([], dtype="float32"),
+                }
+            )
         items = items.sort_values("_id", kind="stable")
         item_ids = items["_id"].to_numpy(dtype=np.int64)
         x = np.vstack(users["_v"].to_numpy()).astype(np.float64)
         y = np.vstack(items["_v"].to_numpy()).astype(np.float64)
-        scores = (x @ y.T).astype(np.float32)
-        n_items = scores.shape[1]
-        kk = min(k, n_items)
-        part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-        kth = np.take_along_axis(scores, part, axis=1).min(axis=1)
-        above = scores > kth[:, None]
-        at = scores == kth[:, None]
-        n_above = above.sum(axis=1)
-        clean = (n_above + at.sum(axis=1)) == kk
-        picked = np.empty((scores.shape[0], kk), dtype=np.int64)
-        if clean.any():
-            mask = above[clean] | at[clean]
-            picked[clean] = np.nonzero(mask)[1].reshape(-1, kk)
-        for r in np.flatnonzero(~clean):
-            top = np.flatnonzero(above[r])
-            tied = np.flatnonzero(at[r])[: kk - top.size]
-            picked[r] = np.concatenate([top, tied])
-        chosen = np.take_along_axis(scores, picked, axis=1)
-        order = np.lexsort((picked, -chosen), axis=1)
-        picked = np.take_along_axis(picked, order, axis=1)
-        chosen = np.take_along_axis(chosen, order, axis=1)
+        picked, chosen = _best_k((x @ y.T).astype(np.float32), k)
         user_ids = users["_id"].to_numpy(dtype=np.int64)
         return pd.DataFrame(
             {
-                user_col: np.repeat(user_ids, kk).astype(np.int32),
+                user_col: np.repeat(user_ids, picked.shape[1]).astype(np.int32),
                 item_col: item_ids[picked.ravel()].astype(np.int32),
                 "score": chosen.ravel().astype(np.float32),
             }
@@ -200,14 +209,23 @@ def approx_top_k_items(
 
     Users fall into at most 2^``planes`` direction buckets.  Each bucket's
     mean direction gets its exact top ``candidates`` items (a bounded
-    problem: buckets x items), the candidate lists are broadcast (at most
-    2^planes x candidates entries), and every user ranks its bucket's list in
-    one projection without a shuffle of the user side.
+    problem: buckets x items).  The candidate lists, at most 2^planes x
+    ``candidates`` vectors, are the only data shipped to every task; each
+    task then ranks its users against their bucket's list in Arrow batches,
+    without any shuffle of the user side.
     """
+    schema = T.StructType(
+        [
+            T.StructField(user_col, T.IntegerType()),
+            T.StructField("rank", T.IntegerType()),
+            T.StructField(item_col, T.IntegerType()),
+            T.StructField("score", T.FloatType()),
+        ]
+    )
+    spark = user_factors.sparkSession
     first = user_factors.select(F.size("features").alias("r")).first()
     if first is None:
-        schema = "user_no int, rank int, business_no int, score float".replace("user_no", user_col).replace("business_no", item_col)
-        return user_factors.sparkSession.createDataFrame([], schema)
+        return spark.createDataFrame([], schema)
     rank = int(first["r"])
     hp = _hyperplanes(rank, planes, seed)
     v = F.col("features")
@@ -217,31 +235,40 @@ def approx_top_k_items(
     for i, plane in enumerate(hp):
         side = dot(v, F.array(*[F.lit(float(p)) for p in plane])) >= 0
         bucket = bucket + F.when(side, F.lit(1 << i)).otherwise(F.lit(0))
-    users = user_factors.select(F.col("id"), v, bucket.alias("_bucket"), unit.alias("_unit"))
-    sums = [F.sum(F.get(F.col("_unit"), j)).alias(f"_s{j}") for j in range(rank)]
-    reps = users.groupBy("_bucket").agg(*sums).select(
+    users = user_factors.select(F.col("id"), v, bucket.alias("_bucket"))
+    sums = [F.sum(F.get(unit, j)).alias(f"_s{j}") for j in range(rank)]
+    reps = user_factors.select(v, bucket.alias("_bucket")).groupBy("_bucket").agg(*sums).select(
         F.col("_bucket").alias("id"), F.array(*[F.col(f"_s{j}").cast("float") for j in range(rank)]).alias("features")
     )
     cand = top_k_items(reps, item_factors, candidates, "_bucket", "_item")
-    cand = cand.join(item_factors.select(F.col("id").alias("_item"), F.col("features").alias("_y")), "_item")
-    lists = cand.groupBy("_bucket").agg(F.collect_list(F.struct(F.col("_item").alias("item"), F.col("_y").alias("y"))).alias("_cands"))
-    scored = users.join(F.broadcast(lists), "_bucket").select(
-        F.col("id").alias(user_col),
-        F.slice(
-            F.array_sort(
-                F.transform(
-                    "_cands",
-                    lambda c: F.struct((-dot(v, c["y"]).cast("float")).alias("neg"), c["item"].alias("item")),
+    vectors = item_factors.select(F.col("id").alias("_item"), F.col("features").alias("_y"))
+    rows = cand.join(vectors, "_item").select("_bucket", "_item", "_y").collect()
+    lists: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for b in {r["_bucket"] for r in rows}:
+        mine = sorted((r for r in rows if r["_bucket"] == b), key=lambda r: r["_item"])
+        lists[b] = (np.array([r["_item"] for r in mine], np.int64), np.array([r["_y"] for r in mine], np.float64))
+    shared = spark.sparkContext.broadcast(lists)
+
+    def rank_batches(batches):
+        table = shared.value
+        for pdf in batches:
+            out = []
+            for b, group in pdf.groupby("_bucket"):
+                ids, y = table[int(b)]
+                x = np.vstack(group["features"].to_numpy()).astype(np.float64)
+                picked, chosen = _best_k((x @ y.T).astype(np.float32), k)
+                n = picked.shape[1]
+                out.append(
+                    pd.DataFrame(
+                        {
+                            user_col: np.repeat(group["id"].to_numpy(np.int64), n).astype(np.int32),
+                            "rank": np.tile(np.arange(1, n + 1, dtype=np.int32), len(group)),
+                            item_col: ids[picked.ravel()].astype(np.int32),
+                            "score": chosen.ravel().astype(np.float32),
+                        }
+                    )
                 )
-            ),
-            1,
-            k,
-        ).alias("_top"),
-    )
-    exploded = scored.select(user_col, F.posexplode("_top").alias("_pos", "_t"))
-    return exploded.select(
-        user_col,
-        (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("_t")["item"].cast("int").alias(item_col),
-        (-F.col("_t")["neg"]).cast("float").alias("score"),
-    )
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return users.mapInPandas(rank_batches, schema)

@@ -8,10 +8,11 @@
     ALS, and a refit of the winner on all training rows.
 
 Every output is a table under ``out_dir`` and is replaced on a rerun, so a
-job stopped half way and started again leaves the same result.  The id
-dictionaries and the encoded rows are written once and read back, which cuts
-the lineage: later stages read the small encoded table instead of recomputing
-the sample and the joins, and a lost executor costs a re-read, not a rerun.
+job stopped half way and started again leaves the same result.  The sample,
+the id dictionaries and the encoded rows are written once under ``out_dir``
+and read back, which cuts the lineage: later stages read the small encoded
+table instead of recomputing the sample and the joins, and a lost executor
+costs a re-read, not a rerun.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratingsrec.operators.enrich import named_recommendations
 from ratingsrec.operators.metrics import EVALUATION_SCHEMA, evaluation_values
@@ -33,6 +35,17 @@ from ratingsrec.sources.readers import read_reviews, scan_businesses, scan_users
 from ratingsrec.sources.writers import write_and_read, write_table
 
 
+# The tuned job's metrics row: the chosen point, then the evaluation columns.
+TUNED_METRICS_SCHEMA = T.StructType(
+    [
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("reg_param", T.DoubleType()),
+        T.StructField("alpha", T.DoubleType()),
+        *EVALUATION_SCHEMA.fields,
+    ]
+)
+
+
 @dataclass
 class JobResult:
     """Tables a job leaves behind, as read back from ``out_dir``."""
@@ -54,11 +67,7 @@ def _prepare_written(
     clean = ingest_review_frame(
         spark, read_reviews(spark, reviews_path), f"{out_dir}/clean_reviews", f"{out_dir}/quarantine", policy
     )
-    prepared = prepare_frames(clean, fraction, seed)
-    user_dict = write_and_read(spark, prepared.user_dict, f"{out_dir}/user_dictionary")
-    business_dict = write_and_read(spark, prepared.business_dict, f"{out_dir}/business_dictionary")
-    encoded = write_and_read(spark, prepared.encoded, f"{out_dir}/encoded")
-    return Prepared(clean, prepared.sampled, user_dict, business_dict, encoded)
+    return prepare_frames(clean, fraction, seed, out_dir=out_dir)
 
 
 def _report(
@@ -152,15 +161,3 @@ def tuned_recommend_job(
     return JobResult(report, metrics, prepared.user_dict, prepared.business_dict, train, test, uf, itf, tuning)
 
 
-def _tuned_schema():
-    from pyspark.sql import types as T
-
-    head = [
-        T.StructField("rank", T.IntegerType()),
-        T.StructField("reg_param", T.DoubleType()),
-        T.StructField("alpha", T.DoubleType()),
-    ]
-    return T.StructType(head + list(EVALUATION_SCHEMA.fields))
-
-
-TUNED_METRICS_SCHEMA = _tuned_schema()

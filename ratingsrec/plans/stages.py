@@ -1,7 +1,8 @@
 """The shared front half of every job: validate, sample, index, encode, split.
 
-Each stage is lazy except the two dictionaries, which are numbered and
-checkpointed once so every later stage sees the same indices.
+The sample, the two dictionaries and the encoded rows are written once, so
+every later stage sees the same indices and reads small tables instead of
+the raw reviews.
 """
 
 from __future__ import annotations
@@ -10,11 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsrec.operators.encoding import build_dictionary, encode_ratings
+from ratingsrec.operators.encoding import build_dictionaries, encode_ratings
 from ratingsrec.operators.sampling import label_split, sample_by_key, split_by_key
 from ratingsrec.plans.layout import table_path
+from ratingsrec.session import work_dir
 from ratingsrec.sources.ingest import valid_reviews
 from ratingsrec.sources.readers import read_reviews, scan_businesses, scan_users
+from ratingsrec.sources.writers import write_and_read
 
 SAMPLE_FRACTION = 0.5
 SEED = 42
@@ -51,12 +54,23 @@ def sampled_from(valid: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int
     return sample_by_key(valid, fraction, seed).select("review_id", "user_id", "business_id", "stars")
 
 
-def prepare_frames(valid: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> Prepared:
-    """Sample ``valid``, build both dictionaries and encode the sample."""
-    sampled = sampled_from(valid, fraction, seed)
-    user_dict = build_dictionary(sampled, "user_id", "user_no")
-    business_dict = build_dictionary(sampled, "business_id", "business_no")
-    encoded = encode_ratings(sampled, user_dict, business_dict)
+def prepare_frames(
+    valid: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED, out_dir: str | None = None
+) -> Prepared:
+    """Sample ``valid``, build both dictionaries and encode the sample.
+
+    The sample, the dictionaries and the encoded rows are written once under
+    ``out_dir`` (default: a fresh folder below the shared checkpoint folder)
+    and read back, so the raw reviews are scanned once and every later step
+    reads the small written tables.
+    """
+    spark = valid.sparkSession
+    base = out_dir or work_dir(spark, "prepared")
+    sampled = write_and_read(spark, sampled_from(valid, fraction, seed), f"{base}/sampled")
+    user_plan, business_plan = build_dictionaries(sampled, [("user_id", "user_no"), ("business_id", "business_no")])
+    user_dict = write_and_read(spark, user_plan, f"{base}/user_dictionary")
+    business_dict = write_and_read(spark, business_plan, f"{base}/business_dictionary")
+    encoded = write_and_read(spark, encode_ratings(sampled, user_dict, business_dict), f"{base}/encoded")
     return Prepared(valid, sampled, user_dict, business_dict, encoded)
 
 

@@ -8,7 +8,7 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from ratingsrec.functions.columns import unit_hash
-from ratingsrec.operators.encoding import build_dictionary, global_position, lookup_by_index, lookup_index
+from ratingsrec.operators.encoding import build_dictionaries, build_dictionary, global_position, lookup_by_index, lookup_index
 from ratingsrec.operators.sampling import label_split, sample_by_key, split_by_key
 
 
@@ -88,3 +88,11 @@ def test_salted_lookup_equals_plain_join(spark):
         ours = lookup_by_index(indexed, table, "no", how=how, hot=2, salts=5)
         plain = indexed.join(table, "no", how)
         assert sorted(ours.select("n", "no", "name").collect(), key=repr) == sorted(plain.select("n", "no", "name").collect(), key=repr)
+
+
+def test_dictionaries_built_together_equal_one_by_one(spark):
+    rows = [(f"u{i % 37}", f"b{(i * 7) % 11}") for i in range(900)] + [("u1", None), (None, "b0")]
+    df = spark.createDataFrame(rows, "user_id string, business_id string")
+    users, businesses = build_dictionaries(df, [("user_id", "user_no"), ("business_id", "business_no")])
+    assert sorted(users.collect()) == sorted(build_dictionary(df, "user_id", "user_no").collect())
+    assert sorted(businesses.collect()) == sorted(build_dictionary(df, "business_id", "business_no").collect())
