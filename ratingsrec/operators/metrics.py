@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratingsrec.operators.encoding import global_position, lookup_by_index
+from ratingsrec.sources.writers import materialize
 
 RELEVANCE_THRESHOLD = 2.0
 
@@ -238,9 +239,11 @@ def evaluation_values(
 ) -> dict:
     """Scalar evaluation of a model, as a dict; each value comes from one Spark aggregate.
 
-    ``marked_test`` is every test row scored with NaN for cold ids.
+    ``marked_test`` is every test row scored with NaN for cold ids; it is
+    written once, since both the RMSE and the ranking read it.
     """
     n_train = train.count()
+    marked_test = materialize(marked_test, "scored_test")
     r = rmse_summary(marked_test).first()
     predictions = marked_test.where(~F.isnan("prediction"))
     per_user = ranking_per_user(scored_pairs(predictions, user_col, item_col), k, user_col, item_col)

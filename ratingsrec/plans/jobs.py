@@ -32,7 +32,7 @@ from ratingsrec.operators.training import FIXED_JOB_PARAMS, TUNED_JOB_GRID, best
 from ratingsrec.plans.stages import JOB_SPLIT, SAMPLE_FRACTION, SEED, TUNED_JOB_SPLIT, Prepared, prepare_frames
 from ratingsrec.sources.ingest import ingest_review_frame
 from ratingsrec.sources.readers import read_reviews, scan_businesses, scan_users
-from ratingsrec.sources.writers import write_and_read, write_table
+from ratingsrec.sources.writers import materialize, write_and_read, write_table
 
 
 # The tuned job's metrics row: the chosen point, then the evaluation columns.
@@ -83,6 +83,7 @@ def _report(
 ) -> DataFrame:
     subset = user_subset(train, users)
     recs = top_k_items(user_factors.join(subset.withColumnRenamed("user_no", "id"), "id", "left_semi"), item_factors, k)
+    recs = materialize(recs, "recommendations")
     return named_recommendations(
         recs,
         prepared.user_dict,

@@ -20,6 +20,7 @@ from ratingsrec.plans.stages import JOB_SPLIT, SEED, TUNED_JOB_SPLIT, dimensions
 from ratingsrec.session import work_dir
 from ratingsrec.sources import ingest, readers
 from ratingsrec.sources.upsert import upsert_into
+from ratingsrec.sources.writers import materialize
 
 
 def _unit(tag: str) -> str:
@@ -345,7 +346,7 @@ def entry_top_reviewer_recommendations(spark: SparkSession, data_dir: str) -> Da
     prepared, train, _, model = _fixed_job_model(spark, data_dir)
     uf, itf = training.factor_tables(model)
     subset = topk.user_subset(train, [0, 1, 2]).withColumnRenamed("user_no", "id")
-    recs = topk.top_k_items(uf.join(subset, "id", "left_semi"), itf, 3)
+    recs = materialize(topk.top_k_items(uf.join(subset, "id", "left_semi"), itf, 3), "recommendations")
     users, businesses = dimensions(spark, data_dir)
     named = enrich.named_recommendations(recs, prepared.user_dict, prepared.business_dict, users, businesses)
     ids = prepared.user_dict.select("user_no", "user_id").join(recs.select("user_no").distinct(), "user_no", "left_semi")
