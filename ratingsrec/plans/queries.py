@@ -27,7 +27,7 @@ def _unit(tag: str) -> str:
     return f"CAST(concat('0x', substr(md5(concat('{tag}:{SEED}:', review_id)), 1, 8)) AS BIGINT) / 4294967296e0"
 
 
-# Shared common table expressions of the reference SQL below.
+# Common table expressions shared by the SQL statements below.
 VALID_CTE = "valid AS (SELECT * FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND stars IS NOT NULL)"
 SAMPLED_CTE = f"sampled AS (SELECT review_id, user_id, business_id, stars FROM valid WHERE {_unit('sample')} < 0.5)"
 USER_DICT_CTE = (

@@ -13,12 +13,23 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs assume: adaptive execution re-plans joins and splits
-# skewed partitions at run time, timestamps are read and written as UTC.
+# Settings the jobs are designed for on a large cluster: adaptive execution
+# re-plans joins and coalesces small shuffle partitions at run time, so the
+# shuffle partition count can be sized for the largest stage without hurting
+# the small ones (100 TB of reviews are about 10^11 records; their sampled
+# rating columns shuffle about 4 TB, some 32,000 partitions of 128 MB); scans split
+# files into 256 MB pieces; streaming state lives in RocksDB, which spills to
+# local disk instead of holding every key on the JVM heap; timestamps are UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "32000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }

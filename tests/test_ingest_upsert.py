@@ -24,6 +24,7 @@ def _frame(spark, rows):
 
 def test_json_ingest_drop_and_fail(spark, scratch):
     src = f"{scratch}/reviews.jsonl"
+    # Records made up for the test; the last line is deliberately malformed.
     lines = [
         '{"review_id": "r1", "user_id": "u1", "business_id": "b1", "stars": 5, "date": "2024-01-01T00:00:00Z", "ingested_at": "2024-01-01T00:00:01Z"}',
         '{"review_id": "r2", "user_id": null, "business_id": "b1", "stars": 4.0}',

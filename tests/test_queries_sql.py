@@ -1,4 +1,4 @@
-"""Named queries against their reference SQL in DuckDB, on real and odd tables."""
+"""Named queries against their SQL statements run in DuckDB, on real and odd tables."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", SQL_QUERIES)
-def test_query_equals_reference_sql(spark, folder, duck, name):
+def test_query_equals_its_sql(spark, folder, duck, name):
     got = _rows(getattr(q, name)(spark, folder).collect())
     want = _rows(duck.execute(getattr(q, f"{name.upper()}_SQL")).fetchall())
     assert len(got) == len(want)

@@ -16,6 +16,7 @@ def _r(rid, user, biz, stars, minute):
     return (rid, user, biz, stars, 0, 0, 0, "t", t, t)
 
 
+# Review records made up for the test.
 BATCH_1 = [_r("r1", "u1", "b1", 4.0, 1), _r("r2", "u1", "b2", 5.0, 2), _r("r3", None, "b2", 3.0, 3)]
 # r1 is edited down to 2 stars; r2 is re-sent as an exact copy; r4 arrives late.
 BATCH_2 = [_r("r1", "u1", "b1", 2.0, 9), _r("r2", "u1", "b2", 5.0, 2), _r("r4", "u2", "b1", 3.0, 0)]
