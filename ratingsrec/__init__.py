@@ -8,4 +8,13 @@ serves named top-k recommendations.  Every step is a function from
 DataFrames to DataFrames; the caller owns the SparkSession.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python code that runs inside Spark tasks (the vectorised top-k, the batched
+# normal-equation solves) is shipped to the executors by value, so they need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming", "session"]
