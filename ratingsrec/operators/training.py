@@ -11,8 +11,9 @@ parameter grid with the estimator wrapped as a one-stage pipeline.
 given starting point as plain Spark jobs: each half round is one join of the
 ratings to the fixed side's vectors and one aggregate of the normal
 equations per id (partial sums map-side, so a dominant id costs one partial
-sum per task), followed by a vectorised batch of small k x k solves.  Its
-result is fully determined by the start and the ratings.
+sum per task), followed by a Cholesky solve of each small k x k system written as column
+expressions, so the whole loop runs in the JVM.  Its result is fully
+determined by the start and the ratings.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from ratingsrec.operators.encoding import HOT_KEYS, lookup_by_index
 from ratingsrec.session import ensure_checkpoint_dir
+from ratingsrec.sources.writers import materialize
 
 # Settings of the fixed-parameter job: rank 3, almost no regularisation and a
 # single iteration.
@@ -191,23 +192,41 @@ def fit_chain(train: DataFrame, **params) -> PipelineModel:
     return Pipeline(stages=[make_als(**params)]).fit(train)
 
 
-def _normal_equation_solver(rank: int):
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def solve(packed: pd.Series, m: pd.Series, reg: pd.Series) -> pd.Series:
-        if len(packed) == 0:
-            return pd.Series([], dtype=object)
-        data = np.vstack(packed.to_numpy())
-        n_tri = rank * (rank + 1) // 2
-        iu = np.triu_indices(rank)
-        a = np.zeros((len(packed), rank, rank))
-        a[:, iu[0], iu[1]] = data[:, :n_tri]
-        a = a + np.triu(a, 1).transpose(0, 2, 1)
-        a[:, np.arange(rank), np.arange(rank)] += (reg.to_numpy() * m.to_numpy())[:, None]
-        b = data[:, n_tri:]
-        x = np.linalg.solve(a, b[:, :, None])[:, :, 0]
-        return pd.Series(list(x))
+def _cholesky_solve(df: DataFrame, rank: int, reg_param: float) -> DataFrame:
+    """Solve (A + reg_param * m * I) w = b per row with a Cholesky factorisation.
 
-    return solve
+    ``A`` arrives as its upper triangle in columns ``_a{i}_{j}``, ``b`` as
+    ``_b{i}`` and ``m`` as ``_m``.  Each factor entry, forward and back
+    substitution step becomes its own column, so the expressions stay linear
+    in size and run in generated JVM code; no row leaves the JVM.
+    """
+    def a(i: int, j: int):
+        lo, hi = min(i, j), max(i, j)
+        base = F.col(f"_a{lo}_{hi}")
+        return base + F.lit(reg_param) * F.col("_m") if i == j else base
+
+    out = df
+    for j in range(rank):
+        diag = a(j, j)
+        for p in range(j):
+            diag = diag - F.col(f"_l{j}_{p}") * F.col(f"_l{j}_{p}")
+        out = out.withColumn(f"_l{j}_{j}", F.sqrt(diag))
+        for i in range(j + 1, rank):
+            v = a(i, j)
+            for p in range(j):
+                v = v - F.col(f"_l{i}_{p}") * F.col(f"_l{j}_{p}")
+            out = out.withColumn(f"_l{i}_{j}", v / F.col(f"_l{j}_{j}"))
+    for i in range(rank):
+        v = F.col(f"_b{i}")
+        for p in range(i):
+            v = v - F.col(f"_l{i}_{p}") * F.col(f"_y{p}")
+        out = out.withColumn(f"_y{i}", v / F.col(f"_l{i}_{i}"))
+    for i in reversed(range(rank)):
+        v = F.col(f"_y{i}")
+        for p in range(i + 1, rank):
+            v = v - F.col(f"_l{p}_{i}") * F.col(f"_x{p}")
+        out = out.withColumn(f"_x{i}", v / F.col(f"_l{i}_{i}"))
+    return out.select(F.array(*[F.col(f"_x{i}") for i in range(rank)]).alias("features"), *df.columns)
 
 
 def solve_side(
@@ -232,10 +251,9 @@ def solve_side(
     v = [F.get(F.col("_v"), i).cast("double") for i in range(rank)]
     sums = [F.sum(v[i] * v[j]).alias(f"_a{i}_{j}") for i in range(rank) for j in range(i, rank)]
     sums += [F.sum(F.col(rating_col) * v[i]).alias(f"_b{i}") for i in range(rank)]
-    agg = rows.groupBy(solve_col).agg(F.count(F.lit(1)).alias("_m"), *sums)
-    packed = F.array(*[F.col(f"_a{i}_{j}") for i in range(rank) for j in range(i, rank)], *[F.col(f"_b{i}") for i in range(rank)])
-    solver = _normal_equation_solver(rank)
-    return agg.select(F.col(solve_col).alias("id"), solver(packed, F.col("_m").cast("double"), F.lit(reg_param)).alias("features"))
+    agg = rows.groupBy(solve_col).agg(F.count(F.lit(1)).cast("double").alias("_m"), *sums)
+    solved = _cholesky_solve(agg, rank, reg_param)
+    return solved.select(F.col(solve_col).alias("id"), "features")
 
 
 def fixed_start_als(
@@ -250,16 +268,17 @@ def fixed_start_als(
     """Alternate item and user solves ``rounds`` times from ``user_start`` vectors.
 
     Each round first solves every item from the current user vectors, then
-    every user from the new item vectors.  Both tables are checkpointed
-    after every half round, which keeps the lineage one round deep.
+    every user from the new item vectors.  Each half round is written once as
+    a table in the shared checkpoint folder, which keeps the lineage one
+    round deep.
     """
-    ensure_checkpoint_dir(ratings.sparkSession)
     rank = int(user_start.select(F.size("features")).first()[0])
+    ratings = materialize(ratings.select(user_col, item_col, rating_col), "ratings")
     users = user_start.select(F.col("id").cast("int"), F.transform("features", lambda e: e.cast("double")).alias("features"))
     items = None
     for _ in range(rounds):
-        items = solve_side(ratings, users, user_col, item_col, rating_col, reg_param, rank).checkpoint(eager=True)
-        users = solve_side(ratings, items, item_col, user_col, rating_col, reg_param, rank).checkpoint(eager=True)
+        items = materialize(solve_side(ratings, users, user_col, item_col, rating_col, reg_param, rank), "item_factors")
+        users = materialize(solve_side(ratings, items, item_col, user_col, rating_col, reg_param, rank), "user_factors")
     if items is None:
         raise ValueError("rounds must be at least 1")
     return users, items
