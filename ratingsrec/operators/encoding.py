@@ -9,7 +9,8 @@ The numbered ranges are written once as a table (in the shared checkpoint
 folder unless a path is given), because range boundaries are sampled and
 would differ on a recomputation.
 
-Joins against a dictionary are skew-safe in one pass.  The ``hot`` most
+Joins against a dictionary are skew-safe in one pass.  A dictionary of
+checked small size is broadcast whole.  Beyond that, the ``hot`` most
 frequent ids (the lowest indices; a table of proven size) are recognised by
 a broadcast join, and their rows are spread over ``salts`` slices by a hash
 of the row, while the dictionary entries of just those ids are repeated once
@@ -34,6 +35,16 @@ HOT_KEYS = 1024
 # Slices a hot id's rows are spread over.
 SALTS = 32
 
+# A lookup table with at most this many rows is broadcast whole: a broadcast
+# join is immune to key skew.  Dictionary and factor rows are tens of bytes,
+# so the bound keeps a broadcast to a few tens of megabytes.
+BROADCAST_ROWS = 500_000
+
+
+def fits_broadcast(table: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
+    """True when ``table`` has at most ``limit`` rows (counting no further than limit + 1)."""
+    return table.limit(limit + 1).count() <= limit
+
 
 def global_position(
     df: DataFrame,
@@ -141,15 +152,20 @@ def lookup_index(
     how: str = "inner",
     hot: int = HOT_KEYS,
     salts: int = SALTS,
+    broadcast_limit: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Join ``rows`` to a frequency-ordered ``dictionary`` on ``key``, adding ``index_col``.
 
     ``how`` is 'inner' (rows without an index are dropped) or 'left' (they
-    get null).  One scan of ``rows``; hot ids and null keys are salted.
+    get null).  A dictionary of at most ``broadcast_limit`` rows is broadcast
+    whole; a larger one takes the salted shuffle join, one scan of ``rows``
+    with hot ids and null keys salted.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     entries = dictionary.select(key, index_col)
+    if broadcast_limit and fits_broadcast(entries, broadcast_limit):
+        return rows.join(F.broadcast(entries), key, how).select(*rows.columns, index_col)
     hot_ids = entries.where(F.col(index_col) < hot).select(key, F.lit(True).alias("_hot"))
     tagged = rows.join(F.broadcast(hot_ids), key, "left")
     spread = F.col("_hot").isNotNull() | F.col(key).isNull()
@@ -165,15 +181,19 @@ def lookup_by_index(
     how: str = "inner",
     hot: int = HOT_KEYS,
     salts: int = SALTS,
+    broadcast_limit: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on an integer ``index_col`` from a frequency-ordered dictionary.
 
-    Indices below ``hot`` are the most frequent ids, so hotness needs no
-    lookup: their rows (and null indices) are salted directly.
+    A table of at most ``broadcast_limit`` rows is broadcast whole.
+    Otherwise indices below ``hot`` are the most frequent ids, so hotness
+    needs no lookup: their rows (and null indices) are salted directly.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     other = [c for c in table.columns if c != index_col]
+    if broadcast_limit and fits_broadcast(table, broadcast_limit):
+        return rows.join(F.broadcast(table), index_col, how).select(*rows.columns, *other)
     spread = (F.col(index_col) < hot) | F.col(index_col).isNull()
     tagged = rows.withColumn("_salt", F.when(spread, _row_salt(rows, salts)).otherwise(F.lit(0)))
     salted = _salted_entries(table, F.col(index_col) < hot, salts)

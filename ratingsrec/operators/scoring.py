@@ -3,8 +3,9 @@
 A factor model is two tables of ``(id INT, features ARRAY<FLOAT>)``: one for
 users, one for businesses, as ``ALSModel.userFactors`` and ``itemFactors``
 hold them.  The score of a pair is the plain dot product, unclipped.  Ids are
-dense frequency-ordered indices, so both factor joins use the hot/cold split
-of ``lookup_by_index`` and a dominant business is never shuffled.
+dense frequency-ordered indices, so both factor joins use ``lookup_by_index``:
+a broadcast for a factor table of checked small size, else a salted join in
+which a dominant business never lands in one task.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingsrec.functions.columns import dot
-from ratingsrec.operators.encoding import HOT_KEYS, SALTS, lookup_by_index
+from ratingsrec.operators.encoding import BROADCAST_ROWS, HOT_KEYS, SALTS, lookup_by_index
 
 
 def _side(factors: DataFrame, id_col: str, vec_col: str) -> DataFrame:
@@ -30,6 +31,7 @@ def score_pairs(
     cold: str = "drop",
     hot: int = HOT_KEYS,
     salts: int = SALTS,
+    broadcast_limit: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``prediction`` = user vector . item vector to every pair.
 
@@ -39,8 +41,8 @@ def score_pairs(
     if cold not in ("drop", "nan"):
         raise ValueError("cold must be 'drop' or 'nan'")
     how = "inner" if cold == "drop" else "left"
-    with_user = lookup_by_index(pairs, _side(user_factors, user_col, "_x"), user_col, how, hot, salts)
-    with_both = lookup_by_index(with_user, _side(item_factors, item_col, "_y"), item_col, how, hot, salts)
+    with_user = lookup_by_index(pairs, _side(user_factors, user_col, "_x"), user_col, how, hot, salts, broadcast_limit)
+    with_both = lookup_by_index(with_user, _side(item_factors, item_col, "_y"), item_col, how, hot, salts, broadcast_limit)
     score = dot("_x", "_y").cast("float")
     if cold == "nan":
         score = F.when(F.col("_x").isNotNull() & F.col("_y").isNotNull(), score).otherwise(F.lit(float("nan")).cast("float"))

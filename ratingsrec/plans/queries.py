@@ -387,7 +387,7 @@ def cold_start_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def side(name: str, col: str) -> DataFrame:
         trained = train.select(col).distinct().withColumn("_trained", F.lit(True))
-        marked = test.select(col).join(trained, col, "left")
+        marked = encoding.lookup_by_index(test.select(col), trained, col, "left")
         cold = F.col("_trained").isNull()
         return marked.agg(
             F.count(F.when(cold, F.lit(1))).alias("cold_rows"),

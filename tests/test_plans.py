@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ratingsrec.operators.encoding import build_dictionary
+from ratingsrec.operators.encoding import BROADCAST_ROWS, build_dictionary, lookup_index
 from ratingsrec.plans import queries as q
 from ratingsrec.plans.stages import prepare
 
@@ -17,11 +17,14 @@ def test_sample_scan_is_pruned_and_filtered(spark, data_root):
     assert "text" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_encoding_stays_in_the_jvm(spark, data_root):
+def test_encoding_stays_in_the_jvm_and_scans_once(spark, data_root):
     prepared = prepare(spark, f"{data_root}/sf0.001")
-    plan = _plan(prepared.encoded)
-    assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("Scan parquet") == 1
+    for limit in (0, BROADCAST_ROWS):
+        with_user = lookup_index(prepared.sampled, prepared.user_dict, "user_id", "user_no", broadcast_limit=limit)
+        encoded = lookup_index(with_user, prepared.business_dict, "business_id", "business_no", broadcast_limit=limit)
+        plan = _plan(encoded)
+        assert "Python" not in plan and "ArrowEval" not in plan
+        assert plan.count("/sampled]") == 1
 
 
 def test_dictionary_numbering_avoids_a_single_partition(spark):

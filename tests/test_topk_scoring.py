@@ -64,10 +64,12 @@ def test_scoring_drop_and_nan(spark):
         [("a", 0, 10, 4.0), ("b", 1, 11, 2.0), ("c", 2, 10, 3.0), ("d", 0, 12, 5.0), ("e", 0, 10, 1.0)],
         "review_id string, user_no int, business_no int, stars double",
     )
-    dropped = {r["review_id"]: r["prediction"] for r in scoring.score_pairs(pairs, users, items, cold="drop", hot=1, salts=3).collect()}
-    assert dropped == {"a": 3.0, "b": 1.0, "e": 3.0}
-    nan = {r["review_id"]: r["prediction"] for r in scoring.score_pairs(pairs, users, items, cold="nan").collect()}
-    assert len(nan) == 5 and np.isnan(nan["c"]) and np.isnan(nan["d"]) and nan["a"] == 3.0
+    for limit in (0, 1000):
+        scored = scoring.score_pairs(pairs, users, items, cold="drop", hot=1, salts=3, broadcast_limit=limit)
+        assert {r["review_id"]: r["prediction"] for r in scored.collect()} == {"a": 3.0, "b": 1.0, "e": 3.0}
+        marked = scoring.score_pairs(pairs, users, items, cold="nan", hot=1, salts=3, broadcast_limit=limit)
+        nan = {r["review_id"]: r["prediction"] for r in marked.collect()}
+        assert len(nan) == 5 and np.isnan(nan["c"]) and np.isnan(nan["d"]) and nan["a"] == 3.0
     train = spark.createDataFrame([(0, 10), (1, 11)], "user_no int, business_no int")
     kept = sorted(r["review_id"] for r in scoring.drop_cold_start(pairs, train).collect())
     assert kept == ["a", "b", "e"]
