@@ -15,7 +15,7 @@ Two ranking modes exist:
     play no part.
 
 Average precision is the sum, over positions i with L[i] in G, of (hits in
-L[1..i]) / i, divided by |G| in ranked mode's sense of ground truth.
+L[1..i]) / i, divided by |G|.
 Precision at k is (hits in L[1..k]) / k, keeping the divisor k for short
 lists.  Users without a relevant item take no part.
 
