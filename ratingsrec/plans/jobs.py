@@ -61,6 +61,17 @@ class JobResult:
     tuning: DataFrame | None = None
 
 
+def write_results(
+    spark: SparkSession, report: DataFrame, metrics: DataFrame, report_path: str, metrics_path: str
+) -> DataFrame:
+    """Write the named report and the metrics row as tables; return the report as read back.
+
+    Writing again to the same folders replaces their content.
+    """
+    write_table(metrics, metrics_path)
+    return write_and_read(spark, report, report_path)
+
+
 def _prepare_written(
     spark: SparkSession, reviews_path: str, out_dir: str, policy: str, fraction: float, seed: int
 ) -> Prepared:
@@ -121,9 +132,8 @@ def recommend_job(
     uf, itf = factor_tables(model)
     values = _evaluate(spark, train, test, uf, itf)
     metrics = spark.createDataFrame([tuple(values[f.name] for f in EVALUATION_SCHEMA.fields)], EVALUATION_SCHEMA)
-    write_table(metrics, f"{out_dir}/metrics")
     report = _report(spark, prepared, train, uf, itf, users_path, businesses_path, users, k)
-    report = write_and_read(spark, report, f"{out_dir}/report")
+    report = write_results(spark, report, metrics, f"{out_dir}/report", f"{out_dir}/metrics")
     metrics = spark.read.schema(EVALUATION_SCHEMA).parquet(f"{out_dir}/metrics")
     return JobResult(report, metrics, prepared.user_dict, prepared.business_dict, train, test, uf, itf)
 
@@ -155,9 +165,8 @@ def tuned_recommend_job(
     row = {"rank": chosen["rank"], "reg_param": chosen["reg_param"], "alpha": chosen["alpha"], **values}
     schema = TUNED_METRICS_SCHEMA
     metrics = spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema)
-    write_table(metrics, f"{out_dir}/metrics")
     report = _report(spark, prepared, train, uf, itf, users_path, businesses_path, users, k)
-    report = write_and_read(spark, report, f"{out_dir}/report")
+    report = write_results(spark, report, metrics, f"{out_dir}/report", f"{out_dir}/metrics")
     metrics = spark.read.schema(schema).parquet(f"{out_dir}/metrics")
     return JobResult(report, metrics, prepared.user_dict, prepared.business_dict, train, test, uf, itf, tuning)
 
