@@ -116,3 +116,23 @@ def test_empty_training_set_is_an_error(spark):
     empty = spark.createDataFrame([], "user_no int, business_no int, stars double")
     with pytest.raises(ValueError, match="empty"):
         training.fit_als(empty)
+
+
+def test_factor_table_scoring_and_top_k_match_mllib(spark):
+    from ratingsrec.operators import topk
+
+    train, test = _planted(spark)
+    model = training.fit_als(train, rank=3, reg_param=0.1, max_iter=3, seed=42, num_user_blocks=2, num_item_blocks=2)
+    uf, itf = training.factor_tables(model)
+    ours = {(r["user_no"], r["business_no"]): r["prediction"] for r in scoring.score_pairs(test, uf, itf).collect()}
+    theirs = {(r["user_no"], r["business_no"]): r["prediction"] for r in model.transform(test).collect()}
+    assert ours.keys() == theirs.keys()
+    assert all(abs(ours[k] - theirs[k]) <= 1e-4 * max(1.0, abs(theirs[k])) for k in ours)
+    users = spark.createDataFrame([(u,) for u in (0, 5, 17)], "user_no int")
+    mine = {}
+    for r in topk.top_k_items(uf.join(users.withColumnRenamed("user_no", "id"), "id", "left_semi"), itf, 3).collect():
+        mine.setdefault(r["user_no"], []).append(r["score"])
+    ref = {r["user_no"]: [e["rating"] for e in r["recommendations"]] for r in model.recommendForUserSubset(users, 3).collect()}
+    assert mine.keys() == ref.keys()
+    for u in ref:
+        assert sorted(mine[u], reverse=True) == pytest.approx(sorted(ref[u], reverse=True), rel=1e-5)
