@@ -2,8 +2,9 @@
 
 Exact top-k for many users has to score every (user, item) pair; the work
 is users x items x rank.  ``top_k_items`` does it in blocks, the way MLlib's
-``recommendForAllUsers`` does: users and items are cut into blocks of at most
-``block_size`` ids, every user block meets every item block in one cogroup
+``recommendForAllUsers`` does: users and items are cut into blocks holding at
+most ``block_size`` squared scores (long item blocks when few users are
+asked for), every user block meets every item block in one cogroup
 task, and a vectorised NumPy matrix product scores the block and keeps only
 the block's top k per user.  No task holds more than one block pair and no
 pair is ever emitted as a row; a final per-user ``row_number`` (which Spark
@@ -32,6 +33,10 @@ from ratingsrec.functions.columns import dot
 
 BLOCK_SIZE = 4096
 
+# Most items one block may hold when few users are scored: it bounds the
+# memory of one task to a few hundred megabytes even for a handful of users.
+MAX_ITEM_BLOCK = 1 << 18
+
 
 def _best_k(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Column positions and scores of each row's ``k`` best entries, best first.
@@ -108,8 +113,11 @@ def top_k_items(
     spark = user_factors.sparkSession
     if n_users == 0 or n_items == 0:
         return spark.createDataFrame([], schema).withColumn("rank", F.lit(1)).select(user_col, "rank", item_col, "score")
+    # Blocks hold at most block_size^2 scores: few users get long item blocks.
+    user_block = min(n_users, block_size)
+    item_block = min(MAX_ITEM_BLOCK, max(block_size, (block_size * block_size) // user_block))
     nb_u = max(1, math.ceil(n_users / block_size))
-    nb_i = max(1, math.ceil(n_items / block_size))
+    nb_i = max(1, math.ceil(n_items / item_block))
     users = user_factors.select(
         F.col("id").alias("_id"),
         F.col("features").alias("_v"),
