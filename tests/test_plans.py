@@ -32,3 +32,26 @@ def test_dictionary_numbering_avoids_a_single_partition(spark):
     dictionary = build_dictionary(df, "user_id", "user_no")
     plan = _plan(dictionary)
     assert "SinglePartition" not in plan and "Window" not in plan
+
+
+PLAN_QUERIES = [
+    "encode_ratings",
+    "split_reviews",
+    "drop_cold_start",
+    "user_subset",
+    "distinct_name_pairs",
+    "apply_dictionaries",
+    "upsert_reviews",
+    "cold_start_counts",
+    "als_score",
+    "als_top_k",
+    "entry_top_reviewer_recommendations",
+]
+
+
+def test_no_cross_join_and_no_row_at_a_time_python(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    for name in PLAN_QUERIES:
+        plan = _plan(getattr(q, name)(spark, folder))
+        for marker in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert marker not in plan, (name, marker)
