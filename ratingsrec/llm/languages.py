@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Grams in a profile.
 PROFILE = 400
@@ -77,8 +78,10 @@ def learn_profiles(docs: DataFrame, sample: int = SAMPLE, size: int = PROFILE) -
     return {lang: np.array(grams, np.int64) for lang, grams in profiles.items()}
 
 
-def predict_languages(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFILE) -> DataFrame:
-    """(doc_id, lang_pred, score) of every document, from its whole text alone.
+def predict_languages(
+    docs: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFILE, keep: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
+    """The columns ``keep`` of every document with lang_pred and score, from its whole text alone.
 
     ``score`` is 1 less the out-of-place distance as a share of the greatest possible one.  A null text or one without
     a letter gets ``und`` and 0, as does every text when there is no profile; ties go to the first language by name.
@@ -102,14 +105,18 @@ def predict_languages(docs: DataFrame, profiles: dict[str, np.ndarray], size: in
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [judge(text.as_py()) for text in batch.column(1)]
+            found = [judge(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())],
-                ["doc_id", "lang_pred", "score"],
+                [
+                    *(batch.column(c) for c in keep),
+                    pa.array([x for x, _ in found], pa.string()),
+                    pa.array([s for _, s in found], pa.float64()),
+                ],
+                [*keep, "lang_pred", "score"],
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+    schema = StructType([docs.schema[c] for c in keep]).add("lang_pred", "string").add("score", "double")
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(predict, schema)
 
 
 def held_out(doc_id: Column) -> Column:

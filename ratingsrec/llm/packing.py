@@ -69,13 +69,15 @@ class WordTokenizer:
             first[k] = parts.setdefault(word, len(parts))
         plain = [w for w in parts if w.isalpha() and w == w.lower() and is_normalized("NFC", w)]
         rest = list(parts.keys() - set(plain))
-        lines = [" ".join(plain[k : k + 1000]) for k in range(0, len(plain), 1000)]
-        found = [e.ids for e in self.letters.encode_batch_fast(lines, add_special_tokens=False)]
-        ids = np.concatenate([np.zeros(0, np.int64), *found]).astype(np.uint32)
+        # A few at a time: an encoding holds much more than its ids.
+        lines = (" ".join(plain[k : k + 1000]) for k in range(0, len(plain), 1000))
+        found = [np.array(self.letters.encode_batch_fast([x], add_special_tokens=False)[0].ids, np.uint32) for x in lines]
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
         stops = np.flatnonzero(self.ends[ids]) + 1
-        others = [e.ids for e in self.full.encode_batch_fast(rest, add_special_tokens=False)]
+        batches = (self.full.encode_batch_fast(rest[k : k + 1000], add_special_tokens=False) for k in range(0, len(rest), 1000))
+        others = [np.array(e.ids, np.uint32) for batch in batches for e in batch]
         sizes = np.concatenate([np.diff(stops, prepend=0), [len(x) for x in others]]).astype(np.int64)
-        ids = np.concatenate([ids, *(np.array(x, np.uint32) for x in others)])
+        ids = np.concatenate([ids, *others])
         place = np.array([parts[w] for w in [*plain, *rest]], np.int64)
         at, size = np.zeros((2, len(parts) + 1), np.int64)  # the last stands for no second part
         at[place], size[place] = np.cumsum(sizes) - sizes, sizes

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsrec.llm import chat, languages, mixing, packing, token_counts, urls
+from ratingsrec.llm import chat, languages, mixing, packing, repeats, shingles, token_counts, urls, vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,11 +26,33 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occur earlier in the corpus."""
+    found = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and unigram-model tokens of every document."""
     return token_counts.count_tokens(table(spark, data_dir, "documents"))
 
 
+def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all embeddings of equal label with a cosine of 0.98 or more."""
+    return vectors.near_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share four fifths of their five-word shingles."""
+    return shingles.similar_documents(table(spark, data_dir, "documents"))
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    rows = table(spark, data_dir, "embeddings")
+    return vectors.nearest(rows.where("vec_id % 20 = 0"), rows)
+
+
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on every page's URL, by rule or by the character models."""
     return urls.judge(table(spark, data_dir, "pages"))
