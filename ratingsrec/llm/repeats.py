@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -173,7 +174,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Segments with repeated anchors; of those that are equal in a batch, only the earliest goes on whole."""
+        """Segments with repeated anchors; of those that are equal in a batch, only the earliest goes on.
+
+        The others are known to be repeated.  They leave as runs of starts, without a text and under a made-up anchor.
+        """
         for batch in batches:
             held: list[tuple[np.ndarray, ...]] = []
             count = 0
@@ -190,14 +194,24 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 if count >= AT_ONCE or k == len(batch) - 1:
                     rows = dict(zip(COLUMNS, map(np.concatenate, zip(*held))))
                     again = sort_segments(rows)
-                    text = [None if x else row.tobytes() for x, row in zip(again, rows["text"])]
-                    yield pa.RecordBatch.from_arrays([*(pa.array(rows[c]) for c in COLUMNS[:-1]), pa.array(text, pa.binary())], COLUMNS)
+                    text = pa.array([row.tobytes() for row in rows["text"][~again]], pa.binary())
+                    yield pa.RecordBatch.from_arrays([*(pa.array(rows[c][~again]) for c in COLUMNS[:-1]), text], COLUMNS)
+                    doc, first, last = (rows[c][again] for c in ("doc_id", "first", "last"))
+                    head = np.ones(len(doc), bool)  # of runs: where the segment before it is not its neighbour
+                    head[1:] = (doc[1:] != doc[:-1]) | (first[1:] != last[:-1] + 1)
+                    tail = np.append(head[1:], True)[: len(doc)]
+                    doc, first, last = doc[head], first[head], last[tail]
+                    runs = [doc * 1_000_003 + first, doc, first, last, np.zeros_like(doc)]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, runs), pa.nulls(len(doc), pa.binary())], COLUMNS)
                     held, count = [], 0
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Repeated starts among segments that arrive sorted by anchor."""
 
         def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            known = pc.is_null(table.column("text"))
+            yield from table.filter(known).select(["doc_id", "first", "last"]).rename_columns(SPANS).to_batches()
+            table = table.filter(pc.invert(known))
             rows = {c: table.column(c).to_numpy() for c in COLUMNS[:-1]}
             rows["text"] = np.frombuffer(b"".join(table.column("text").to_pylist()), np.uint8).reshape(-1, SEGMENT)
             again = sort_segments(rows)
@@ -218,12 +232,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held:
             yield from found(pa.Table.from_batches(held))
 
-    parts = written(
-        docs.join(repeated, "doc_id").mapInArrow(cut, "gram long, doc_id long, first long, last long, at long, text binary"), "segments"
+    parts = docs.join(repeated, "doc_id").mapInArrow(
+        cut, "gram long, doc_id long, first long, last long, at long, text binary"
     )
-    again = parts.where("text is null").select("doc_id", F.col("first").alias("from"), F.col("last").alias("to"))
-    rest = parts.where("text is not null").repartition("gram").sortWithinPartitions("gram")
-    spans = again.union(rest.mapInArrow(compare, "doc_id long, from long, to long"))
+    spans = parts.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "doc_id long, from long, to long")
     return written(spans.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans")), "spans")
 
 
