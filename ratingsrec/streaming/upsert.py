@@ -1,10 +1,11 @@
 """Keeping the current-reviews table and users' relevant sets up to date from a stream.
 
-Every micro-batch ``n`` is merged into the current-reviews table as version
-``n + 1`` (see ``ratingsrec.sources.upsert``): a record replaces the current
+Every micro-batch is merged into the current-reviews table as its next
+version (see ``ratingsrec.sources.upsert``): a record replaces the current
 row of its review_id only when its ``ingested_at`` is greater, so late
-records are handled and a replayed batch rewrites the same version with the
-same content.
+records are handled.  The version is noted under the stream's id and the
+batch's number before it is written, so a replayed batch rewrites its own
+version and a new stream never touches what the table already holds.
 
 Relevant sets are kept as per-(user_id, business_id) state: the number of
 current reviews of that pair with stars above the threshold.  A batch
@@ -17,6 +18,8 @@ spread over many tasks.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratingsrec.operators.metrics import RELEVANCE_THRESHOLD
 from ratingsrec.sources.ingest import valid_reviews
-from ratingsrec.sources.upsert import read_version, upsert_into, version_path
+from ratingsrec.sources.upsert import filesystem, committed_versions, read_version, upsert_into, version_path
 from ratingsrec.sources.writers import write_table
 
 PAIR_STATE_SCHEMA = T.StructType(
@@ -47,20 +50,29 @@ def update_pair_state(
     after: DataFrame,
     touched: DataFrame,
     version: int,
+    before_version: int,
     threshold: float = RELEVANCE_THRESHOLD,
 ) -> DataFrame:
     """Write version ``version`` of the pair counts after a merge and return it.
 
-    ``before`` and ``after`` are the current-reviews table around the merge;
-    ``touched`` holds the review_ids the batch carried.
+    ``before`` (version ``before_version``) and ``after`` are the
+    current-reviews table around the merge; ``touched`` holds the review_ids the batch carried.
     """
+    known, previous = read_version(spark, state, below=version, schema=PAIR_STATE_SCHEMA)
+    if previous is None or known != before_version:
+        # The table moved on without the state: count the whole table anew.
+        counts = _relevant_pairs(after, 1, threshold).groupBy("user_id", "business_id").agg(F.sum("n").alias("n"))
+        return _write_state(spark, counts, state, version)
     ids = touched.select("review_id").distinct()
     delta = _relevant_pairs(after.join(ids, "review_id", "left_semi"), 1, threshold)
     if before is not None:
         delta = delta.unionByName(_relevant_pairs(before.join(ids, "review_id", "left_semi"), -1, threshold))
-    _, previous = read_version(spark, state, below=version, schema=PAIR_STATE_SCHEMA)
-    combined = delta if previous is None else previous.unionByName(delta)
+    combined = previous.unionByName(delta)
     counts = combined.groupBy("user_id", "business_id").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
+    return _write_state(spark, counts, state, version)
+
+
+def _write_state(spark: SparkSession, counts: DataFrame, state: str, version: int) -> DataFrame:
     path = version_path(state, version)
     write_table(counts, path)
     return spark.read.schema(PAIR_STATE_SCHEMA).parquet(path)
@@ -71,6 +83,22 @@ def relevant_sets_from_state(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("user_id").agg(F.sort_array(F.collect_list("business_id")).alias("relevant"))
 
 
+def batch_version(spark: SparkSession, table: str, checkpoint: str, batch_id: int) -> int:
+    """The table version that a stream's batch writes: the one noted for it, or else the next after all others.
+
+    The stream's id is the one Spark keeps in the checkpoint.  Notes are
+    empty files ``_streams/<id>/<batch>=<version>`` in the table's folder.
+    """
+    stream = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+    fs, notes = filesystem(spark, f"{table.rstrip('/')}/_streams/{stream}")
+    names = [s.getPath().getName() for s in fs.listStatus(notes)] if fs.exists(notes) else []
+    noted = dict(map(int, name.split("=")) for name in names if "=" in name and not name.startswith("."))
+    if batch_id not in noted:
+        noted[batch_id] = max([0, *committed_versions(spark, table), *noted.values()]) + 1
+        fs.create(spark._jvm.org.apache.hadoop.fs.Path(notes, f"{batch_id}={noted[batch_id]}")).close()
+    return noted[batch_id]
+
+
 def start_upsert(
     records: DataFrame,
     table: str,
@@ -84,13 +112,13 @@ def start_upsert(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = batch_id + 1
+        version = batch_version(spark, table, checkpoint, batch_id)
         batch.persist()
         try:
-            _, before = read_version(spark, table, below=version)
+            before_version, before = read_version(spark, table, below=version)
             after = upsert_into(spark, table, batch, quarantine, version=version)
             if pair_state is not None:
-                update_pair_state(spark, pair_state, before, after, valid_reviews(batch), version, threshold)
+                update_pair_state(spark, pair_state, before, after, valid_reviews(batch), version, before_version, threshold)
         finally:
             batch.unpersist()
 

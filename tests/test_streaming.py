@@ -6,7 +6,7 @@ import datetime as dt
 
 from ratingsrec.operators.encoding import build_dictionary
 from ratingsrec.sources.schemas import REVIEW_SCHEMA
-from ratingsrec.sources.upsert import read_current
+from ratingsrec.sources.upsert import read_current, upsert_into
 from ratingsrec.streaming import ingest, score, upsert
 from ratingsrec.streaming.sources import review_stream
 
@@ -56,6 +56,23 @@ def test_upsert_stream_and_relevant_sets(spark, scratch):
     assert sets[1] == {"u1": ["b2"], "u2": ["b1"]}
 
 
+def test_new_stream_keeps_what_the_table_holds(spark, scratch):
+    table, pairs = f"{scratch}/t", f"{scratch}/p"
+    for rows in ([_r("r7", "u7", "b7", 5.0, 1)], [_r("r8", "u7", "b8", 5.0, 2)]):
+        upsert_into(spark, table, spark.createDataFrame(rows, REVIEW_SCHEMA))
+    for k, rows in enumerate((BATCH_1, BATCH_2)):
+        _land(spark, f"{scratch}/landing{k}", rows)
+        stream = review_stream(spark, f"{scratch}/landing{k}")
+        _run(upsert.start_upsert(stream, table, f"{scratch}/q", f"{scratch}/ckpt{k}", pair_state=pairs))
+    current = {r["review_id"]: r["stars"] for r in read_current(spark, table).collect()}
+    assert current == {"r1": 2.0, "r2": 5.0, "r4": 3.0, "r7": 5.0, "r8": 5.0}
+    sets = {r["user_id"]: r["relevant"] for r in upsert.read_relevant_sets(spark, pairs).collect()}
+    assert sets == {"u1": ["b2"], "u2": ["b1"], "u7": ["b7", "b8"]}
+    version = upsert.batch_version(spark, table, f"{scratch}/ckpt1", 0)
+    assert version == 4 == upsert.batch_version(spark, table, f"{scratch}/ckpt1", 0)
+    assert upsert.batch_version(spark, table, f"{scratch}/ckpt1", 1) == 5
+
+
 def test_scoring_stream_marks_unknown_ids(spark, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     known = spark.createDataFrame([("u1", "b1"), ("u1", "b2"), ("u2", "b2")], "user_id string, business_id string")
