@@ -4,8 +4,8 @@
 sum (r - x.y)^2 + regParam * (sum n_u |x_u|^2 + sum n_i |y_i|^2) without bias
 terms, solving the users last.  Both block counts are parameters (the
 partitioning of the factor problem across the cluster); they default to
-MLlib's 10, never 1.  ``tune_als`` runs MLlib's hold-out search over a
-parameter grid with the estimator wrapped as a one-stage pipeline.
+MLlib's 10, never 1.  ``tune_als`` searches a parameter grid on rows held out
+by a hash, so a rerun chooses the same point.
 
 ``fixed_start_als`` runs the same alternating normal-equation updates from a
 given starting point as plain Spark jobs: each half round is one join of the
@@ -19,17 +19,19 @@ determined by the start and the ratings.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit, TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratingsrec.operators.encoding import HOT_KEYS, lookup_by_index
+from ratingsrec.operators.sampling import split_by_key
 from ratingsrec.session import ensure_checkpoint_dir
 from ratingsrec.sources.writers import materialize
 
@@ -106,16 +108,8 @@ def grid_points(grid: dict[str, list] = TUNED_JOB_GRID) -> list[dict]:
     return [dict(zip(names, values)) for values in itertools.product(*(grid[n] for n in names))]
 
 
-def param_grid(als: ALS, grid: dict[str, list] = TUNED_JOB_GRID) -> list:
-    """MLlib parameter maps for ``grid``, in ``grid_points`` order."""
-    names = {"rank": als.rank, "reg_param": als.regParam, "alpha": als.alpha, "max_iter": als.maxIter}
-    builder = ParamGridBuilder()
-    for name, values in grid.items():
-        builder = builder.addGrid(names[name], values)
-    maps = builder.build()
-    by_key = {tuple(m[names[n]] for n in grid): m for m in maps}
-    return [by_key[tuple(p[n] for n in grid)] for p in grid_points(grid)]
-
+# Keeps the tuning hold-out independent of the sample and of the train/test split.
+TUNING_TAG = "tuning"
 
 TUNING_SCHEMA = T.StructType(
     [
@@ -138,52 +132,42 @@ def tune_als(
     seed: int = 42,
     nonnegative: bool = True,
     parallelism: int = 4,
+    key: str | Sequence[str] | None = None,
     **als_params,
-) -> tuple[TrainValidationSplitModel, DataFrame]:
+) -> tuple[ALSModel, DataFrame]:
     """Hold-out search: fit every grid point on ``train_ratio`` of ``train``, score the rest.
 
-    Returns the search model (its best model refitted on all of ``train``)
-    and one row per point with its validation RMSE; ``chosen`` marks the
-    lowest RMSE, the earliest point on ties.  ``alpha`` only enters
-    implicit-feedback ALS, so for explicit ratings points that differ only in
-    ``alpha`` are one model: it is fitted once and its RMSE reported for each.
+    Returns the best model refitted on all of ``train`` and one row per point
+    with its validation RMSE; ``chosen`` marks the lowest RMSE, the earliest
+    point on ties.  Rows are held out by a hash of ``key`` (by default the
+    review id, or all columns without one), so file splits and row order do
+    not change the result.  ``alpha`` only enters implicit-feedback ALS, so
+    points that differ only in ``alpha`` are one model: it is fitted once and
+    its RMSE reported for each.
     """
     if train.isEmpty():
         raise ValueError("cannot tune on an empty training set")
-    ensure_checkpoint_dir(spark)
-    als = make_als(nonnegative=nonnegative, seed=seed, **als_params)
+    key = key or ("review_id" if "review_id" in train.columns else train.columns)
+    fitted, held_out = (materialize(part, "tuning") for part in split_by_key(train, train_ratio, seed, key, TUNING_TAG))
+    params = dict(als_params, nonnegative=nonnegative, seed=seed)
+    als = make_als(**params)
+    evaluator = RegressionEvaluator(metricName="rmse", labelCol=als.getRatingCol(), predictionCol=als.getPredictionCol())
+
+    def validate(point: tuple) -> float:
+        return float(evaluator.evaluate(fit_als(fitted, **params, **dict(point)).transform(held_out)))
+
     points = grid_points(grid)
-    effective = [tuple((n, v) for n, v in p.items() if als.getImplicitPrefs() or n != "alpha") for p in points]
+    effective = [tuple((n, v) for n, v in p.items() if n != "alpha") for p in points]
     distinct = list(dict.fromkeys(effective))
-    distinct_grid = [dict(e) for e in distinct]
-    maps = []
-    names = {"rank": als.rank, "reg_param": als.regParam, "alpha": als.alpha, "max_iter": als.maxIter}
-    for point in distinct_grid:
-        maps.append({names[n]: v for n, v in point.items()})
-    evaluator = RegressionEvaluator(metricName="rmse", labelCol=als.getRatingCol(), predictionCol=als.getPredictionCol())
-    search = TrainValidationSplit(
-        estimator=Pipeline(stages=[als]),
-        estimatorParamMaps=maps,
-        evaluator=evaluator,
-        trainRatio=train_ratio,
-        seed=seed,
-        parallelism=parallelism,
-    )
-    model = search.fit(train)
-    by_model = dict(zip(distinct, (float(m) for m in model.validationMetrics)))
+    with ThreadPool(parallelism) as pool:
+        by_model = dict(zip(distinct, pool.map(validate, distinct)))
     metrics = [by_model[e] for e in effective]
     best = int(np.argmin(metrics))
     rows = [
         (i, int(p["rank"]), float(p["reg_param"]), float(p["alpha"]), int(p["max_iter"]), metrics[i], i == best)
         for i, p in enumerate(points)
     ]
-    return model, spark.createDataFrame(rows, TUNING_SCHEMA)
-
-
-def best_als(model: TrainValidationSplitModel) -> ALSModel:
-    """The refitted winning ALS model of a search."""
-    best = model.bestModel
-    return best.stages[-1] if isinstance(best, PipelineModel) else best
+    return fit_als(train, **params, **dict(effective[best])), spark.createDataFrame(rows, TUNING_SCHEMA)
 
 
 def fit_chain(train: DataFrame, **params) -> PipelineModel:

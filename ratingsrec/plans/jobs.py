@@ -28,7 +28,7 @@ from ratingsrec.operators.enrich import named_recommendations
 from ratingsrec.operators.metrics import EVALUATION_SCHEMA, evaluation_values
 from ratingsrec.operators.scoring import score_pairs
 from ratingsrec.operators.topk import top_k_items, user_subset
-from ratingsrec.operators.training import FIXED_JOB_PARAMS, TUNED_JOB_GRID, best_als, factor_tables, fit_als, tune_als
+from ratingsrec.operators.training import FIXED_JOB_PARAMS, TUNED_JOB_GRID, factor_tables, fit_als, tune_als
 from ratingsrec.plans.stages import JOB_SPLIT, SAMPLE_FRACTION, SEED, TUNED_JOB_SPLIT, Prepared, prepare_frames
 from ratingsrec.sources.ingest import ingest_review_frame
 from ratingsrec.sources.readers import read_reviews, scan_businesses, scan_users
@@ -152,13 +152,15 @@ def tuned_recommend_job(
     k: int = 3,
     grid: dict[str, list] = TUNED_JOB_GRID,
     parallelism: int = 4,
+    als_params: dict | None = None,
 ) -> JobResult:
-    """Run the tuned job; see the module docstring."""
+    """Run the tuned job; see the module docstring.  ``als_params`` are fixed settings, such as the block counts."""
     prepared = _prepare_written(spark, reviews_path, out_dir, policy, fraction, seed)
     train, test = prepared.split(train_fraction, seed)
-    search, tuning = tune_als(spark, train, grid, seed=seed, nonnegative=True, parallelism=parallelism)
+    model, tuning = tune_als(
+        spark, train, grid, seed=seed, nonnegative=True, parallelism=parallelism, **(als_params or {})
+    )
     tuning = write_and_read(spark, tuning, f"{out_dir}/tuning")
-    model = best_als(search)
     uf, itf = factor_tables(model)
     chosen = tuning.where(F.col("chosen")).first()
     values = _evaluate(spark, train, test, uf, itf)

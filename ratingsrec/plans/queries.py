@@ -303,8 +303,7 @@ def tune_als(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_model_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning grid point and the size of its refitted model."""
     _, train, _ = _tuned_train_test(spark, data_dir)
-    search, table = training.tune_als(spark, train)
-    model = training.best_als(search)
+    model, table = training.tune_als(spark, train)
     n_users = model.userFactors.count()
     n_items = model.itemFactors.count()
     chosen = table.where(F.col("chosen")).select("rank", "reg_param", "alpha", "max_iter", "validation_rmse")

@@ -73,7 +73,7 @@ def test_nonnegative_factors(spark):
 
 def test_tuning_picks_lowest_and_alpha_twins_tie(spark):
     train, _ = _planted(spark)
-    search, table = training.tune_als(spark, train)
+    best, table = training.tune_als(spark, train)
     rows = sorted(table.collect(), key=lambda r: r["point"])
     assert len(rows) == 8 and sum(r["chosen"] for r in rows) == 1
     chosen = next(r for r in rows if r["chosen"])
@@ -81,11 +81,19 @@ def test_tuning_picks_lowest_and_alpha_twins_tie(spark):
     assert chosen["alpha"] == 1.0
     for a, b in zip(rows[0::2], rows[1::2]):
         assert (a["alpha"], b["alpha"]) == (1.0, 2.0) and a["validation_rmse"] == b["validation_rmse"]
-    best = training.best_als(search)
     assert best.rank == chosen["rank"]
     assert best.userFactors.count() == train.select("user_no").distinct().count()
 
 
+def test_tuning_does_not_depend_on_row_order_or_partitions(spark):
+    train, _ = _planted(spark)
+    results = []
+    for df in (train.repartition(7), train.orderBy(F.desc("stars")).coalesce(1)):
+        _, table = training.tune_als(spark, df, num_user_blocks=3, num_item_blocks=2)
+        results.append([r["validation_rmse"] for r in table.orderBy("point").collect()])
+    assert results[0] == pytest.approx(results[1], rel=1e-6)
+
+
 def test_fixed_start_matches_numpy(spark):
     rng = np.random.default_rng(2)
     ratings = [(int(u), int(i), float(rng.integers(1, 6))) for u, i in {(rng.integers(30), rng.integers(12)) for _ in range(160)}]
