@@ -13,9 +13,8 @@ winners.  Ties are broken by item id ascending.
 
 ``approx_top_k_items`` trades exactness for cost: users are bucketed by the
 direction of their vector (signs against fixed random hyperplanes), each
-bucket gets a bounded candidate list from its mean direction, and each user
-is scored only against its bucket's candidates, in Arrow batches and without
-a shuffle of the user side.
+bucket's mean direction picks a fixed share of the catalogue, and each user is
+scored only against its bucket's share.
 """
 
 from __future__ import annotations
@@ -210,17 +209,14 @@ def approx_top_k_items(
     user_col: str = "user_no",
     item_col: str = "business_no",
     planes: int = 8,
-    candidates: int = 128,
+    share: float = 0.2,
     seed: int = 42,
 ) -> DataFrame:
     """Near-best top ``k`` items per user with exact scores of the items chosen.
 
     Users fall into at most 2^``planes`` direction buckets.  Each bucket's
-    mean direction gets its exact top ``candidates`` items (a bounded
-    problem: buckets x items).  The candidate lists, at most 2^planes x
-    ``candidates`` vectors, are the only data shipped to every task; each
-    task then ranks its users against their bucket's list in Arrow batches,
-    without any shuffle of the user side.
+    mean direction picks the best ``share`` of all items, however many there
+    are, and the bucket's users are scored against those only.
     """
     schema = T.StructType(
         [
@@ -248,35 +244,22 @@ def approx_top_k_items(
     reps = user_factors.select(v, bucket.alias("_bucket")).groupBy("_bucket").agg(*sums).select(
         F.col("_bucket").alias("id"), F.array(*[F.col(f"_s{j}").cast("float") for j in range(rank)]).alias("features")
     )
-    cand = top_k_items(reps, item_factors, candidates, "_bucket", "_item")
-    vectors = item_factors.select(F.col("id").alias("_item"), F.col("features").alias("_y"))
-    rows = cand.join(vectors, "_item").select("_bucket", "_item", "_y").collect()
-    lists: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for b in {r["_bucket"] for r in rows}:
-        mine = sorted((r for r in rows if r["_bucket"] == b), key=lambda r: r["_item"])
-        lists[b] = (np.array([r["_item"] for r in mine], np.int64), np.array([r["_y"] for r in mine], np.float64))
-    shared = spark.sparkContext.broadcast(lists)
-
-    def rank_batches(batches):
-        table = shared.value
-        for pdf in batches:
-            out = []
-            for b, group in pdf.groupby("_bucket"):
-                ids, y = table[int(b)]
-                x = np.vstack(group["features"].to_numpy()).astype(np.float64)
-                picked, chosen = _best_k((x @ y.T).astype(np.float32), k)
-                n = picked.shape[1]
-                out.append(
-                    pd.DataFrame(
-                        {
-                            user_col: np.repeat(group["id"].to_numpy(np.int64), n).astype(np.int32),
-                            "rank": np.tile(np.arange(1, n + 1, dtype=np.int32), len(group)),
-                            item_col: ids[picked.ravel()].astype(np.int32),
-                            "score": chosen.ravel().astype(np.float32),
-                        }
-                    )
-                )
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    return users.mapInPandas(rank_batches, schema)
+    wanted = max(k, math.ceil(share * item_factors.count()))
+    best = top_k_items(reps, item_factors, wanted, "_bucket", "_item")
+    items = best.join(item_factors.select(F.col("id").alias("_item"), F.col("features").alias("_v")), "_item")
+    # Slices of a bucket's users meet slices of its items, so neither side of a task grows with the tables.
+    user_slices = math.ceil(user_factors.count() / BLOCK_SIZE)
+    item_slices = math.ceil(wanted / MAX_ITEM_BLOCK)
+    users = users.select(
+        F.col("id").alias("_id"), F.col("features").alias("_v"), "_bucket",
+        F.pmod("id", F.lit(user_slices)).alias("_ub"), F.explode(F.sequence(F.lit(0), F.lit(item_slices - 1))).alias("_ib"),
+    )
+    present = users.select("_bucket", "_ub").distinct().toDF("_bucket", "_ub")  # columns of their own for the join
+    items = items.select(F.col("_item").alias("_id"), "_v", "_bucket", F.pmod("_item", F.lit(item_slices)).alias("_ib"))
+    keys = ["_bucket", "_ub", "_ib"]
+    winners = (
+        users.groupBy(*keys)
+        .cogroup(items.join(present, "_bucket").groupBy(*keys))
+        .applyInPandas(_block_winners(k, user_col, item_col), f"{user_col} int, {item_col} int, score float")
+    )
+    return rank_within(winners, user_col, item_col, "score", k)

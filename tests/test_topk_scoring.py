@@ -111,3 +111,13 @@ def test_approx_top_k_recall(spark):
     total = 3 * len(users)
     assert set(seen) == set(users)
     assert good / total >= 0.9
+
+
+@pytest.mark.parametrize("n_items", [2000, 20_000])
+def test_approx_top_k_recall_grows_with_the_catalogue(spark, n_items):
+    rng = np.random.default_rng(12)
+    x, y = rng.normal(size=(300, 10)), rng.normal(size=(n_items, 10))
+    got = topk.approx_top_k_items(_factors(spark, dict(enumerate(x))), _factors(spark, dict(enumerate(y))), k=3).collect()
+    third = np.sort(x @ y.T, axis=1)[:, -3]
+    assert len(got) == 900
+    assert sum(r["score"] >= third[r["user_no"]] - 1e-4 for r in got) / 900 >= 0.9
