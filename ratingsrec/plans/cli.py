@@ -1,6 +1,6 @@
 """Command line for the two jobs, for use with spark-submit.
 
-    spark-submit --py-files ratingsrec.zip -m ratingsrec.plans.cli recommend \\
+    spark-submit --py-files ratingsrec.zip ratingsrec/plans/cli.py recommend \\
         --reviews s3://bucket/reviews.parquet --users s3://bucket/users.parquet \\
         --businesses s3://bucket/businesses.parquet --out s3://bucket/run-1
 
@@ -31,6 +31,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--for-users", default=None, help="comma-separated user_no values to recommend for")
     parser.add_argument("--k", type=int, default=3, help="recommendations per user")
     parser.add_argument("--seed", type=int, default=42, help="seed of the sample, split and model")
+    parser.add_argument("--user-blocks", type=int, default=10, help="user blocks of the training; about one per core")
+    parser.add_argument("--item-blocks", type=int, default=10, help="business blocks of the training")
     return parser
 
 
@@ -49,7 +51,8 @@ def main(argv: list[str] | None = None) -> jobs.JobResult:
     users = [int(u) for u in args.for_users.split(",")] if args.for_users else None
     run = jobs.recommend_job if args.job == "recommend" else jobs.tuned_recommend_job
     result = run(
-        spark, args.reviews, args.users, args.businesses, args.out, users=users, policy=args.policy, seed=args.seed, k=args.k
+        spark, args.reviews, args.users, args.businesses, args.out, users=users, policy=args.policy, seed=args.seed, k=args.k,
+        als_params={"num_user_blocks": args.user_blocks, "num_item_blocks": args.item_blocks},
     )
     result.metrics.show(truncate=False)
     result.report.orderBy("user_no", "rank").show(truncate=False)
