@@ -27,9 +27,19 @@ PERCENT = 80
 #: A shingle is frequent if one document in so many has it, and at least so many documents do.
 ONE_IN, LEAST = 2000, 20
 
+#: Document ids that may be sent to every task (about 20 MB there); more are joined by a shuffle.
+SENT_IDS = 500_000
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, of which a task describes at most 2,000 at a time."""
+    for batch in batches:
+        for k in range(0, len(batch), 2000):
+            yield batch.slice(k, 2000)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers, so that nearby inputs end far apart."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -61,9 +71,11 @@ def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def signatures(own: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+def signatures(own: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, int]:
     """What a set (sorted, distinct) is indexed by: two sets of the given similarity have one in common.
 
+    Also returns the length of the prefix if only single shingles are indexed, else 0.
+
     Of a set of n elements, at most n - ceil(n * t) are missing in a similar one.  A prefix with r rare elements and n_c
     in class c keeps a rare one or two of a class in common whatever is missing, once r + sum(n_c - 1) exceeds that.
     The number of classes grows with the size, in steps of two; where a similar set may be a step smaller, the set is
@@ -71,12 +83,12 @@ def signatures(own: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) ->
     """
     n = len(own)
     if n < 2:
-        return own
+        return own, 0
     missing = n - -(-n * percent // 100)
     common = np.isin(own, frequent, assume_unique=True)
     rare, often = own[~common], own[common]
     if len(rare) > missing:
-        return rare[: missing + 1]
+        return rare[: missing + 1], missing + 1
     found = [rare]
     for step in {n.bit_length(), (-(-n * percent // 100)).bit_length()}:
         classes = (often >> np.uint64(8)) % np.uint64(max(1, 2 ** (step - 1) // 4))
@@ -93,7 +105,7 @@ def signatures(own: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) ->
             if not same.any():
                 break
             found.append(mixed(held[:-apart][same] * MIX + held[apart:][same] + np.uint64(step)))
-    return np.unique(np.concatenate(found))
+    return np.unique(np.concatenate(found)), 0
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -108,7 +120,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     texts = docs.select("doc_id", "text")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = list(shingle_sets(batch.column(1), words))
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -119,11 +131,16 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     sizes = written(texts.mapInArrow(describe, f"doc_id {kind}, n_shingles long, same binary"), "sizes")
     sizes = sizes.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "same")).alias("s")).select("doc_id", "s.*")
     first = sizes.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("first"))
-    copies = sizes.join(first, "same").select("doc_id", "first")
+    copies = written(sizes.join(first, "same").select("doc_id", "first").where("doc_id <> first"), "copies")
+
+    def joined(df: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+        return df.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", how)
+
+    distinct = joined(texts, copies.select("doc_id"), "left_anti")
 
     # A shingle that one document in ONE_IN has is as frequent in some task's share of the documents.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             each = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(1), words)])
             found, n = np.unique(each, return_counts=True)
             often = n * ONE_IN >= len(batch)
@@ -131,70 +148,88 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
             yield pa.RecordBatch.from_arrays([found[often].view(np.int64), n[often]], ["shingle", "n"])
 
     least = max(LEAST, sizes.count() // ONE_IN)
-    often = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    often = distinct.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     often = often.where(F.col("n") >= least).select("shingle").toArrow().column(0).to_numpy()
     frequent = spark.sparkContext.broadcast(np.sort(often.view(np.uint64)))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = list(shingle_sets(batch.column(1), words))
             for k in range(0, len(batch), 1000):
-                found = [signatures(s, frequent.value, percent) for s in sets[k : k + 1000]]
+                found, prefix = zip(*(signatures(s, frequent.value, percent) for s in sets[k : k + 1000]))
                 n = [len(x) for x in found]
                 at = np.repeat(np.arange(k, k + len(found)), n)
-                size = np.repeat(np.array([len(s) for s in sets[k : k + 1000]], np.int32), n)
+                size, prefix = (np.repeat(np.array(x, np.int32), n) for x in ([len(s) for s in sets[k : k + 1000]], prefix))
                 yield pa.RecordBatch.from_arrays(
-                    [np.concatenate(found).view(np.int64), batch.column(0).take(pa.array(at)), size], ["signature", "doc_id", "n"]
+                    [np.concatenate(found).view(np.int64), batch.column(0).take(pa.array(at)), size, prefix],
+                    ["signature", "doc_id", "n", "prefix"],
                 )
 
     lag = Window.partitionBy("signature").orderBy("doc_id")
-    met = (
-        texts.mapInArrow(index, f"signature long, doc_id {kind}, n int")
+    met = written(
+        distinct.mapInArrow(index, f"signature long, doc_id {kind}, n int, prefix int")
         .withColumn("before", F.lag("doc_id").over(lag))
         .withColumn("after", F.lead("doc_id").over(lag))
         .where("before is not null or after is not null")
-        .select("signature", "doc_id", "n")
+        .drop("before", "after"),
+        "met",
     )
-    # Copies of one set meet everywhere; only the first of them goes on.
-    firsts = first.select(F.col("first").alias("doc_id"))
-    met = written(met.join(firsts, "doc_id", "left_semi"), "met")
+
+    def likely(meetings: DataFrame) -> DataFrame:
+        """(a, b, times) of the pairs that meet as often as similar sets must; a row for each meeting of a and b.
+
+        An intersection of ``both`` elements leaves out n - both of a set, so all others of its prefix are shared, and
+        the prefix that ends first is shared in full view of the other.
+        """
+        both = F.ceil(percent * (F.col("a.n") + F.col("b.n")) / (100 + percent))
+        least = F.least(F.col("a.prefix") - F.col("a.n"), F.col("b.prefix") - F.col("b.n")) + both
+        return (
+            meetings.where(100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
+            .groupBy("a", "b")
+            .agg(F.count("*").alias("times"))
+            .where(F.col("times") >= least)
+            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), "times")
+        )
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             held = [s.view(np.int64) for s in shingle_sets(batch.column(1), words)]
             for k in range(0, len(batch), 1000):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[k : k + 1000], pa.array(held[k : k + 1000], pa.list_(pa.int64()))], ["doc_id", "shingles"]
                 )
 
-    whole = written(
-        texts.join(met.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(sets, f"doc_id {kind}, shingles array<long>"),
-        "sets",
-    )
-
     def verified(pairs: DataFrame) -> DataFrame:
+        pairs = written(pairs, "pairs")
+        ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        whole = joined(distinct, ids, "left_semi").mapInArrow(sets, f"doc_id {kind}, shingles array<long>")
+        whole = written(whole, "sets")
         a = whole.select(F.col("doc_id").alias("a"), F.col("shingles").alias("s"))
         b = whole.select(F.col("doc_id").alias("b"), F.col("shingles").alias("t"))
         both = F.size(F.array_intersect("s", "t"))
-        return pairs.join(a, "a").join(b, "b").where(100 * both >= percent * (F.size("s") + F.size("t") - both)).select("a", "b")
+        found = pairs.join(a, "a").join(b, "b").where(100 * both >= percent * (F.size("s") + F.size("t") - both))
+        return written(found.select("a", "b"), "links")
 
-    # First every document with the smallest one that it meets: large groups of near copies join at once.
-    smallest = met.withColumn("a", F.min("doc_id").over(Window.partitionBy("signature"))).where("a <> doc_id")
-    star = written(verified(smallest.groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")).select("a", "b")), "star")
+    # First every document with one that it meets often: large groups of near copies join at once.
+    row = F.struct("doc_id", "n", "prefix")
+    star = met.select(F.min(row).over(Window.partitionBy("signature")).alias("a"), row.alias("b")).where("a.doc_id <> b.doc_id")
+    star = verified(likely(star).groupBy("b").agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a")))
     # Then all that meet and are still apart: where several components meet, each member of the smaller ones with all.
     group = connected_components(star).withColumnRenamed("node", "doc_id")
-    met = met.join(group, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id")
+    met = met.join(group, "doc_id", "left").select("signature", row.alias("b"), F.coalesce("component_id", "doc_id").alias("group"))
     counted = met.groupBy("signature", "group").agg(F.count("*").alias("members"))
-    largest = counted.groupBy("signature").agg(F.max(F.struct("members", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
-    apart = written(met.join(largest.where("groups > 1"), "signature"), "apart")
-    one = apart.where("group <> largest").select("signature", F.col("doc_id").alias("x"), F.col("n").alias("nx"), F.col("group").alias("gx"))
+    largest = counted.groupBy("signature").agg(
+        F.max(F.struct("members", "group"))["group"].alias("largest"), F.count("*").alias("groups")
+    )
+    apart = written(met.join(largest.where("groups > 1"), "signature").drop("groups"), "apart")
+    one = apart.where("group <> largest").select("signature", F.col("b").alias("x"), F.col("group").alias("own"))
     rest = (
         one.join(apart, "signature")
-        .where("group <> gx and 100 * least(n, nx) >= %d * greatest(n, nx)" % percent)
-        .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"))
-        .distinct()
+        .where("group <> own and (group = largest or x.doc_id < b.doc_id)")
+        .select(F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b"))
     )
-    links = star.union(verified(rest)).union(copies.select(F.col("first"), F.col("doc_id")))
+    rest = verified(likely(rest).select("a", "b"))
+    links = star.select("a", "b").union(rest).union(copies.select("first", "doc_id"))
     components = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "doc_id")
     return sizes.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")

@@ -68,7 +68,9 @@ def test_similar_sets_share_a_signature():
         frequent = np.sort(rng.permutation(np.union1d(a, b))[: int(rng.integers(0, 2 * n))])
         both = len(np.intersect1d(a, b))
         if 100 * both >= 80 * len(np.union1d(a, b)):
-            assert np.intersect1d(shingles.signatures(a, frequent), shingles.signatures(b, frequent)).size
+            (x, p), (y, q) = shingles.signatures(a, frequent), shingles.signatures(b, frequent)
+            shared = len(np.intersect1d(x, y))
+            assert shared >= max(1, min(p - len(a), q - len(b)) + both)
 
 
 def test_empty_and_repeated(spark):
