@@ -57,7 +57,7 @@ def learn_profiles(docs: DataFrame, sample: int = SAMPLE, size: int = PROFILE) -
                 texts.setdefault(lang, []).append(text)
             for lang, of in texts.items():
                 grams, counts = gram_counts(" ".join(of))
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams)), grams, counts], ["lang", "gram", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), grams, counts], ["lang", "gram", "n"])
 
     first = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     rows = (
