@@ -70,8 +70,9 @@ def best_branches(messages: DataFrame) -> DataFrame:
             "conv_id", F.col("id").alias("up"), F.col("up").alias("next"),
             F.col("total").alias("more"), F.col("depth").alias("deeper"),
         )
-        reach = (
-            reach.join(far, ["conv_id", "up"], "left")
+        # Messages that have reached their root wait; only long branches go on.
+        reach = reach.where("up is null").union(
+            reach.where("up is not null").join(far, ["conv_id", "up"], "left")
             .select(
                 "conv_id", "id", F.col("next").alias("up"),
                 # The score of a message reached by the jump is in the total from there on, so nothing counts twice.
@@ -79,8 +80,7 @@ def best_branches(messages: DataFrame) -> DataFrame:
                 (F.col("depth") + F.coalesce("deeper", F.lit(0))).alias("depth"),
                 F.concat("jumps", F.array("next")).alias("jumps"),
             )
-            .checkpoint()
-        )
+        ).checkpoint()
         rounds += 1
     rooted = reach.where("up is null")
     best = (
