@@ -3,7 +3,8 @@
 Candidates come from prefixes with token combinations.  Shingles have one global order, frequent ones last.  Two sets of
 Jaccard similarity t or more differ in few elements, so the start of each set must hold something common.  For rare
 shingles, single ones are indexed.  Frequent ones are dealt into classes, and pairs of one class are indexed; in return
-prefixes grow by one element for each class.  Every candidate is then verified on the whole sets.
+prefixes grow by one element for each class.  Two sets that have too few frequent shingles to be similar by these alone
+must share a rare one, and are not paired for their frequent ones.  Every candidate is then verified on the whole sets.
 
 Frequent shingles are those that a fixed share of all documents has, so there is a bounded number of them at any size.
 """
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingsrec.llm.common import connected_components, distinct_words, written
@@ -71,10 +72,11 @@ def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def signatures(own: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, int]:
+def signatures(own: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray, int]:
     """What a set (sorted, distinct) is indexed by: two sets of the given similarity have one in common.
 
-    Also returns the length of the prefix if only single shingles are indexed, else 0.
+    Returns the signatures, the number of elements that two sets may share if they share this signature and no single
+    one, and the length of the prefix if only single shingles are indexed, else 0.
 
     Of a set of n elements, at most n - ceil(n * t) are missing in a similar one.  A prefix with r rare elements and n_c
     in class c keeps a rare one or two of a class in common whatever is missing, once r + sum(n_c - 1) exceeds that.
@@ -83,13 +85,13 @@ def signatures(own: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) ->
     """
     n = len(own)
     if n < 2:
-        return own, 0
+        return own, np.full(n, n), 0
     missing = n - -(-n * percent // 100)
     common = np.isin(own, frequent, assume_unique=True)
     rare, often = own[~common], own[common]
     if len(rare) > missing:
-        return rare[: missing + 1], missing + 1
-    found = [rare]
+        return rare[: missing + 1], np.full(missing + 1, n), missing + 1
+    found = []
     for step in {n.bit_length(), (-(-n * percent // 100)).bit_length()}:
         classes = (often >> np.uint64(8)) % np.uint64(max(1, 2 ** (step - 1) // 4))
         order = np.argsort(classes, kind="stable")
@@ -105,7 +107,8 @@ def signatures(own: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) ->
             if not same.any():
                 break
             found.append(mixed(held[:-apart][same] * MIX + held[apart:][same] + np.uint64(step)))
-    return np.unique(np.concatenate(found)), 0
+    pairs = np.unique(np.concatenate([rare[:0], *found]))
+    return np.concatenate([rare, pairs]), np.repeat([n, len(often)], [len(rare), len(pairs)]), 0
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -156,18 +159,24 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         for batch in slices(batches):
             sets = list(shingle_sets(batch.column(1), words))
             for k in range(0, len(batch), 1000):
-                found, prefix = zip(*(signatures(s, frequent.value, percent) for s in sets[k : k + 1000]))
+                found, most, prefix = zip(*(signatures(s, frequent.value, percent) for s in sets[k : k + 1000]))
                 n = [len(x) for x in found]
                 at = np.repeat(np.arange(k, k + len(found)), n)
                 size, prefix = (np.repeat(np.array(x, np.int32), n) for x in ([len(s) for s in sets[k : k + 1000]], prefix))
                 yield pa.RecordBatch.from_arrays(
-                    [np.concatenate(found).view(np.int64), batch.column(0).take(pa.array(at)), size, prefix],
-                    ["signature", "doc_id", "n", "prefix"],
+                    [
+                        np.concatenate(found).view(np.int64),
+                        batch.column(0).take(pa.array(at)),
+                        size,
+                        np.concatenate(most).astype(np.int32),
+                        prefix,
+                    ],
+                    ["signature", "doc_id", "n", "most", "prefix"],
                 )
 
     lag = Window.partitionBy("signature").orderBy("doc_id")
     met = written(
-        distinct.mapInArrow(index, f"signature long, doc_id {kind}, n int, prefix int")
+        distinct.mapInArrow(index, f"signature long, doc_id {kind}, n int, most int, prefix int")
         .withColumn("before", F.lag("doc_id").over(lag))
         .withColumn("after", F.lead("doc_id").over(lag))
         .where("before is not null or after is not null")
@@ -175,14 +184,17 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         "met",
     )
 
+    def needed(n: Column, m: Column) -> Column:
+        """The least intersection of similar sets with n and m elements."""
+        return F.ceil(percent * (n + m) / (100 + percent))
+
     def likely(meetings: DataFrame) -> DataFrame:
         """(a, b, times) of the pairs that meet as often as similar sets must; a row for each meeting of a and b.
 
         An intersection of ``both`` elements leaves out n - both of a set, so all others of its prefix are shared, and
         the prefix that ends first is shared in full view of the other.
         """
-        both = F.ceil(percent * (F.col("a.n") + F.col("b.n")) / (100 + percent))
-        least = F.least(F.col("a.prefix") - F.col("a.n"), F.col("b.prefix") - F.col("b.n")) + both
+        least = F.least(F.col("a.prefix") - F.col("a.n"), F.col("b.prefix") - F.col("b.n")) + needed(F.col("a.n"), F.col("b.n"))
         return (
             meetings.where(100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
             .groupBy("a", "b")
@@ -215,6 +227,9 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     star = met.select(F.min(row).over(Window.partitionBy("signature")).alias("a"), row.alias("b")).where("a.doc_id <> b.doc_id")
     star = verified(likely(star).groupBy("b").agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a")))
     # Then all that meet and are still apart: where several components meet, each member of the smaller ones with all.
+    # A document leaves a signature if even the smallest set there needs more in common than that signature stands for.
+    smallest = met.groupBy("signature").agg(F.min("n").alias("smallest"))
+    met = met.join(smallest, "signature").where(needed(F.col("n"), F.col("smallest")) <= F.col("most"))
     group = connected_components(star).withColumnRenamed("node", "doc_id")
     met = met.join(group, "doc_id", "left").select("signature", row.alias("b"), F.coalesce("component_id", "doc_id").alias("group"))
     counted = met.groupBy("signature", "group").agg(F.count("*").alias("members"))

@@ -68,8 +68,9 @@ def test_similar_sets_share_a_signature():
         frequent = np.sort(rng.permutation(np.union1d(a, b))[: int(rng.integers(0, 2 * n))])
         both = len(np.intersect1d(a, b))
         if 100 * both >= 80 * len(np.union1d(a, b)):
-            (x, p), (y, q) = shingles.signatures(a, frequent), shingles.signatures(b, frequent)
-            shared = len(np.intersect1d(x, y))
+            (x, most_x, p), (y, most_y, q) = shingles.signatures(a, frequent), shingles.signatures(b, frequent)
+            needed = -(-80 * (len(a) + len(b)) // 180)
+            shared = len(np.intersect1d(x[most_x >= needed], y[most_y >= needed]))
             assert shared >= max(1, min(p - len(a), q - len(b)) + both)
 
 
