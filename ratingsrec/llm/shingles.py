@@ -174,20 +174,21 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
                     ["signature", "doc_id", "n", "most", "prefix"],
                 )
 
-    lag = Window.partitionBy("signature").orderBy("doc_id")
+    def needed(n: Column, m: Column) -> Column:
+        """The least intersection of similar sets with n and m elements."""
+        return F.ceil(percent * (n + m) / (100 + percent))
+
+    # A document leaves a signature if even the smallest set there needs more in common than the signature stands for.
+    same = Window.partitionBy("signature")
     met = written(
         distinct.mapInArrow(index, f"signature long, doc_id {kind}, n int, most int, prefix int")
-        .withColumn("before", F.lag("doc_id").over(lag))
-        .withColumn("after", F.lead("doc_id").over(lag))
-        .where("before is not null or after is not null")
-        .drop("before", "after"),
+        .withColumn("members", F.count("*").over(same))
+        .withColumn("smallest", F.min("n").over(same))
+        .where((F.col("members") > 1) & (needed(F.col("n"), F.col("smallest")) <= F.col("most")))
+        .drop("members", "smallest", "most"),
         "met",
     )
 
-    def needed(n: Column, m: Column) -> Column:
-        """The least intersection of similar sets with n and m elements."""
-        return F.ceil(percent * (n + m) / (100 + percent))
-
     def likely(meetings: DataFrame) -> DataFrame:
         """(a, b, times) of the pairs that meet as often as similar sets must; a row for each meeting of a and b.
 
@@ -227,9 +228,6 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     star = met.select(F.min(row).over(Window.partitionBy("signature")).alias("a"), row.alias("b")).where("a.doc_id <> b.doc_id")
     star = verified(likely(star).groupBy("b").agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a")))
     # Then all that meet and are still apart: where several components meet, each member of the smaller ones with all.
-    # A document leaves a signature if even the smallest set there needs more in common than that signature stands for.
-    smallest = met.groupBy("signature").agg(F.min("n").alias("smallest"))
-    met = met.join(smallest, "signature").where(needed(F.col("n"), F.col("smallest")) <= F.col("most"))
     group = connected_components(star).withColumnRenamed("node", "doc_id")
     met = met.join(group, "doc_id", "left").select("signature", row.alias("b"), F.coalesce("component_id", "doc_id").alias("group"))
     counted = met.groupBy("signature", "group").agg(F.count("*").alias("members"))
