@@ -10,40 +10,47 @@ folder unless a path is given), because range boundaries are sampled and
 would differ on a recomputation.
 
 Joins against a dictionary are skew-safe in one pass.  A dictionary of
-checked small size is broadcast whole.  Beyond that, the ``hot`` most
-frequent ids (the lowest indices; a table of proven size) are recognised by
-a broadcast join, and their rows are spread over ``salts`` slices by a hash
-of the row, while the dictionary entries of just those ids are repeated once
-per slice.  The shuffle join on (id, slice) then never puts more than
-1/``salts`` of a hot id's rows, or 1/``hot`` of all rows for any other id,
-into one task.
+checked small size is broadcast whole.  Beyond that, frequent ids are split:
+as indices go by falling frequency, the id with index ``i`` holds at most
+``1 / (i + 1)`` of the rows, so its rows are spread over ``slices / (i + 1)``
+slices by a hash of the row, and its dictionary entry is repeated once per
+slice.  The shuffle join on (id, slice) then puts about ``1 / slices`` of all
+rows into one task, whatever share one id holds.  ``slices`` is the session's
+number of shuffle partitions, and the ids with more than one slice (fewer
+than ``slices``, a table of proven size) are recognised by a broadcast join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratingsrec.session import work_dir
 
-# Number of most frequent ids treated as hot.  A dictionary row is one id and
-# one int, so the broadcast table of hot ids stays well below a megabyte.
-HOT_KEYS = 1024
+# A lookup table with at most this many rows and bytes is broadcast whole: a
+# broadcast join is immune to key skew.
+BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 128 << 20
 
-# Slices a hot id's rows are spread over.
-SALTS = 32
 
-# A lookup table with at most this many rows is broadcast whole: a broadcast
-# join is immune to key skew.  Dictionary and factor rows are tens of bytes,
-# so the bound keeps a broadcast to a few tens of megabytes.
-BROADCAST_ROWS = 500_000
+def _width(field: T.StructField) -> Column:
+    """Approximate bytes that a value of ``field`` takes."""
+    if isinstance(field.dataType, T.StringType):
+        return F.coalesce(F.octet_length(field.name), F.lit(0)) + 8
+    if isinstance(field.dataType, T.ArrayType):
+        return F.coalesce(F.size(field.name), F.lit(0)) * 8 + 8
+    return F.lit(8)
 
 
-def fits_broadcast(table: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
-    """True when ``table`` has at most ``limit`` rows (counting no further than limit + 1)."""
-    return table.limit(limit + 1).count() <= limit
+def fits_broadcast(table: DataFrame, limit: int = BROADCAST_ROWS, limit_bytes: int = BROADCAST_BYTES) -> bool:
+    """True when ``table`` has at most ``limit`` rows and takes at most ``limit_bytes``."""
+    width = sum((_width(f) for f in table.schema.fields), F.lit(0))
+    rows, size = table.agg(F.count(F.lit(1)), F.sum(width.cast("bigint"))).first()
+    return rows <= limit and (size or 0) <= limit_bytes
 
 
 def global_position(
@@ -65,23 +72,16 @@ def global_position(
     spark = df.sparkSession
     target = path or work_dir(spark, "positions")
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    tagged = ranged.sortWithinPartitions(*order).select(
-        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
-    )
+    # The id's upper bits are the partition; what is left is the row's place in it.
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    tagged = ranged.sortWithinPartitions(*order).select("*", F.spark_partition_id().alias("_part"), place.alias("_place"))
     tagged.write.mode("overwrite").parquet(target)
     tagged = spark.read.schema(tagged.schema).parquet(target)
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect()
-    offsets, firsts, running = {}, {}, 0
-    for row in sorted(sizes, key=lambda r: r["_part"]):
-        offsets[row["_part"]] = running
-        firsts[row["_part"]] = row["first"]
-        running += row["n"]
-    if not offsets:
-        return tagged.drop("_part", "_mid").withColumn(column, F.lit(None).cast("bigint"))
-    n_parts = max(offsets) + 1
-    base = F.array(*[F.lit(int(offsets.get(i, 0) - firsts.get(i, 0) + start)) for i in range(n_parts)])
-    numbered = tagged.withColumn(column, F.element_at(base, F.col("_part") + 1) + F.col("_mid"))
-    return numbered.drop("_part", "_mid")
+    sizes = sorted(tuple(r) for r in tagged.groupBy("_part").count().collect())
+    firsts = accumulate((n for _, n in sizes), initial=start)
+    offsets = spark.createDataFrame([(part, first) for (part, _), first in zip(sizes, firsts)], "_part int, _first bigint")
+    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(column, F.col("_first") + F.col("_place"))
+    return numbered.select(*df.columns, column)
 
 
 def build_dictionary(
@@ -135,13 +135,22 @@ def build_dictionaries(
     return out
 
 
-def _row_salt(rows: DataFrame, salts: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts)).cast("int")
+def _slice_count(index: Column, slices: int) -> Column:
+    """Slices of the id with a frequency-ordered ``index``; a null index may hold any share of the rows."""
+    return F.coalesce(F.ceil(F.lit(slices) / (index + 1)), F.lit(slices)).cast("int")
 
 
-def _salted_entries(table: DataFrame, is_hot: Column, salts: int) -> DataFrame:
-    slices = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    return table.withColumn("_salt", F.explode(slices))
+def _sliced_join(rows: DataFrame, count: Column, table: DataFrame, key: str, index_col: str, how: str, slices: int) -> DataFrame:
+    """Join on ``key``, with each row in one of its ``count`` slices and the table's entries in all of theirs."""
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), count).cast("int"))
+    entries = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), _slice_count(F.col(index_col), slices) - 1)))
+    return salted.join(entries, [key, "_salt"], how)
+
+
+def _checked_slices(rows: DataFrame, how: str, slices: int | None) -> int:
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    return slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def lookup_index(
@@ -150,28 +159,23 @@ def lookup_index(
     key: str,
     index_col: str,
     how: str = "inner",
-    hot: int = HOT_KEYS,
-    salts: int = SALTS,
+    slices: int | None = None,
     broadcast_limit: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Join ``rows`` to a frequency-ordered ``dictionary`` on ``key``, adding ``index_col``.
 
     ``how`` is 'inner' (rows without an index are dropped) or 'left' (they
     get null).  A dictionary of at most ``broadcast_limit`` rows is broadcast
-    whole; a larger one takes the salted shuffle join, one scan of ``rows``
-    with hot ids and null keys salted.
+    whole; a larger one takes the sliced shuffle join, one scan of ``rows``.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("how must be 'inner' or 'left'")
+    slices = _checked_slices(rows, how, slices)
     entries = dictionary.select(key, index_col)
     if broadcast_limit and fits_broadcast(entries, broadcast_limit):
         return rows.join(F.broadcast(entries), key, how).select(*rows.columns, index_col)
-    hot_ids = entries.where(F.col(index_col) < hot).select(key, F.lit(True).alias("_hot"))
-    tagged = rows.join(F.broadcast(hot_ids), key, "left")
-    spread = F.col("_hot").isNotNull() | F.col(key).isNull()
-    tagged = tagged.withColumn("_salt", F.when(spread, _row_salt(rows, salts)).otherwise(F.lit(0))).drop("_hot")
-    salted = _salted_entries(entries, F.col(index_col) < hot, salts)
-    return tagged.join(salted, [key, "_salt"], how).drop("_salt").select(*rows.columns, index_col)
+    split = entries.where(F.col(index_col) < slices - 1).select(key, _slice_count(F.col(index_col), slices).alias("_slices"))
+    tagged = rows.join(F.broadcast(split), key, "left")
+    count = F.when(F.col(key).isNull(), slices).otherwise(F.coalesce("_slices", F.lit(1)))
+    return _sliced_join(tagged, count, entries, key, index_col, how, slices).select(*rows.columns, index_col)
 
 
 def lookup_by_index(
@@ -179,25 +183,20 @@ def lookup_by_index(
     table: DataFrame,
     index_col: str,
     how: str = "inner",
-    hot: int = HOT_KEYS,
-    salts: int = SALTS,
+    slices: int | None = None,
     broadcast_limit: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on an integer ``index_col`` from a frequency-ordered dictionary.
 
     A table of at most ``broadcast_limit`` rows is broadcast whole.
-    Otherwise indices below ``hot`` are the most frequent ids, so hotness
-    needs no lookup: their rows (and null indices) are salted directly.
+    Otherwise the index itself tells how many slices its rows need.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("how must be 'inner' or 'left'")
+    slices = _checked_slices(rows, how, slices)
     other = [c for c in table.columns if c != index_col]
     if broadcast_limit and fits_broadcast(table, broadcast_limit):
         return rows.join(F.broadcast(table), index_col, how).select(*rows.columns, *other)
-    spread = (F.col(index_col) < hot) | F.col(index_col).isNull()
-    tagged = rows.withColumn("_salt", F.when(spread, _row_salt(rows, salts)).otherwise(F.lit(0)))
-    salted = _salted_entries(table, F.col(index_col) < hot, salts)
-    return tagged.join(salted, [index_col, "_salt"], how).drop("_salt").select(*rows.columns, *other)
+    count = _slice_count(F.col(index_col), slices)
+    return _sliced_join(rows, count, table, index_col, index_col, how, slices).select(*rows.columns, *other)
 
 
 def encode_ratings(sampled: DataFrame, user_dict: DataFrame, business_dict: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingsrec.operators.encoding import global_position
+from ratingsrec.operators.topk import top_k_items
+from ratingsrec.sources.writers import materialize
 
 
 def name_lookup(dictionary: DataFrame, dimension: DataFrame, key: str, index_col: str, ids: DataFrame | None = None) -> DataFrame:
@@ -55,6 +57,45 @@ def named_recommendations(
     return named.select("user_no", "user_name", "rank", "business_no", "business_name", "score")
 
 
+def recommend_for_ids(
+    requested: DataFrame,
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    user_dict: DataFrame,
+    business_dict: DataFrame,
+    users: DataFrame,
+    businesses: DataFrame,
+    k: int = 3,
+) -> DataFrame:
+    """Named top ``k`` for the ``user_id`` values of ``requested``, and a row for each id that gets none.
+
+    Returns (user_id, status, user_name, rank, business_id, business_name,
+    score).  ``status`` is 'recommended' for users with a factor vector, with
+    ranks from 1.  Other ids have one row of rank 0: 'untrained' when the
+    dictionary holds the id, else 'unknown'.  Repeated ids collapse and nulls
+    are ignored; ids and names match byte for byte.
+    """
+    ids = requested.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    trained = user_factors.select(F.col("id").alias("user_no"), F.lit(True).alias("_trained"))
+    status = F.when(F.col("_trained"), "recommended").when(F.col("user_no").isNotNull(), "untrained").otherwise("unknown")
+    asked = (
+        ids.join(user_dict.select("user_id", "user_no"), "user_id", "left")
+        .join(trained, "user_no", "left")
+        .join(users.select("user_id", F.col("name").alias("user_name")), "user_id", "left")
+        .select("user_id", "user_no", status.alias("status"), "user_name")
+    )
+    asked = materialize(asked, "requested_users")
+    wanted = asked.where("status = 'recommended'").select(F.col("user_no").alias("id"))
+    recs = top_k_items(user_factors.join(wanted, "id", "left_semi"), item_factors, k)
+    named = business_dict.select("business_no", "business_id").join(
+        businesses.select("business_id", F.col("name").alias("business_name")), "business_id", "left"
+    )
+    found = recs.join(named, "business_no", "left")
+    return asked.join(found, "user_no", "left").select(
+        "user_id", "status", "user_name", F.coalesce("rank", F.lit(0)).alias("rank"), "business_id", "business_name", "score"
+    )
+
+
 def project_report(named: DataFrame) -> DataFrame:
     """The report shape: user, user name, nested (business_no, rating), business name."""
     reco = F.struct(F.col("business_no").alias("business_no"), F.col("score").alias("rating"))

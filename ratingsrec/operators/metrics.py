@@ -104,7 +104,7 @@ def rank_predictions(pairs: DataFrame, user_col: str = "user_no", item_col: str
     task.  Instead every pair gets its position in the global order (user,
     prediction desc, item), a distributed range sort that splits any user
     over many ranges, and the rank is the distance from the user's first
-    position (a partial aggregate, joined back with the salted lookup).
+    position (a partial aggregate, joined back with the sliced lookup).
     """
     order = [F.col(user_col).asc(), F.col("prediction").desc(), F.col(item_col).asc()]
     numbered = global_position(pairs.select(user_col, item_col, "prediction"), order, "_pos")
@@ -119,14 +119,30 @@ def join_actual_predicted(relevant: DataFrame, predicted: DataFrame, user_col: s
     return relevant.join(predicted, user_col, "inner").select(user_col, "relevant", "predicted")
 
 
-def truncate_lists(lists: DataFrame, k: int = 3, column: str = "predicted", out: str = "top", user_col: str = "user_no") -> DataFrame:
-    """The first ``k`` entries of each list, or all of them when shorter."""
-    return lists.select(user_col, F.slice(F.col(column), 1, k).alias(out))
+def top_pairs(pairs: DataFrame, k: int, user_col: str, item_col: str) -> DataFrame:
+    """Each user's ``k`` best scored pairs with their ``_rank``; Spark cuts to k rows per user before the shuffle."""
+    w = Window.partitionBy(user_col).orderBy(F.col("prediction").desc(), F.col(item_col).asc())
+    return pairs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
+
+
+def _in_rank_order(column: str) -> Column:
+    return F.transform(F.array_sort(F.collect_list(F.struct("_rank", column))), lambda e: e[column])
+
+
+def truncate_lists(
+    pairs: DataFrame, k: int = 3, out: str = "top", user_col: str = "user_no", item_col: str = "business_no"
+) -> DataFrame:
+    """Per user: ``out``, the first ``k`` entries of its predicted list, or all of them when it is shorter.
+
+    Pairs are ranked before any list is built, so no list is longer than k.
+    """
+    return top_pairs(pairs, k, user_col, item_col).groupBy(user_col).agg(_in_rank_order(item_col).alias(out))
 
 
-def ranking_pairs(joined: DataFrame, k: int = 3, user_col: str = "user_no") -> DataFrame:
-    """(user, ranked, truth): the model's top ``k`` first, the relevant set second."""
-    return joined.select(user_col, F.slice("predicted", 1, k).alias("ranked"), F.col("relevant").alias("truth"))
+def ranking_pairs(pairs: DataFrame, k: int = 3, user_col: str = "user_no", item_col: str = "business_no") -> DataFrame:
+    """(user, ranked, truth) of users with a relevant pair: the model's top ``k`` first, the relevant set second."""
+    truth = relevant_sets(pairs, user_col, item_col).withColumnRenamed("relevant", "truth")
+    return truncate_lists(pairs, k, "ranked", user_col, item_col).join(truth, user_col).select(user_col, "ranked", "truth")
 
 
 def _relevant_counts(pairs: DataFrame, user_col: str) -> DataFrame:
@@ -136,11 +152,7 @@ def _relevant_counts(pairs: DataFrame, user_col: str) -> DataFrame:
 
 def ranked_flags(pairs: DataFrame, k: int = 3, user_col: str = "user_no", item_col: str = "business_no") -> DataFrame:
     """Per user with a relevant pair: n_relevant and ``flags``, the relevance of its top ``k`` pairs, best first."""
-    w = Window.partitionBy(user_col).orderBy(F.col("prediction").desc(), F.col(item_col).asc())
-    top = pairs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
-    flags = top.groupBy(user_col).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_rank", "relevant"))), lambda e: e["relevant"]).alias("flags")
-    )
+    flags = top_pairs(pairs, k, user_col, item_col).groupBy(user_col).agg(_in_rank_order("relevant").alias("flags"))
     return _relevant_counts(pairs, user_col).join(flags, user_col, "inner")
 
 

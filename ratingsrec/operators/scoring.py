@@ -4,7 +4,7 @@ A factor model is two tables of ``(id INT, features ARRAY<FLOAT>)``: one for
 users, one for businesses, as ``ALSModel.userFactors`` and ``itemFactors``
 hold them.  The score of a pair is the plain dot product, unclipped.  Ids are
 dense frequency-ordered indices, so both factor joins use ``lookup_by_index``:
-a broadcast for a factor table of checked small size, else a salted join in
+a broadcast for a factor table of checked small size, else a sliced join in
 which a dominant business never lands in one task.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingsrec.functions.columns import dot
-from ratingsrec.operators.encoding import BROADCAST_ROWS, HOT_KEYS, SALTS, lookup_by_index
+from ratingsrec.operators.encoding import BROADCAST_ROWS, lookup_by_index
 
 
 def _side(factors: DataFrame, id_col: str, vec_col: str) -> DataFrame:
@@ -29,8 +29,7 @@ def score_pairs(
     item_col: str = "business_no",
     prediction_col: str = "prediction",
     cold: str = "drop",
-    hot: int = HOT_KEYS,
-    salts: int = SALTS,
+    slices: int | None = None,
     broadcast_limit: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``prediction`` = user vector . item vector to every pair.
@@ -41,8 +40,8 @@ def score_pairs(
     if cold not in ("drop", "nan"):
         raise ValueError("cold must be 'drop' or 'nan'")
     how = "inner" if cold == "drop" else "left"
-    with_user = lookup_by_index(pairs, _side(user_factors, user_col, "_x"), user_col, how, hot, salts, broadcast_limit)
-    with_both = lookup_by_index(with_user, _side(item_factors, item_col, "_y"), item_col, how, hot, salts, broadcast_limit)
+    with_user = lookup_by_index(pairs, _side(user_factors, user_col, "_x"), user_col, how, slices, broadcast_limit)
+    with_both = lookup_by_index(with_user, _side(item_factors, item_col, "_y"), item_col, how, slices, broadcast_limit)
     score = dot("_x", "_y").cast("float")
     if cold == "nan":
         score = F.when(F.col("_x").isNotNull() & F.col("_y").isNotNull(), score).otherwise(F.lit(float("nan")).cast("float"))
@@ -54,9 +53,8 @@ def drop_cold_start(
 ) -> DataFrame:
     """Keep the test rows whose user and item both occur in ``train``.
 
-    Two semi joins against the distinct trained ids; adaptive execution
-    splits a skewed test partition if one id dominates.
+    Each trained id occurs once in its lookup table, so no row is repeated,
+    and the lookups split the rows of an id that dominates.
     """
-    users = train.select(user_col).distinct()
-    items = train.select(item_col).distinct()
-    return test.join(users, user_col, "left_semi").join(items, item_col, "left_semi").select(*test.columns)
+    known = lookup_by_index(test, train.select(user_col).distinct(), user_col)
+    return lookup_by_index(known, train.select(item_col).distinct(), item_col)

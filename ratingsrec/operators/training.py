@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratingsrec.operators.encoding import HOT_KEYS, lookup_by_index
+from ratingsrec.operators.encoding import lookup_by_index
 from ratingsrec.operators.sampling import split_by_key
 from ratingsrec.session import ensure_checkpoint_dir
 from ratingsrec.sources.writers import materialize
@@ -221,7 +221,6 @@ def solve_side(
     rating_col: str = "stars",
     reg_param: float = 0.1,
     rank: int | None = None,
-    hot: int = HOT_KEYS,
 ) -> DataFrame:
     """New vectors for ``solve_col`` ids given ``fixed`` vectors: (id, features ARRAY<DOUBLE>).
 
@@ -231,7 +230,7 @@ def solve_side(
     if rank is None:
         rank = int(fixed.select(F.size("features")).first()[0])
     vecs = fixed.select(F.col("id").cast("int").alias(fixed_col), F.col("features").alias("_v"))
-    rows = lookup_by_index(ratings.select(fixed_col, solve_col, rating_col), vecs, fixed_col, "inner", hot)
+    rows = lookup_by_index(ratings.select(fixed_col, solve_col, rating_col), vecs, fixed_col, "inner")
     v = [F.get(F.col("_v"), i).cast("double") for i in range(rank)]
     sums = [F.sum(v[i] * v[j]).alias(f"_a{i}_{j}") for i in range(rank) for j in range(i, rank)]
     sums += [F.sum(F.col(rating_col) * v[i]).alias(f"_b{i}") for i in range(rank)]

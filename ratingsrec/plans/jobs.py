@@ -29,8 +29,8 @@ from ratingsrec.operators.metrics import EVALUATION_SCHEMA, evaluation_values
 from ratingsrec.operators.scoring import score_pairs
 from ratingsrec.operators.topk import top_k_items, user_subset
 from ratingsrec.operators.training import FIXED_JOB_PARAMS, TUNED_JOB_GRID, factor_tables, fit_als, tune_als
-from ratingsrec.plans.stages import JOB_SPLIT, SAMPLE_FRACTION, SEED, TUNED_JOB_SPLIT, Prepared, prepare_frames
-from ratingsrec.sources.ingest import ingest_review_frame
+from ratingsrec.plans.stages import JOB_SPLIT, SAMPLE_FRACTION, SEED, TUNED_JOB_SPLIT, Prepared
+from ratingsrec.sources.ingest import split_valid
 from ratingsrec.sources.readers import read_reviews, scan_businesses, scan_users
 from ratingsrec.sources.writers import materialize, write_and_read, write_table
 
@@ -75,10 +75,9 @@ def write_results(
 def _prepare_written(
     spark: SparkSession, reviews_path: str, out_dir: str, policy: str, fraction: float, seed: int
 ) -> Prepared:
-    clean = ingest_review_frame(
-        spark, read_reviews(spark, reviews_path), f"{out_dir}/clean_reviews", f"{out_dir}/quarantine", policy
-    )
-    return prepare_frames(clean, fraction, seed, out_dir=out_dir)
+    valid, quarantined = split_valid(read_reviews(spark, reviews_path), policy)
+    write_table(quarantined, f"{out_dir}/quarantine")
+    return Prepared(valid, fraction, seed, out_dir)
 
 
 def _report(
@@ -171,5 +170,3 @@ def tuned_recommend_job(
     report = write_results(spark, report, metrics, f"{out_dir}/report", f"{out_dir}/metrics")
     metrics = spark.read.schema(schema).parquet(f"{out_dir}/metrics")
     return JobResult(report, metrics, prepared.user_dict, prepared.business_dict, train, test, uf, itf, tuning)
-
-

@@ -254,6 +254,16 @@ def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.factors_long(*training.factor_tables(model))
 
 
+def recommend_for_users(spark: SparkSession, data_dir: str, user_ids: list[str] | None = None) -> DataFrame:
+    """Named top 3 of the fixed-parameter model for ``user_ids`` (default: every user), ids it cannot serve included."""
+    prepared, _, _, model = _fixed_job_model(spark, data_dir)
+    users, businesses = dimensions(spark, data_dir)
+    requested = users if user_ids is None else spark.createDataFrame([(u,) for u in user_ids], "user_id string")
+    return enrich.recommend_for_ids(
+        requested, *training.factor_tables(model), prepared.user_dict, prepared.business_dict, users, businesses
+    )
+
+
 def _tuned_train_test(spark: SparkSession, data_dir: str):
     prepared = prepare(spark, data_dir)
     return prepared, *prepared.split(TUNED_JOB_SPLIT)

@@ -1,13 +1,13 @@
 """The shared front half of every job: validate, sample, index, encode, split.
 
-The sample, the two dictionaries and the encoded rows are written once, so
-every later stage sees the same indices and reads small tables instead of
-the raw reviews.
+The sample, the two dictionaries and the encoded rows are each written once,
+on first use, so every later stage sees the same indices and reads small
+tables instead of the raw reviews.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,25 +25,6 @@ JOB_SPLIT = 0.8
 TUNED_JOB_SPLIT = 0.7
 
 
-@dataclass
-class Prepared:
-    """Valid records, the sample, both dictionaries and the encoded rows."""
-
-    valid: DataFrame
-    sampled: DataFrame
-    user_dict: DataFrame
-    business_dict: DataFrame
-    encoded: DataFrame
-
-    def split(self, train_fraction: float = JOB_SPLIT, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-        """(train, test) of the encoded rows."""
-        return split_by_key(self.encoded, train_fraction, seed)
-
-    def labelled(self, train_fraction: float = JOB_SPLIT, seed: int = SEED) -> DataFrame:
-        """Encoded rows with their ``subset`` label."""
-        return label_split(self.encoded, train_fraction, seed)
-
-
 def valid_from(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid review records of ``data_dir``."""
     return valid_reviews(read_reviews(spark, table_path(data_dir, "reviews")))
@@ -54,29 +35,58 @@ def sampled_from(valid: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int
     return sample_by_key(valid, fraction, seed).select("review_id", "user_id", "business_id", "stars")
 
 
-def prepare_frames(
-    valid: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED, out_dir: str | None = None
-) -> Prepared:
-    """Sample ``valid``, build both dictionaries and encode the sample.
+class Prepared:
+    """The sample of ``valid`` records, both dictionaries and the encoded rows.
 
-    The sample, the dictionaries and the encoded rows are written once under
-    ``out_dir`` (default: a fresh folder below the shared checkpoint folder)
-    and read back, so the raw reviews are scanned once and every later step
-    reads the small written tables.
+    Each table is written when it is first asked for, under ``out_dir``
+    (default: a fresh folder below the shared checkpoint folder), and read
+    back.  The raw reviews are scanned once, for four columns, and a caller
+    pays only for the tables it uses.
     """
-    spark = valid.sparkSession
-    base = out_dir or work_dir(spark, "prepared")
-    sampled = write_and_read(spark, sampled_from(valid, fraction, seed), f"{base}/sampled")
-    user_plan, business_plan = build_dictionaries(sampled, [("user_id", "user_no"), ("business_id", "business_no")])
-    user_dict = write_and_read(spark, user_plan, f"{base}/user_dictionary")
-    business_dict = write_and_read(spark, business_plan, f"{base}/business_dictionary")
-    encoded = write_and_read(spark, encode_ratings(sampled, user_dict, business_dict), f"{base}/encoded")
-    return Prepared(valid, sampled, user_dict, business_dict, encoded)
+
+    def __init__(self, valid: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED, out_dir: str | None = None):
+        self.valid, self._fraction, self._seed = valid, fraction, seed
+        self._base = out_dir or work_dir(valid.sparkSession, "prepared")
+
+    def _written(self, table: DataFrame, name: str) -> DataFrame:
+        return write_and_read(self.valid.sparkSession, table, f"{self._base}/{name}")
+
+    @cached_property
+    def sampled(self) -> DataFrame:
+        """The sampled rating rows."""
+        return self._written(sampled_from(self.valid, self._fraction, self._seed), "sampled")
+
+    @cached_property
+    def _dictionaries(self) -> list[DataFrame]:
+        return build_dictionaries(self.sampled, [("user_id", "user_no"), ("business_id", "business_no")])
+
+    @cached_property
+    def user_dict(self) -> DataFrame:
+        """(user_id, user_no, n_reviews)."""
+        return self._written(self._dictionaries[0], "user_dictionary")
+
+    @cached_property
+    def business_dict(self) -> DataFrame:
+        """(business_id, business_no, n_reviews)."""
+        return self._written(self._dictionaries[1], "business_dictionary")
+
+    @cached_property
+    def encoded(self) -> DataFrame:
+        """The sampled rows with both indices."""
+        return self._written(encode_ratings(self.sampled, self.user_dict, self.business_dict), "encoded")
+
+    def split(self, train_fraction: float = JOB_SPLIT, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+        """(train, test) of the encoded rows."""
+        return split_by_key(self.encoded, train_fraction, seed)
+
+    def labelled(self, train_fraction: float = JOB_SPLIT, seed: int = SEED) -> DataFrame:
+        """Encoded rows with their ``subset`` label."""
+        return label_split(self.encoded, train_fraction, seed)
 
 
 def prepare(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> Prepared:
-    """``prepare_frames`` over the reviews of ``data_dir``."""
-    return prepare_frames(valid_from(spark, data_dir), fraction, seed)
+    """The front half over the reviews of ``data_dir``."""
+    return Prepared(valid_from(spark, data_dir), fraction, seed)
 
 
 def dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

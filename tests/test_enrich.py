@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from ratingsrec.operators import enrich
+from ratingsrec.plans import queries
+from ratingsrec.plans.layout import table_path
+from ratingsrec.sources import readers
 
 RECS = "user_no int, rank int, business_no int, score float"
 
@@ -46,3 +49,22 @@ def test_report_shape_order_and_ids(spark):
     assert {r["reco"]["rating"] for r in report.collect()} == {5.0, 2.0, 1.0}
     ids = sorted(tuple(r) for r in enrich.recommendations_with_ids(recs, user_dict, business_dict).collect())
     assert ids[0] == ("u-a", 1, "b-y", 2.0) and ids[-1] == ("u-b ", 2, "b-x", 5.0)
+
+
+def test_recommendations_for_requested_ids(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    every = queries.recommend_for_users(spark, folder).collect()
+    status = {r["user_id"]: r["status"] for r in every}
+    assert len({(r["user_id"], r["rank"]) for r in every}) == len(every)
+    assert set(status) == {r["user_id"] for r in readers.scan_users(spark, table_path(folder, "users")).collect()}
+    assert all((r["rank"] == 0) == (r["status"] != "recommended") == (r["score"] is None) for r in every)
+    known = next(u for u, s in status.items() if s == "recommended")
+    rest = next((u for u, s in status.items() if s == "untrained"), known)
+    # The last two ids are made up for the test: one differs from a known id by a blank only.
+    got = queries.recommend_for_users(spark, folder, [known, known, rest, None, known + " ", "nobody"]).collect()
+    assert {r["user_id"]: r["status"] for r in got} == {
+        known: "recommended", rest: status[rest], known + " ": "unknown", "nobody": "unknown"
+    }
+    served = sorted((r["rank"], -r["score"], r["business_id"]) for r in got if r["user_id"] == known)
+    assert [r[0] for r in served] == [1, 2, 3] and served == sorted(served, key=lambda r: (r[1], r[0]))
+    assert len({r[2] for r in served}) == 3

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ def test_recommend_job_rerun_replaces_outputs(spark, data_root, scratch):
     assert len(report) == 9 and {u for u, _, _ in report} == {0, 1, 2}
     assert spark.read.parquet(f"{scratch}/metrics").count() == 1
     assert spark.read.parquet(f"{scratch}/report").count() == 9
+    texts = [p.name for p in Path(scratch).iterdir() if "text" in spark.read.parquet(str(p)).columns]
+    assert texts == ["quarantine"]
     m = second.metrics.first()
     assert m["n_scored"] + m["n_dropped"] == m["n_test"]
     dictionary = spark.read.parquet(f"{scratch}/user_dictionary")
@@ -33,5 +37,4 @@ def test_fail_policy_writes_nothing(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     with pytest.raises(InvalidRecordsError):
         jobs.recommend_job(spark, *_paths(folder), scratch, policy="fail")
-    clean = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{scratch}/clean_reviews")
-    assert not clean.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(clean)
+    assert not list(Path(scratch).iterdir())

@@ -135,8 +135,7 @@ def test_ranked_mode_equals_mllib_ranking_evaluator(spark):
         for b in rng.sample(range(40), rng.randint(1, 8)):
             rows.append((u, b, float(rng.randint(1, 5)), rng.random() * 5))
     pairs = metrics.scored_pairs(spark.createDataFrame(rows, SCHEMA))
-    joined = metrics.join_actual_predicted(metrics.relevant_sets(pairs), metrics.predicted_lists(pairs))
-    lists = metrics.ranking_pairs(joined, 3).select(
+    lists = metrics.ranking_pairs(pairs, 3).select(
         F.col("ranked").cast("array<double>").alias("prediction"), F.col("truth").cast("array<double>").alias("label")
     )
     ours = {r["mode"]: r["map"] for r in metrics.mean_average_precision(pairs).collect()}["ranked"]

@@ -73,23 +73,23 @@ def test_global_position_over_many_partitions(spark):
     assert [r["v"] for r in ordered] == sorted((r["v"] for r in got), reverse=True)
 
 
-def test_salted_lookup_equals_plain_join(spark):
+def test_sliced_lookup_equals_plain_join(spark):
     # One id carries most rows, as a dominant business would.
     rows = [("hot", i) for i in range(3000)] + [(f"k{i % 50}", i) for i in range(500)] + [(None, -1), ("missing", -2)]
     df = spark.createDataFrame(rows, "key string, n int")
     dictionary = build_dictionary(df, "key", "no")
-    # A limit of 0 forces the salted shuffle join; the default broadcasts these small tables.
+    # A limit of 0 forces the sliced shuffle join; the default broadcasts these small tables.
     for how in ("inner", "left"):
         plain = df.join(dictionary.select("key", "no"), "key", how)
         for limit in (0, 1000):
-            ours = lookup_index(df, dictionary, "key", "no", how=how, hot=3, salts=4, broadcast_limit=limit)
+            ours = lookup_index(df, dictionary, "key", "no", how=how, slices=4, broadcast_limit=limit)
             assert sorted(ours.select("key", "n", "no").collect(), key=repr) == sorted(plain.select("key", "n", "no").collect(), key=repr)
     table = dictionary.select("no", F.col("key").alias("name"))
     indexed = lookup_index(df, dictionary, "key", "no", how="left")
     for how in ("inner", "left"):
         plain = indexed.join(table, "no", how)
         for limit in (0, 1000):
-            ours = lookup_by_index(indexed, table, "no", how=how, hot=2, salts=5, broadcast_limit=limit)
+            ours = lookup_by_index(indexed, table, "no", how=how, slices=5, broadcast_limit=limit)
             assert sorted(ours.select("n", "no", "name").collect(), key=repr) == sorted(plain.select("n", "no", "name").collect(), key=repr)
 
 

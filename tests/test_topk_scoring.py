@@ -65,9 +65,9 @@ def test_scoring_drop_and_nan(spark):
         "review_id string, user_no int, business_no int, stars double",
     )
     for limit in (0, 1000):
-        scored = scoring.score_pairs(pairs, users, items, cold="drop", hot=1, salts=3, broadcast_limit=limit)
+        scored = scoring.score_pairs(pairs, users, items, cold="drop", slices=3, broadcast_limit=limit)
         assert {r["review_id"]: r["prediction"] for r in scored.collect()} == {"a": 3.0, "b": 1.0, "e": 3.0}
-        marked = scoring.score_pairs(pairs, users, items, cold="nan", hot=1, salts=3, broadcast_limit=limit)
+        marked = scoring.score_pairs(pairs, users, items, cold="nan", slices=3, broadcast_limit=limit)
         nan = {r["review_id"]: r["prediction"] for r in marked.collect()}
         assert len(nan) == 5 and np.isnan(nan["c"]) and np.isnan(nan["d"]) and nan["a"] == 3.0
     train = spark.createDataFrame([(0, 10), (1, 11)], "user_no int, business_no int")
