@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps, with the same columns; the last returns the
-place of every piece of a document in the packed sequences.
+packed sequences: their token ids and which pieces of documents they hold.
 """
 
 from __future__ import annotations
@@ -39,8 +39,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences."""
-    return packing.pack(packing.token_pieces(docs).drop("ids"))
+    """(sequence_id, ids, pieces): tokenize the documents and fill sequences with their pieces.
+
+    A document that is sent twice has two rows here, so every row gets a number, ``copy``, that keeps their pieces apart.
+    """
+    copies = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("copy")).alias("doc_id"), "text")
+    tokens = written(packing.token_pieces(copies), "tokens")
+    packed = packing.pack(tokens.drop("ids")).join(tokens.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
+    return packing.sequences(packed.select("doc_id.*", "piece", "start", "length", "sequence_id", "offset", "ids"))
 
 
 def counted(docs: DataFrame) -> DataFrame:

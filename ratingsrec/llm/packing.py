@@ -235,7 +235,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """(sequence_id, ids) from packed pieces that carry their ids: at most ``capacity`` tokens each."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    joined = F.aggregate(parts, F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
-    return packed.groupBy("sequence_id").agg(joined.alias("ids"))
+    """(sequence_id, ids, pieces) from packed pieces that carry their ids: at most ``capacity`` tokens each.
+
+    ``pieces`` lists what the sequence holds in order, with the other columns of ``packed``.
+    """
+    rest = [c for c in packed.columns if c not in ("sequence_id", "offset", "ids")]
+    parts = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", *rest, "ids"))).alias("parts"))
+    joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
+    pieces = F.transform("parts", lambda part: part.dropFields("ids"))
+    return parts.select("sequence_id", joined.alias("ids"), pieces.alias("pieces"))

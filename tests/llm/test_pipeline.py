@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from ratingsrec.llm import packing
 
 
 def test_stages_keep_columns_and_clean_documents(spark):
@@ -27,12 +30,21 @@ def test_stages_keep_columns_and_clean_documents(spark):
             assert shared in kept[66].text and not any(shared in kept[i].text for i in (67, 68, 69))
             assert all(r.n_chars == len(r.text) for r in kept.values())
         df = after
-    packed = corpus_pipeline.STAGES[-1][1](spark, df, "").collect()
-    assert {r.doc_id for r in packed} == {r.doc_id for r in df.collect()}
-    full = {}
-    for r in packed:
-        full[r.sequence_id] = full.get(r.sequence_id, 0) + r.length
-    assert max(full.values()) <= 2048
+    sent = df.collect()
+    assert len({r.doc_id for r in sent}) < len(sent)  # some are sent twice
+    filled = corpus_pipeline.STAGES[-1][1](spark, df, "").collect()
+    assert {p.doc_id for r in filled for p in r.pieces} == {r.doc_id for r in sent}
+    copies = {}
+    for r in filled:
+        assert len(r.ids) == 4 * sum(p.length for p in r.pieces) <= 4 * 2048
+        for p in r.pieces:
+            copies.setdefault((p.doc_id, p.copy), {})[p.start] = bytes(r.ids[4 * p.offset : 4 * (p.offset + p.length)])
+    found = sorted((doc, b"".join(parts[k] for k in sorted(parts))) for (doc, _), parts in copies.items())
+    whole = {}
+    for r in packing.token_pieces(df.withColumn("doc_id", F.struct("doc_id", "text"))).collect():
+        whole.setdefault(r.doc_id, {})[r.piece] = bytes(r.ids)
+    tokens = {(key.doc_id, key.text): b"".join(parts[k] for k in sorted(parts)) for key, parts in whole.items()}
+    assert found == sorted((r.doc_id, tokens[r.doc_id, r.text]) for r in sent)
 
 
 def test_no_documents(spark):
