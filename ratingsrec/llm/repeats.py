@@ -4,6 +4,7 @@ A string of 100 bytes is repeated if a suffix that starts earlier begins with it
 is possible.  Every window of 64 consecutive 37-byte grams, which is what 100 bytes hold, elects the gram with the
 smallest hash as its anchor.  Equal strings elect equal anchors, so a start whose anchor occurs once in the corpus is not
 repeated, and the others are compared among those of the same anchor.  Consecutive starts with one anchor make a segment.
+Where too many segments share an anchor, such as a line that most documents have, the anchor grows to more of the string.
 
 Segments, and where neighbouring segments differ their single starts, are sorted deep-shallow: multikey quicksort on eight
 bytes at a time down to a shallow depth, then blind tries for the groups that still agree.
@@ -28,7 +29,7 @@ LENGTH, GRAM, GRAMS = 100, 37, 64
 SEGMENT = GRAMS - 1 + LENGTH
 #: Eight-byte keys that quicksort looks at before blind tries take over.
 SHALLOW = 3
-#: Segments that are sorted at a time.
+#: Segments that are sorted at a time, and the most that may share an anchor before it grows.
 AT_ONCE = 60_000
 
 BASE = 0x9E3779B97F4A7C15
@@ -149,10 +150,87 @@ def sort_starts(rows: Rows) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
 
 SPANS = ["doc_id", "from", "to"]
 COLUMNS = ["gram", "doc_id", "first", "last", "at", "text"]
+SEGMENTS = "gram long, doc_id long, first long, last long, at long, text binary"
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans): each document's runs [from, to] of starts whose strings occur earlier; only if there are any."""
+def read_segments(table: pa.Table | pa.RecordBatch) -> Rows:
+    rows = {c: table.column(c).to_numpy() for c in COLUMNS[:-1]}
+    rows["text"] = np.frombuffer(b"".join(table.column("text").to_pylist()), np.uint8).reshape(-1, SEGMENT)
+    return rows
+
+
+def merged(rows: Rows) -> Iterator[pa.RecordBatch]:
+    """Of equal segments, only the earliest goes on.
+
+    The others are known to be repeated.  They leave as runs of starts, without a text and under a made-up anchor.
+    """
+    again = sort_segments(rows)
+    text = pa.array([row.tobytes() for row in rows["text"][~again]], pa.binary())
+    yield pa.RecordBatch.from_arrays([*(pa.array(rows[c][~again]) for c in COLUMNS[:-1]), text], COLUMNS)
+    doc, first, last = (rows[c][again] for c in ("doc_id", "first", "last"))
+    head = np.ones(len(doc), bool)  # of runs: where the segment before it is not its neighbour
+    head[1:] = (doc[1:] != doc[:-1]) | (first[1:] != last[:-1] + 1)
+    tail = np.append(head[1:], True)[: len(doc)]
+    doc, first, last = doc[head], first[head], last[tail]
+    runs = [doc * 1_000_003 + first, doc, first, last, np.zeros_like(doc)]
+    yield pa.RecordBatch.from_arrays([*map(pa.array, runs), pa.nulls(len(doc), pa.binary())], COLUMNS)
+
+
+def halves(rows: Rows, span: int) -> Rows:
+    """Cut segments so that each serves starts of one block: ``span`` neighbouring distances before the anchor.
+
+    All strings of a block have 101 - ``span`` bytes in common, which become the anchor.  Equal strings lie equally far
+    before their old anchors, so they get equal new ones.
+    """
+    parts = []
+    at, end = rows["at"], rows["last"] - rows["first"]
+    for block in range(GRAMS // span):
+        low, high = np.maximum(at - (block + 1) * span + 1, 0), np.minimum(at - block * span, end)
+        own = np.flatnonzero(low <= high)
+        low, high, before = low[own], high[own], at[own] - block * span
+        padded = np.pad(rows["text"][own], ((0, 0), (0, SEGMENT)))
+        core = np.take_along_axis(padded, before[:, None] + np.arange(LENGTH + 1 - span), axis=1)
+        gram = np.full(len(own), block, np.uint64)
+        for column in core.T:
+            gram = gram * np.uint64(BASE) + BYTES[column]
+        gram = (gram ^ (gram >> np.uint64(29))) * np.uint64(BASE)
+        text = np.take_along_axis(padded, low[:, None] + np.arange(SEGMENT), axis=1)
+        text[np.arange(SEGMENT) >= (high - low + LENGTH)[:, None]] = 0
+        first = rows["first"][own]
+        parts.append((gram.view(np.int64), rows["doc_id"][own], first + low, first + high, at[own] - low, text))
+    return dict(zip(COLUMNS, map(np.concatenate, zip(*parts))))
+
+
+def with_longer_anchors(parts: DataFrame) -> DataFrame:
+    """Segments of which no more than AT_ONCE share an anchor, unless their whole strings are equal.
+
+    The anchors that more segments share grow step by step to the whole string.  A step at most doubles the segments it
+    cuts, and those that turn out equal are merged in each batch, so of a whole string about one for each batch is left.
+    """
+    done, span = [], GRAMS
+    while span > 1:
+        span //= 2
+        parts = written(parts, "segments")
+        # One row for every AT_ONCE segments at most.
+        often = parts.where("text is not null").groupBy("gram").count().where(F.col("count") > AT_ONCE)
+        often = written(often.select("gram", F.lit(True).alias("often")), "frequent")
+        if often.isEmpty():
+            break
+        marked = parts.join(F.broadcast(often), "gram", "left")
+        done.append(marked.where("often is null or text is null").select(COLUMNS))
+
+        def cut(batches: Iterator[pa.RecordBatch], span: int = span) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from merged(halves(read_segments(batch), span))
+
+        parts = marked.where("often and text is not null").select(COLUMNS).mapInArrow(cut, SEGMENTS)
+    for part in done:
+        parts = parts.union(part)
+    return parts
+
+
+def shared_segments(docs: DataFrame) -> DataFrame:
+    """The segments whose anchors occur more than once, and runs of starts that are known to be repeated."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("data"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,21 +241,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 at = np.repeat(np.arange(len(part)), [len(g) for g in grams])
                 yield pa.RecordBatch.from_arrays([np.concatenate(grams), part.column(0).take(pa.array(at))], ["gram", "doc_id"])
 
-    beside = Window.partitionBy("gram").orderBy("doc_id")
-    repeated = (
+    repeated = written(
         docs.mapInArrow(anchors, "gram long, doc_id long")
-        .withColumn("before", F.lag("doc_id").over(beside))
-        .withColumn("after", F.lead("doc_id").over(beside))
-        .where("before is not null or after is not null")
+        .withColumn("n", F.count("*").over(Window.partitionBy("gram")))
+        .where("n > 1")
         .groupBy("doc_id")
-        .agg(F.collect_set("gram").alias("grams"))  # no more than the document has
+        .agg(F.collect_set("gram").alias("grams"), F.max("n").alias("most")),  # no more than the document has
+        "anchors",
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Segments with repeated anchors; of those that are equal in a batch, only the earliest goes on.
-
-        The others are known to be repeated.  They leave as runs of starts, without a text and under a made-up anchor.
-        """
+        """Segments with repeated anchors."""
         for batch in batches:
             held: list[tuple[np.ndarray, ...]] = []
             count = 0
@@ -192,28 +266,24 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 held.append((gram, np.full(len(gram), batch.column("doc_id")[k].as_py()), first, last, anchor - first, text))
                 count += len(gram)
                 if count >= AT_ONCE or k == len(batch) - 1:
-                    rows = dict(zip(COLUMNS, map(np.concatenate, zip(*held))))
-                    again = sort_segments(rows)
-                    text = pa.array([row.tobytes() for row in rows["text"][~again]], pa.binary())
-                    yield pa.RecordBatch.from_arrays([*(pa.array(rows[c][~again]) for c in COLUMNS[:-1]), text], COLUMNS)
-                    doc, first, last = (rows[c][again] for c in ("doc_id", "first", "last"))
-                    head = np.ones(len(doc), bool)  # of runs: where the segment before it is not its neighbour
-                    head[1:] = (doc[1:] != doc[:-1]) | (first[1:] != last[:-1] + 1)
-                    tail = np.append(head[1:], True)[: len(doc)]
-                    doc, first, last = doc[head], first[head], last[tail]
-                    runs = [doc * 1_000_003 + first, doc, first, last, np.zeros_like(doc)]
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, runs), pa.nulls(len(doc), pa.binary())], COLUMNS)
+                    yield from merged(dict(zip(COLUMNS, map(np.concatenate, zip(*held)))))
                     held, count = [], 0
 
+    parts = docs.join(repeated.drop("most"), "doc_id").mapInArrow(cut, SEGMENTS)
+    most = repeated.agg(F.max("most")).first()[0] or 0
+    return with_longer_anchors(parts) if most > AT_ONCE else parts
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """(doc_id, spans): each document's runs [from, to] of starts whose strings occur earlier; only if there are any."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Repeated starts among segments that arrive sorted by anchor."""
 
         def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
             known = pc.is_null(table.column("text"))
             yield from table.filter(known).select(["doc_id", "first", "last"]).rename_columns(SPANS).to_batches()
-            table = table.filter(pc.invert(known))
-            rows = {c: table.column(c).to_numpy() for c in COLUMNS[:-1]}
-            rows["text"] = np.frombuffer(b"".join(table.column("text").to_pylist()), np.uint8).reshape(-1, SEGMENT)
+            rows = read_segments(table.filter(pc.invert(known)))
             again = sort_segments(rows)
             yield pa.RecordBatch.from_arrays([pa.array(rows[c][again]) for c in ("doc_id", "first", "last")], SPANS)
             for columns in sort_starts({c: v[~again] for c, v in rows.items()}):
@@ -232,10 +302,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held:
             yield from found(pa.Table.from_batches(held))
 
-    parts = docs.join(repeated, "doc_id").mapInArrow(
-        cut, "gram long, doc_id long, first long, last long, at long, text binary"
-    )
-    spans = parts.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "doc_id long, from long, to long")
+    spans = shared_segments(docs).repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "doc_id long, from long, to long")
     return written(spans.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans")), "spans")
 
 

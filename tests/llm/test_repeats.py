@@ -49,6 +49,19 @@ def test_removes_exactly_what_occurs_earlier(spark, monkeypatch):
     assert [d for d in want if got[d] != want[d]] == []
 
 
+def test_common_lines_spread_over_many_anchors(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "AT_ONCE", 40)
+    rng = random.Random(3)
+    fresh = lambda n: "".join(rng.choices("abcdefgh é\n", k=n))
+    lines = [fresh(n) for n in (45, 70, 88, 98, 130)]
+    texts = {i: fresh(rng.randrange(90, 120)) + lines[i % 5] + fresh(rng.randrange(90, 120)) for i in range(600)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    sizes = [r["count"] for r in repeats.shared_segments(df).where("text is not null").groupBy("gram").count().collect()]
+    assert max(sizes) <= 40
+    got = {r[0]: (*r[1:4], bytes(r[4])) for r in repeats.remove_repeats(df).collect()}
+    assert got == plain(texts)
+
+
 def test_groups_are_equal_strings():
     rng = np.random.default_rng(0)
     keys = rng.integers(0, 2, (4000, 9)).astype(np.uint64)
