@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingsrec.llm.common import connected_components, written
@@ -152,6 +152,12 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     return known.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def norm_band(embedding: Column) -> Column:
+    """A number that vectors share only if none is more than twice as long as another."""
+    squares = F.aggregate(embedding, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    return F.coalesce(F.floor(F.log2(squares) / 2).cast("int"), F.lit(-9999))  # the least squares vanish
+
+
 class CollisionIndex:
     """Counts in how many projections a vector falls into a window centred on the query.
 
@@ -196,8 +202,13 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS) -> Data
     Both tables hold (vec_id, embedding); a vector is no neighbour of the query with its own id.  Every usable vector
     is indexed.  The search is approximate: only vectors that collide often enough with the query are verified, with
     the exact inner product in double precision.
+
+    Vectors are indexed with those of similar norm: an index scales with its longest vector, and one that is much longer
+    than the others would hide the differences between them.
     """
-    columns = [F.lit(0).alias("all"), F.col("vec_id").alias("id"), "embedding"]
+    columns = ["band", F.col("vec_id").alias("id"), "embedding"]
+    banded = usable(vectors).withColumn("band", norm_band(F.col("embedding"))).select(columns)
+    asked = usable(queries).drop("band").crossJoin(F.broadcast(banded.select("band").distinct())).select(columns)
 
     def search(table: pa.Table) -> pa.Table:
         own, ids = np.array(table.column("own")), np.array(table.column("id"))
@@ -216,8 +227,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS) -> Data
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        tiles(usable(queries).select(columns), usable(vectors).select(columns), ["all"], 4 * TILE)
-        .groupBy("all", "_a", "_b")
+        tiles(asked, banded, ["band"], 4 * TILE)
+        .groupBy("band", "_a", "_b")
         .applyInArrow(search, "query_id long, vec_id long, score double")
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)

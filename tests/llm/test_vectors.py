@@ -61,6 +61,21 @@ def test_search_recall_and_order(spark):
     assert hits / 20 / len(got) >= 0.9
 
 
+def test_search_recall_with_a_long_vector(spark):
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((4000, 64))
+    x[0] *= 10
+    x[40:80] /= 1000
+    df = table(spark, [(i, v.tolist(), 0) for i, v in enumerate(x.astype(np.float32))])
+    got = {}
+    for r in vectors.nearest(df.where("vec_id % 40 = 1"), df).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = x @ x[1::40].T
+    scores[np.arange(1, 4000, 40), np.arange(100)] = -np.inf
+    best = np.argsort(-scores, axis=0)[:20].T
+    assert sum(len(got[q] & set(b.tolist())) for q, b in zip(range(1, 4000, 40), best)) >= 0.9 * 20 * 100
+
+
 def test_few_and_no_rows(spark):
     df = table(spark, [(i, [float(i), 1.0], 0) for i in range(5)])
     assert vectors.nearest(df.where("vec_id = 0"), df).count() == 4
