@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsrec.llm import chat, languages, mixing, packing, repeats, shingles, token_counts, urls, vectors
+from ratingsrec.llm import chat, languages, lexical, mixing, packing, pieces, repeats, shingles, token_counts, urls, vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,6 +67,22 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's sentence pieces, and a digest of the text that they decode to."""
+    found = pieces.decode(pieces.encode(table(spark, data_dir, "documents")))
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match every benchmark item best."""
+    return lexical.best_documents(table(spark, data_dir, "benchmark"), table(spark, data_dir, "documents"))
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Digests of what reads back from the formatted conversations: their turns, and the text under the loss mask."""
     made = chat.format_branches(chat.reply_chain(conversations))
