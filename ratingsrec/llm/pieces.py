@@ -6,8 +6,8 @@ So the encoder takes the longest piece that fits the one before it, shorter ones
 none does.  Positions without a way on are marked and never entered again, which keeps the time linear.  An
 Aho-Corasick automaton over the reversed pieces tells the longest piece at every position.
 
-No piece holds a blank after another character, so texts are encoded in chunks, blanks and what follows them, and each
-distinct chunk of a task once.
+No piece holds a blank after another character, or a Latin letter beside anything but letters and a leading blank.  So
+texts are encoded in chunks that end at such places, and each distinct chunk of a task once.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ from pyspark.sql import DataFrame
 
 #: Stands for a blank inside pieces.
 BLANK = "▁"
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: The score of neighbours that make no piece.
+NEVER = float("-inf")
 #: Chunks whose ids a task remembers.
 REMEMBERED = 300_000
 #: Rows that a task encodes or decodes at a time.
@@ -50,15 +53,15 @@ def read_vocabulary(model_file: str | None = None) -> Vocabulary:
     ids = range(model.get_piece_size())
     special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i) for i in ids]
     pieces = [None if hidden else model.id_to_piece(i) for i, hidden in zip(ids, special)]
-    if any(p and re.search(f"[^{BLANK}]{BLANK}", p) for p in pieces):
-        raise ValueError("a piece holds a blank after another character")
+    if any(p and re.search(f"[^{BLANK}]{BLANK}|[{LATIN}][^{LATIN}]|[^{LATIN}{BLANK}][{LATIN}]", p) for p in pieces):
+        raise ValueError("a piece goes on where texts are cut into chunks")
     return Vocabulary(pieces, [model.get_score(i) for i in ids], [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
 
 class Encoder(dict):
     """Maps chunks to their ids, as native 32-bit integers in bytes; a chunk is encoded when first asked for."""
 
-    CHUNK = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+    CHUNK = re.compile(f"{BLANK}*[{LATIN}]+|{BLANK}*[^{BLANK}{LATIN}]+|{BLANK}+")
 
     def __init__(self, vocabulary: Vocabulary):
         from ahocorasick import Automaton
@@ -70,43 +73,77 @@ class Encoder(dict):
         for piece in self.ids:
             self.automaton.add_word(piece[::-1], len(piece))
         self.automaton.make_automaton()
-        self.fits = lru_cache(1 << 20)(lambda left, right: self.merged(left + right) == [p for p in (left, right) if p])
-
-    def merged(self, text: str) -> list[str]:
-        """Join the best-scored neighbours, the first of equals, until no two make a piece.  For short texts."""
-        parts = list(text)
-        while True:
-            joined = [(-self.scores[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not joined:
-                return parts
-            k = min(joined)[1]
+        self.edges = lru_cache(None)(self.merged)  # at most one entry for each piece and character
+        self.fits = lru_cache(1 << 20)(self.stay_apart)
+
+    def merged(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
+        """Merge the characters of a piece, always the best-scored neighbours, the first of equals.
+
+        Returns what stands at its left edge and at its right edge in the course of this, each with the score at which it
+        is merged into the next; the last ones are never merged.
+        """
+        parts, left, right = list(piece), [], []
+        scores = [self.scores.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > NEVER:
+            k = scores.index(best)
+            if k == 0:
+                left.append((parts[0], best))
+            if k == len(scores) - 1:
+                right.append((parts[-1], best))
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del scores[k]
+            for n in range(max(k - 1, 0), min(k + 1, len(scores))):
+                scores[n] = self.scores.get(parts[n] + parts[n + 1], NEVER)
+        return [*left, (parts[0], NEVER)], [*right, (parts[-1], NEVER)]
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both gives these two pieces.
+
+        Only what stands at the seam can join across it, so both sides are merged again there, the better score first.
+        A piece's parts have better scores than the piece, as merging learned them earlier.
+        """
+        ends, starts = iter(self.edges(left)[1] if left else [("", NEVER)]), iter(self.edges(right)[0])
+        (a, a_score), (b, b_score) = next(ends), next(starts)
+        while True:
+            across = self.scores.get(a + b, NEVER) if a else NEVER
+            if across > a_score and across >= b_score:
+                return False
+            if a_score == b_score == NEVER:
+                return a == left and b == right
+            if a_score >= b_score:
+                a, a_score = next(ends)
+            else:
+                b, b_score = next(starts)
 
     def split(self, chunk: str) -> list[str]:
         """The pieces of a chunk; a character that is no piece stands alone."""
-        n = len(chunk)
+        n, ids, fits = len(chunk), self.ids, self.fits
         longest = array("I", [1]) * n
-        for end, size in self.automaton.iter(chunk[::-1]):
-            start = n - 1 - end
-            longest[start] = max(longest[start], size)
-        failed = bytearray(n // 8 + 1)  # a bit for each position
-        found, at, size = [""], 0, longest[0]
-        while at < n:
-            while size:
-                piece, end = chunk[at : at + size], at + size
-                if not failed[end >> 3] >> (end & 7) & 1 and (size == 1 or piece in self.ids) and self.fits(found[-1], piece):
-                    break
-                size -= 1
-            if size:
+        for end, size in reversed(list(self.automaton.iter(chunk[::-1]))):  # the longest at an end comes first there
+            longest[~end] = size
+        failed = None
+        found, last, at = [], "", 0
+        size = longest[0]
+        while True:
+            piece = chunk[at : at + size]
+            if fits(last, piece) and not (failed and failed[at + size >> 3] >> (at + size & 7) & 1):
                 found.append(piece)
-                at = end
-                size = longest[at] if at < n else 0
-            else:
+                last = piece
+                at += size
+                if at == n:
+                    return found
+                size = longest[at]
+                continue
+            size -= 1
+            while not size:  # no way on from here
+                failed = failed or bytearray(n // 8 + 1)  # a bit for each position
                 failed[at >> 3] |= 1 << (at & 7)
                 size = len(found.pop())
                 at -= size
                 size -= 1
-        return found[1:]
+                last = found[-1] if found else ""
+            while size > 1 and chunk[at : at + size] not in ids:
+                size -= 1
 
     def __missing__(self, chunk: str) -> bytes:
         ids = []
@@ -114,7 +151,7 @@ class Encoder(dict):
             ids += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
         if len(self) >= REMEMBERED:
             self.clear()
-        self[chunk] = held = np.array(ids, np.int32).tobytes()
+        self[chunk] = held = array("i", ids).tobytes()
         return held
 
     def encode(self, text: str | None) -> np.ndarray:

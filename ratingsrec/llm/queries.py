@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsrec.llm import chat, languages, lexical, mixing, packing, pieces, repeats, shingles, token_counts, urls, vectors
+from ratingsrec.llm import chat, languages, lexical, mixing, packing, pieces, repair, repeats, shingles, token_counts, urls, vectors
+from ratingsrec.llm.common import written
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,3 +101,30 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def repair_digests(conversations: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns for all ``conv_ids``, also those without a turn left."""
+    turns = repair.ordered(conversations)
+    faults = written(repair.with_faults(turns), "faults")
+    edits = written(repair.cheapest_edits(faults), "edits")
+    numbered = turns.groupBy("conv_id").agg(
+        (F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")).cast("long").alias("gaps")
+    )
+    kinds = ("blank", "duplicate", "truncated")
+    counted = faults.groupBy("conv_id").agg(*(F.count_if(F.col("fault") == kind).alias(kind) for kind in kinds))
+    found = (
+        conv_ids.select("conv_id")
+        .distinct()
+        .join(numbered, "conv_id", "left")
+        .join(counted, "conv_id", "left")
+        .join(edits.select("conv_id", "illegal", "cost", repair.audit(F.col("parts")).alias("audit")), "conv_id", "left")
+        .join(repair.digests(repair.repaired(turns, edits)), "conv_id", "left")
+    )
+    counts = ("gaps", *kinds, "illegal", "cost")
+    return found.select(
+        "conv_id",
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
