@@ -2,8 +2,8 @@
 
 Every source is a queue of shuffled documents, repeated up to a limit.  A document's virtual finish time is the number
 of words its source has sent up to its end, divided by the source's target, so all sources reach their targets at
-virtual time 1.  Sorting all documents by that time interleaves the sources evenly, and cutting the order at time 1
-spends exactly the budget.
+virtual time 1.  The documents that are being sent then are cut there.  Sorting all documents by finish time interleaves
+the sources evenly, and the mix ends where this order has spent the budget.
 """
 
 from __future__ import annotations
@@ -59,11 +59,12 @@ def schedule(
     epochs: int = MAX_EPOCHS,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per document and epoch: doc_id, epoch, size, source_size, target, finish, taken.
+    """One row per document and epoch: doc_id, epoch, size, source_size, target, finish, position, taken.
 
-    ``finish`` is the virtual finish time and ``taken`` the words sent before virtual time 1: all of a document that
-    ends by then, the first part of the one that is being sent, nothing of later ones.  A null text or source counts
-    as no words and as a source of its own.  Rows repeating a doc_id are separate documents.
+    ``finish`` is the virtual finish time, and ``position`` counts the words before the document in the order of all finish
+    times.  ``taken`` counts the words sent: all of a document that ends by virtual time 1 and within the budget, else the
+    first part or nothing.  A null text or source counts as no words and as a source of its own.  Rows repeating a doc_id are
+    separate documents.
     """
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     targets = source_targets(sizes, weights, budget, epochs)
@@ -75,15 +76,17 @@ def schedule(
     sent = sent.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1)))).withColumn(
         "before", F.col("before") + F.col("epoch") * F.col("source_size")
     )
-    taken = F.least(F.col("size"), F.greatest(F.lit(0), F.round("target").cast("long") - F.col("before")))
-    return sent.select(
-        "doc_id",
-        "epoch",
-        "size",
-        "source_size",
-        "target",
-        F.try_divide(F.col("before") + F.col("size"), F.col("target")).alias("finish"),
-        taken.alias("taken"),
+    in_time = F.least(F.col("size"), F.greatest(F.lit(0), F.round("target").cast("long") - F.col("before")))
+    timed = sent.withColumn("words", in_time).withColumn(
+        "finish", F.try_divide(F.col("before") + F.when(F.col("words") > 0, F.col("words")).otherwise(F.col("size")), F.col("target"))
+    )
+    # One order of all documents, in which each range of finish times is one task's work.
+    timed = timed.drop("before", "place").withColumn("_all", F.lit(0))
+    order = ["finish", "source_no", "epoch", "doc_id", "size"]
+    total = F.broadcast(targets.agg(F.round(F.sum("target")).cast("long").alias("total")))
+    return running_totals(timed, "_all", order, "words", "position").join(total, F.lit(True)).select(
+        "doc_id", "epoch", "size", "source_size", "target", "finish", "position",
+        F.least(F.col("words"), F.greatest(F.lit(0), F.col("total") - F.col("position"))).alias("taken"),
     )
 
 
@@ -96,18 +99,18 @@ def first_words(text: Column, n: Column) -> Column:
 def mix(docs: DataFrame, **settings) -> DataFrame:
     """The mixed documents in training order, with the columns of ``docs``; settings as in ``schedule``.
 
-    A document sent twice gives two rows; the one that a source's target cuts keeps its first words only.
+    A document sent twice gives two rows; the last one of each source may keep its first words only.
     Documents without words are not sent.  doc_id is unique and not null.
     """
     plan = schedule(docs, **settings).where("taken > 0")
     plan = plan.select(
-        F.col("doc_id").alias("_doc"), F.col("finish").alias("_finish"), F.col("epoch").alias("_epoch"),
+        F.col("doc_id").alias("_doc"), F.col("position").alias("_position"),
         F.col("taken").cast("int").alias("_taken"), (F.col("taken") < F.col("size")).alias("_cut"),
     )
     text = F.when(F.col("_cut"), first_words(docs["text"], F.col("_taken"))).otherwise(docs["text"])
     return (
         docs.join(plan, docs["doc_id"] == plan["_doc"])
         .withColumn("text", text)
-        .orderBy("_finish", "_epoch", "_doc")
+        .orderBy("_position")
         .select(*docs.columns)
     )

@@ -3,8 +3,8 @@
 Only lengths matter to the packing, so it is planned on the histogram of piece lengths, which has at most one entry per
 possible length.  The plan is a configuration linear program: use as few patterns (multisets of lengths that fit into a
 sequence) as possible so that every length is covered as often as it occurs.  Multiplicative weights solve it: lengths
-get prices, knapsack dynamic programming finds the most valuable pattern around every length, and prices fall where
-patterns cover more than was asked.  The fractional solution is rounded down, and best fit packs the rest.
+get prices, knapsack dynamic programming tells which patterns are worth most, and prices rise for lengths that leave
+sequences part-filled.  The fractional solution is rounded down, and best fit packs the rest.
 """
 
 from __future__ import annotations
@@ -30,9 +30,11 @@ CAPACITY = 2048
 #: Ends every document.
 SEPARATOR = 0
 #: Price updates of the linear program.
-ROUNDS = 20
-#: How strongly a price answers to cover.
+ROUNDS = 8
+#: How strongly a price answers to the last round.
 RATE = 0.5
+#: Tokens that are packed together where the order of the documents matters: some 4,000 sequences.
+RANGE = 8_000_000
 Pattern = tuple[tuple[int, int], ...]  # (length, copies), longest first
 
 
@@ -127,61 +129,84 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
     )
 
 
-def priced_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> list[Pattern]:
-    """For each length, the most valuable pattern that holds it: knapsack dynamic programming over the room left."""
-    best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+def best_values(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """The highest price of pieces that fit into every room up to ``capacity``: knapsack dynamic programming."""
+    best = np.zeros(capacity + 1)
     fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
     for room in range(int(lengths[0]), capacity + 1):
-        value = best[room - lengths[: fitting[room]]] + prices[: fitting[room]]
-        k = int(value.argmax())
-        if value[k] > best[room - 1]:
-            best[room], last[room] = value[k], k
-        else:
-            best[room], last[room] = best[room - 1], -2  # as with less room
-    patterns = []
-    for length in lengths.tolist():
-        held, room = Counter({length: 1}), capacity - length
-        while last[room] != -1 and room:
-            if last[room] == -2:
-                room -= 1
-            else:
-                held[int(lengths[last[room]])] += 1
-                room -= int(lengths[last[room]])
-        patterns.append(tuple(sorted(held.items(), reverse=True)))
-    return patterns
+        n = fitting[room]
+        best[room] = max(best[room - 1], (best[room - lengths[:n]] + prices[:n]).max())
+    return best
+
+
+def cover(lengths: np.ndarray, wanted: np.ndarray, prices: np.ndarray, capacity: int) -> Counter[Pattern]:
+    """How often to use which pattern, as fractions, so that every length is covered exactly.
+
+    Each pattern starts with the longest piece left and is completed to the highest price that the knapsack table promises.
+    Of lengths that lead there equally, the one with most pieces left comes next.  A pattern is used until one of its
+    lengths runs out, and the table is made anew whenever a quarter of the lengths has.
+    """
+    used: Counter[Pattern] = Counter()
+    while len(lengths):
+        left, best = wanted.astype(float), best_values(lengths, prices, capacity)
+        while (some := np.count_nonzero(left)) * 4 > 3 * len(lengths) or some and len(lengths) <= 8:
+            k = int(np.flatnonzero(left)[-1])
+            held, room = Counter({k: 1}), capacity - int(lengths[k])
+            while n := int(np.searchsorted(lengths, room, side="right")):
+                value = np.where(left[:n] > 0, best[room - lengths[:n]] + prices[:n], -1.0)
+                if (most := value.max()) < 0:
+                    break
+                k = int(np.where(value >= most - 1e-6, left[:n], -1.0).argmax())
+                held[k] += 1
+                room -= int(lengths[k])
+            times = min(left[k] / copies for k, copies in held.items())
+            for k, copies in held.items():
+                left[k] = max(0.0, left[k] - copies * times)
+                left[k] *= left[k] > 1e-6
+            used[tuple(sorted(((int(lengths[k]), copies) for k, copies in held.items()), reverse=True))] += times
+        alive = left > 0
+        lengths, wanted, prices = lengths[alive], left[alive], prices[alive]
+    return used
 
 
 def fractional_patterns(demand: dict[int, int], capacity: int, rounds: int = ROUNDS) -> Counter[Pattern]:
-    """How often to use each pattern, as fractions, so that every length is covered."""
+    """The best cover of all rounds.  After each, a length's price moves towards its share of the sequences it is in.
+
+    So lengths that leave sequences part-filled get dearer, and the next round looks for better company for them first.
+    """
     lengths = np.array(sorted(demand))
-    wanted = np.array([demand[n] for n in lengths.tolist()], float)
-    index = {n: k for k, n in enumerate(lengths.tolist())}
-    prices, covered, used = lengths / capacity, np.zeros(len(lengths)), Counter()
-    for t in range(1, rounds + 1):
-        goal = wanted * t / rounds
-        patterns = priced_patterns(lengths, prices, capacity)
-        for k in reversed(range(len(lengths))):
-            if (lack := goal[k] - covered[k]) > 0:
-                times = lack / dict(patterns[k])[int(lengths[k])]
-                used[patterns[k]] += times
-                for length, copies in patterns[k]:
-                    covered[index[length]] += copies * times
-        prices = prices * np.exp(-RATE * np.clip((covered - goal) / (wanted / rounds), 0, 2))
-        prices = np.maximum(prices, 1e-9) * (lengths / capacity / np.maximum(prices, 1e-9)) ** 0.1
-    return used
+    wanted = np.array([demand[n] for n in lengths.tolist()])
+    prices, least, found = lengths / capacity, wanted @ lengths / capacity, None
+    for _ in range(rounds):
+        used = cover(lengths, wanted, prices, capacity)
+        if not found or used.total() < found.total():
+            found = used
+        if found.total() <= 1.001 * least + 1:
+            break
+        shares = Counter()
+        for pattern, times in used.items():
+            filled = sum(length * copies for length, copies in pattern)
+            for length, copies in pattern:
+                shares[length] += copies * times * length / filled
+        shares = np.array([shares[n] for n in lengths.tolist()]) / wanted
+        prices = prices * (shares / prices) ** RATE
+    return found
 
 
 def plan_sequences(demand: dict[int, int], capacity: int = CAPACITY, rounds: int = ROUNDS) -> Counter[Pattern]:
-    """Patterns and how many sequences use each, so that every length is used exactly as often as ``demand`` says."""
+    """Patterns and how many sequences use each, so that every length is used exactly as often as ``demand`` says.
+
+    Rounding down leaves less than one sequence of every pattern.  There are at most as many patterns as lengths, so best
+    fit has a bounded number of pieces to place.
+    """
     left, plan = dict(demand), Counter()
     if not demand:
         return plan
-    for pattern, times in sorted(fractional_patterns(demand, capacity, rounds).items(), key=lambda x: (-x[1], x[0])):
-        times = min([int(times), *(left[length] // copies for length, copies in pattern)])
-        if times > 0 and sum(length * copies for length, copies in pattern) > 0.995 * capacity:
-            plan[pattern] += times
+    for pattern, times in fractional_patterns(demand, capacity, rounds).items():
+        if whole := int(times + 1e-6):
+            plan[pattern] += whole
             for length, copies in pattern:
-                left[length] -= times * copies
+                left[length] -= whole * copies
     return plan + best_fit(left, capacity)
 
 
@@ -244,3 +269,55 @@ def sequences(packed: DataFrame) -> DataFrame:
     joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
     pieces = F.transform("parts", lambda part: part.dropFields("ids"))
     return parts.select("sequence_id", joined.alias("ids"), pieces.alias("pieces"))
+
+
+def filled_sequences(pieces: DataFrame, capacity: int = CAPACITY, tokens: int = RANGE) -> DataFrame:
+    """(sequence_id, ids, pieces): sequences packed within each range of about ``tokens`` tokens, in the given order.
+
+    ``pieces`` holds (doc_id, piece, start, length, ids).  No piece leaves its range, so documents that are near each other
+    stay so and nothing is shuffled; each range ends with a part-filled sequence or two.  A sequence stands where its
+    first piece does, and lists its pieces' other columns.
+    """
+    kind = pieces.schema["doc_id"].dataType.simpleString()
+
+    def pack_range(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).combine_chunks()
+        queues: dict[int, list[int]] = {}
+        for k, length in reversed(list(enumerate(table.column("length").to_pylist()))):
+            queues.setdefault(length, []).append(k)
+        plan = plan_sequences({length: len(queue) for length, queue in queues.items()}, capacity, rounds=2)
+        made = [[queues[n].pop() for n, copies in pattern for _ in range(copies)] for pattern in plan for _ in range(plan[pattern])]
+        made = sorted(map(sorted, made))
+        for k in range(0, len(made), 500):
+            some = made[k : k + 500]
+            ends = np.cumsum([0, *map(len, some)])
+            held = table.take(pa.array(np.concatenate(some))).combine_chunks()
+            ids = held.column("ids").to_pylist()
+            lengths = held.column("length").to_numpy()
+            before = np.cumsum(lengths) - lengths
+            offsets = pa.array(before - np.repeat(before[ends[:-1]], np.diff(ends)))
+            columns = [held.column(c).combine_chunks() for c in ("doc_id", "piece", "start", "length")]
+            struct = pa.StructArray.from_arrays([*columns, offsets], ["doc_id", "piece", "start", "length", "offset"])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([b"".join(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), struct),
+                ],
+                ["ids", "pieces"],
+            )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += pc.sum(batch.column("length")).as_py() or 0
+            if size >= tokens:
+                yield from pack_range(held)
+                held, size = [], 0
+        if size:
+            yield from pack_range(held)
+
+    columns = pieces.select("doc_id", "piece", "start", "length", "ids")
+    part = f"struct<doc_id: {kind}, piece: int, start: long, length: long, offset: long>"
+    packed = columns.mapInArrow(pack, f"ids binary, pieces array<{part}>")
+    return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "ids", "pieces")

@@ -67,3 +67,19 @@ def test_empty_table(docs):
 
 def test_texts_without_words(docs):
     assert {r.taken for r in mixing.schedule(docs.where("doc_id in (1000, 1001)")).collect()} == {0}
+
+
+def test_words_go_in_the_order_of_finish_times(docs):
+    """Replays the queues one document at a time."""
+    rows = mixing.schedule(docs).collect()
+    source = {r.doc_id: r.source for r in docs.collect()}
+    position, sent = 0, dict.fromkeys(source.values(), 0)
+    for r in sorted((r for r in rows if r.taken), key=lambda r: r.position):
+        s = source[r.doc_id]
+        sent[s] += r.taken
+        assert r.position == position
+        assert r.finish == pytest.approx(sent[s] / r.target)
+        position += r.taken
+    times = [r.finish for r in sorted((r for r in rows if r.taken), key=lambda r: r.position)]
+    assert times == sorted(times) and times[-1] <= 1.001
+    assert position == pytest.approx(sum({source[r.doc_id]: r.target for r in rows}.values()), abs=1)
