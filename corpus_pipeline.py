@@ -39,14 +39,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """(sequence_id, ids, pieces): tokenize the documents and fill sequences with their pieces.
+    """(sequence_id, ids, pieces): tokenize the documents and fill sequences with pieces of documents near each other.
 
+    The documents come in training order, in which the sources alternate; packing within short ranges of it keeps that.
     A document that is sent twice has two rows here, so every row gets a number, ``copy``, that keeps their pieces apart.
     """
     copies = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("copy")).alias("doc_id"), "text")
-    tokens = written(packing.token_pieces(copies), "tokens")
-    packed = packing.pack(tokens.drop("ids")).join(tokens.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
-    return packing.sequences(packed.select("doc_id.*", "piece", "start", "length", "sequence_id", "offset", "ids"))
+    packed = packing.filled_sequences(packing.token_pieces(copies))
+    flat = lambda p: F.struct(p["doc_id"]["doc_id"].alias("doc_id"), p["doc_id"]["copy"].alias("copy"), *(
+        p[c].alias(c) for c in ("piece", "start", "length", "offset")
+    ))
+    return packed.withColumn("pieces", F.transform("pieces", flat))
 
 
 def counted(docs: DataFrame) -> DataFrame:
