@@ -30,6 +30,8 @@ ONE_IN, LEAST = 2000, 20
 
 #: Document ids that may be sent to every task (about 20 MB there); more are joined by a shuffle.
 SENT_IDS = 500_000
+#: Sets that are compared with the same one in a task; more are split over tasks.
+COMPARED = 1000
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -140,6 +142,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         return df.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", how)
 
     distinct = joined(texts, copies.select("doc_id"), "left_anti")
+    if copies.count() > SENT_IDS:  # so that the texts are shuffled once, not for every pass over them
+        distinct = written(distinct, "distinct")
 
     # A shingle that one document in ONE_IN has is as frequent in some task's share of the documents.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,23 +208,33 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
             .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), "times")
         )
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            held = [s.view(np.int64) for s in shingle_sets(batch.column(1), words)]
-            for k in range(0, len(batch), 1000):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[k : k + 1000], pa.array(held[k : k + 1000], pa.list_(pa.int64()))], ["doc_id", "shingles"]
-                )
+    def sets(rows: DataFrame) -> DataFrame:
+        """(doc_id, with, shingles) for rows of (doc_id, text, with)."""
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                held = [s.view(np.int64) for s in shingle_sets(batch.column(1), words)]
+                for k in range(0, len(batch), 1000):
+                    part = batch.slice(k, 1000)
+                    found = pa.array(held[k : k + 1000], pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), found], ["doc_id", "with", "shingles"])
+
+        other = rows.schema["with"].dataType.simpleString()
+        return rows.select("doc_id", "text", "with").mapInArrow(describe, f"doc_id {kind}, with {other}, shingles array<long>")
 
     def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose sets are similar.  The set of b travels to that of a, and no set is written."""
         pairs = written(pairs, "pairs")
-        ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        whole = joined(distinct, ids, "left_semi").mapInArrow(sets, f"doc_id {kind}, shingles array<long>")
-        whole = written(whole, "sets")
-        a = whole.select(F.col("doc_id").alias("a"), F.col("shingles").alias("s"))
-        b = whole.select(F.col("doc_id").alias("b"), F.col("shingles").alias("t"))
+        firsts = pairs.groupBy("a").agg(F.ceil(F.count("*") / COMPARED).cast("int").alias("with"))
+        seconds = pairs.join(firsts, "a").select(
+            F.col("b").alias("doc_id"), F.struct("a", F.pmod(F.xxhash64("b"), F.col("with")).cast("int").alias("slice")).alias("with")
+        )
+        a = sets(joined(distinct, firsts.withColumnRenamed("a", "doc_id"), "inner")).select(
+            F.col("doc_id").alias("a"), F.explode(F.sequence(F.lit(0), F.col("with") - 1)).alias("slice"), F.col("shingles").alias("s")
+        )
+        b = sets(joined(distinct, seconds, "inner")).select("with.*", F.col("doc_id").alias("b"), F.col("shingles").alias("t"))
         both = F.size(F.array_intersect("s", "t"))
-        found = pairs.join(a, "a").join(b, "b").where(100 * both >= percent * (F.size("s") + F.size("t") - both))
+        found = b.join(a, ["a", "slice"]).where(100 * both >= percent * (F.size("s") + F.size("t") - both))
         return written(found.select("a", "b"), "links")
 
     # First every document with one that it meets often: large groups of near copies join at once.
