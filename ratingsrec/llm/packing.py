@@ -33,8 +33,8 @@ SEPARATOR = 0
 ROUNDS = 8
 #: How strongly a price answers to the last round.
 RATE = 0.5
-#: Tokens that are packed together where the order of the documents matters: some 4,000 sequences.
-RANGE = 8_000_000
+#: Tokens that are packed together where the order of the documents matters: some 1,000 sequences.
+RANGE = 2_000_000
 Pattern = tuple[tuple[int, int], ...]  # (length, copies), longest first
 
 
