@@ -221,22 +221,25 @@ def solve_side(
     rating_col: str = "stars",
     reg_param: float = 0.1,
     rank: int | None = None,
+    count_col: str | None = None,
 ) -> DataFrame:
-    """New vectors for ``solve_col`` ids given ``fixed`` vectors: (id, features ARRAY<DOUBLE>).
+    """New vectors for ``solve_col`` ids given ``fixed`` vectors: (id, n, features ARRAY<DOUBLE>).
 
-    Each id solves (sum v v^T + reg_param * m * I) w = sum r v over its m
-    rating rows (repeats count), with v the fixed side's vectors.
+    Each id solves (sum v v^T + reg_param * n * I) w = sum r v over its n
+    ratings (repeats count), with v the fixed side's vectors.  A row stands
+    for one rating, or for ``count_col`` ratings whose sum is ``rating_col``.
     """
     if rank is None:
         rank = int(fixed.select(F.size("features")).first()[0])
     vecs = fixed.select(F.col("id").cast("int").alias(fixed_col), F.col("features").alias("_v"))
-    rows = lookup_by_index(ratings.select(fixed_col, solve_col, rating_col), vecs, fixed_col, "inner")
+    count = F.lit(1).cast("bigint") if count_col is None else F.col(count_col)
+    rows = lookup_by_index(ratings.select(fixed_col, solve_col, rating_col, count.alias("_n")), vecs, fixed_col, "inner")
     v = [F.get(F.col("_v"), i).cast("double") for i in range(rank)]
-    sums = [F.sum(v[i] * v[j]).alias(f"_a{i}_{j}") for i in range(rank) for j in range(i, rank)]
+    sums = [F.sum(F.col("_n") * v[i] * v[j]).alias(f"_a{i}_{j}") for i in range(rank) for j in range(i, rank)]
     sums += [F.sum(F.col(rating_col) * v[i]).alias(f"_b{i}") for i in range(rank)]
-    agg = rows.groupBy(solve_col).agg(F.count(F.lit(1)).cast("double").alias("_m"), *sums)
+    agg = rows.groupBy(solve_col).agg(F.sum("_n").alias("n"), F.sum("_n").cast("double").alias("_m"), *sums)
     solved = _cholesky_solve(agg, rank, reg_param)
-    return solved.select(F.col(solve_col).alias("id"), "features")
+    return solved.select(F.col(solve_col).alias("id"), "n", "features")
 
 
 def fixed_start_als(
@@ -260,8 +263,8 @@ def fixed_start_als(
     users = user_start.select(F.col("id").cast("int"), F.transform("features", lambda e: e.cast("double")).alias("features"))
     items = None
     for _ in range(rounds):
-        items = materialize(solve_side(ratings, users, user_col, item_col, rating_col, reg_param, rank), "item_factors")
-        users = materialize(solve_side(ratings, items, item_col, user_col, rating_col, reg_param, rank), "user_factors")
+        items = materialize(solve_side(ratings, users, user_col, item_col, rating_col, reg_param, rank).drop("n"), "item_factors")
+        users = materialize(solve_side(ratings, items, item_col, user_col, rating_col, reg_param, rank).drop("n"), "user_factors")
     if items is None:
         raise ValueError("rounds must be at least 1")
     return users, items

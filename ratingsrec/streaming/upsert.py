@@ -1,19 +1,26 @@
-"""Keeping the current-reviews table and users' relevant sets up to date from a stream.
+"""Keeping the current-reviews table, users' relevant sets and their factor vectors up to date from a stream.
 
 Every micro-batch is merged into the current-reviews table as its next
 version (see ``ratingsrec.sources.upsert``): a record replaces the current
 row of its review_id only when its ``ingested_at`` is greater, so late
 records are handled.  The version is noted under the stream's id and the
 batch's number before it is written, so a replayed batch rewrites its own
-version and a new stream never touches what the table already holds.
+version.  A batch that stopped before its version was committed takes a new
+one, because others may have written since.
 
-Relevant sets are kept as per-(user_id, business_id) state: the number of
-current reviews of that pair with stars above the threshold.  A batch
+Relevant sets and factor vectors come from per-(user_id, business_id) state:
+the number of current reviews of that pair with stars above a threshold, if
+there is one, and the sum of their stars.  A batch
 changes only the reviews it touches, so the state moves by the difference
 between those reviews' rows before and after the merge.  The state is
 versioned like the table, and a user's set is the businesses whose count is
 positive.  Because the state is keyed by pair, a user with a huge history is
 spread over many tasks.
+
+A user's vector solves the normal equations of their current ratings against
+fixed business vectors.  These equations are sums over the user's pairs, and
+counts and whole stars add up exactly, so no edit leaves a rounding error
+behind and the order of arrival does not matter.
 """
 
 from __future__ import annotations
@@ -25,9 +32,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ratingsrec.operators.encoding import lookup_index
 from ratingsrec.operators.metrics import RELEVANCE_THRESHOLD
+from ratingsrec.operators.training import solve_side
 from ratingsrec.sources.ingest import valid_reviews
-from ratingsrec.sources.upsert import filesystem, committed_versions, read_version, upsert_into, version_path
+from ratingsrec.sources.upsert import committed_versions, filesystem, next_version, read_version, upsert_into, version_path
 from ratingsrec.sources.writers import write_table
 
 PAIR_STATE_SCHEMA = T.StructType(
@@ -35,12 +44,18 @@ PAIR_STATE_SCHEMA = T.StructType(
         T.StructField("user_id", T.StringType()),
         T.StructField("business_id", T.StringType()),
         T.StructField("n", T.LongType()),
+        T.StructField("stars", T.DoubleType()),
     ]
 )
 
 
-def _relevant_pairs(rows: DataFrame, sign: int, threshold: float) -> DataFrame:
-    return rows.where(F.col("stars") > F.lit(threshold)).select("user_id", "business_id", F.lit(sign).cast("bigint").alias("n"))
+def _pair_parts(rows: DataFrame, sign: int, threshold: float | None) -> DataFrame:
+    counted = rows if threshold is None else rows.where(F.col("stars") > F.lit(threshold))
+    return counted.select("user_id", "business_id", F.lit(sign).cast("bigint").alias("n"), (sign * F.col("stars")).alias("stars"))
+
+
+def _pair_sums(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("user_id", "business_id").agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"))
 
 
 def update_pair_state(
@@ -51,7 +66,7 @@ def update_pair_state(
     touched: DataFrame,
     version: int,
     before_version: int,
-    threshold: float = RELEVANCE_THRESHOLD,
+    threshold: float | None = RELEVANCE_THRESHOLD,
 ) -> DataFrame:
     """Write version ``version`` of the pair counts after a merge and return it.
 
@@ -61,15 +76,12 @@ def update_pair_state(
     known, previous = read_version(spark, state, below=version, schema=PAIR_STATE_SCHEMA)
     if previous is None or known != before_version:
         # The table moved on without the state: count the whole table anew.
-        counts = _relevant_pairs(after, 1, threshold).groupBy("user_id", "business_id").agg(F.sum("n").alias("n"))
-        return _write_state(spark, counts, state, version)
+        return _write_state(spark, _pair_sums(_pair_parts(after, 1, threshold)), state, version)
     ids = touched.select("review_id").distinct()
-    delta = _relevant_pairs(after.join(ids, "review_id", "left_semi"), 1, threshold)
+    delta = _pair_parts(after.join(ids, "review_id", "left_semi"), 1, threshold)
     if before is not None:
-        delta = delta.unionByName(_relevant_pairs(before.join(ids, "review_id", "left_semi"), -1, threshold))
-    combined = previous.unionByName(delta)
-    counts = combined.groupBy("user_id", "business_id").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
-    return _write_state(spark, counts, state, version)
+        delta = delta.unionByName(_pair_parts(before.join(ids, "review_id", "left_semi"), -1, threshold))
+    return _write_state(spark, _pair_sums(previous.unionByName(delta)).where(F.col("n") > 0), state, version)
 
 
 def _write_state(spark: SparkSession, counts: DataFrame, state: str, version: int) -> DataFrame:
@@ -84,19 +96,21 @@ def relevant_sets_from_state(pairs: DataFrame) -> DataFrame:
 
 
 def batch_version(spark: SparkSession, table: str, checkpoint: str, batch_id: int) -> int:
-    """The table version that a stream's batch writes: the one noted for it, or else the next after all others.
+    """The table version that a stream's batch writes: the one it has committed before, or else the next free one.
 
-    The stream's id is the one Spark keeps in the checkpoint.  Notes are
-    empty files ``_streams/<id>/<batch>=<version>`` in the table's folder.
+    The stream's id is the one Spark keeps in the checkpoint.  The number is
+    noted under it in the table's folder before it is returned.
     """
     stream = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
     fs, notes = filesystem(spark, f"{table.rstrip('/')}/_streams/{stream}")
     names = [s.getPath().getName() for s in fs.listStatus(notes)] if fs.exists(notes) else []
-    noted = dict(map(int, name.split("=")) for name in names if "=" in name and not name.startswith("."))
-    if batch_id not in noted:
-        noted[batch_id] = max([0, *committed_versions(spark, table), *noted.values()]) + 1
-        fs.create(spark._jvm.org.apache.hadoop.fs.Path(notes, f"{batch_id}={noted[batch_id]}")).close()
-    return noted[batch_id]
+    noted = [int(name.split("=")[1]) for name in names if name.startswith(f"{batch_id}=")]
+    done = set(noted) & set(committed_versions(spark, table))
+    if done:
+        return max(done)
+    version = next_version(spark, table)
+    fs.create(spark._jvm.org.apache.hadoop.fs.Path(notes, f"{batch_id}={version}")).close()
+    return version
 
 
 def start_upsert(
@@ -105,10 +119,13 @@ def start_upsert(
     quarantine: str,
     checkpoint: str,
     pair_state: str | None = None,
-    threshold: float = RELEVANCE_THRESHOLD,
+    threshold: float | None = RELEVANCE_THRESHOLD,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the query that merges each micro-batch into ``table`` (and the pair state)."""
+    """Start the query that merges each micro-batch into ``table`` (and the pair state).
+
+    Without a ``threshold`` the pair state covers all current reviews, as factor vectors need.
+    """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -133,3 +150,19 @@ def read_relevant_sets(spark: SparkSession, pair_state: str) -> DataFrame:
     if pairs is None:
         pairs = spark.createDataFrame([], PAIR_STATE_SCHEMA)
     return relevant_sets_from_state(pairs)
+
+
+def read_user_factors(
+    spark: SparkSession, pair_state: str, business_dict: DataFrame, business_factors: DataFrame, reg_param: float = 0.01
+) -> DataFrame:
+    """(user_id, n_reviews, features): every user's vector by their current reviews of businesses that have one.
+
+    ``pair_state`` is kept without a threshold, ``business_dict`` translates business ids, and ``business_factors``
+    holds (id, features).  A business's share of the pairs falls with its index, so the lookups can split it.
+    """
+    _, pairs = read_version(spark, pair_state, schema=PAIR_STATE_SCHEMA)
+    if pairs is None:
+        pairs = spark.createDataFrame([], PAIR_STATE_SCHEMA)
+    numbered = lookup_index(pairs, business_dict.select("business_id", "business_no"), "business_id", "business_no")
+    solved = solve_side(numbered, business_factors, "business_no", "user_id", "stars", reg_param, count_col="n")
+    return solved.select(F.col("id").alias("user_id"), F.col("n").alias("n_reviews"), "features")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+
 from ratingsrec.operators.encoding import build_dictionary
 from ratingsrec.sources.schemas import REVIEW_SCHEMA
 from ratingsrec.sources.upsert import read_current, upsert_into
@@ -73,6 +75,43 @@ def test_new_stream_keeps_what_the_table_holds(spark, scratch):
     assert upsert.batch_version(spark, table, f"{scratch}/ckpt1", 1) == 5
 
 
+def test_restarted_stream_keeps_what_others_wrote(spark, scratch):
+    table, landing, ckpt = f"{scratch}/t", f"{scratch}/landing", f"{scratch}/ckpt"
+    start = lambda: upsert.start_upsert(review_stream(spark, landing), table, f"{scratch}/q", ckpt, pair_state=f"{scratch}/p")
+    load = lambda *rows: upsert_into(spark, table, spark.createDataFrame(rows, REVIEW_SCHEMA))
+    _land(spark, landing, [_r("first", "u1", "b1", 5.0, 1)])
+    _run(start())
+    reserved = upsert.batch_version(spark, table, ckpt, 1)  # the stream stops before it writes this version
+    load(_r("loaded", "u1", "b2", 5.0, 2))
+    _land(spark, f"{scratch}/other", [_r("other", "u2", "b1", 5.0, 3)])
+    _run(upsert.start_upsert(review_stream(spark, f"{scratch}/other"), table, f"{scratch}/q", f"{scratch}/ckpt2"))
+    _land(spark, landing, [_r("streamed", "u2", "b2", 5.0, 4)])
+    _run(start())
+    assert {r.review_id for r in read_current(spark, table).collect()} == {"first", "loaded", "other", "streamed"}
+    assert upsert.batch_version(spark, table, ckpt, 1) == reserved + 3
+    sets = {r.user_id: r.relevant for r in upsert.read_relevant_sets(spark, f"{scratch}/p").collect()}
+    assert sets == {"u1": ["b1", "b2"], "u2": ["b1", "b2"]}
+
+
+def test_user_factors_follow_edits(spark, scratch):
+    """An edit changes stars and user, a late record is outdated, and an unknown business does not count."""
+    first = [_r("r1", "u1", "b1", 4.0, 5), _r("r2", "u1", "b2", 2.0, 6), _r("r3", "u2", "b1", 1.0, 7), _r("r4", "u3", "b9", 5.0, 8)]
+    second = [_r("r1", "u1", "b1", 5.0, 20), _r("r3", "u1", "b2", 3.0, 21), _r("r2", "u9", "b1", 1.0, 1), _r("r5", "u1", "b1", 1.0, 22)]
+    for rows in (first, second):
+        _land(spark, f"{scratch}/landing", rows)
+        stream = review_stream(spark, f"{scratch}/landing")
+        _run(upsert.start_upsert(stream, f"{scratch}/t", f"{scratch}/q", f"{scratch}/ckpt", pair_state=f"{scratch}/p", threshold=None))
+    vectors = {"b1": [0.5, 1.0, 0.25], "b2": [1.5, 0.125, 1.0]}
+    businesses = spark.createDataFrame([("b1", 0, 9), ("b2", 1, 5)], "business_id string, business_no int, n_reviews long")
+    factors = spark.createDataFrame(list(enumerate(vectors.values())), "id int, features array<float>")
+    (got,) = upsert.read_user_factors(spark, f"{scratch}/p", businesses, factors).collect()
+    rated = [("b1", 5.0), ("b2", 2.0), ("b2", 3.0), ("b1", 1.0)]
+    y, stars = np.array([vectors[b] for b, _ in rated]), np.array([s for _, s in rated])
+    want = np.linalg.solve(y.T @ y + 0.01 * len(rated) * np.eye(3), y.T @ stars)
+    assert (got.user_id, got.n_reviews) == ("u1", 4)
+    np.testing.assert_allclose(got.features, want, rtol=1e-9)
+
+
 def test_scoring_stream_marks_unknown_ids(spark, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     known = spark.createDataFrame([("u1", "b1"), ("u1", "b2"), ("u2", "b2")], "user_id string, business_id string")
