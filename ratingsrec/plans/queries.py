@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsrec.operators import encoding, enrich, metrics, scoring, topk, training
+from ratingsrec.operators import encoding, enrich, metrics, scoring, similar, topk, training
 from ratingsrec.plans import jobs
 from ratingsrec.plans.layout import table_path
 from ratingsrec.plans.stages import JOB_SPLIT, SEED, TUNED_JOB_SPLIT, dimensions, prepare, sampled_from, valid_from
 from ratingsrec.session import work_dir
 from ratingsrec.sources import ingest, readers
-from ratingsrec.sources.upsert import upsert_into
+from ratingsrec.sources.upsert import latest_per_key, upsert_into
 from ratingsrec.sources.writers import materialize
 
 
@@ -414,3 +414,40 @@ def default_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     model = training.fit_als(train, **dict(training.DEFAULT_PARAMS, seed=SEED))
     uf, itf = training.factor_tables(model)
     return metrics.evaluate_predictions(spark, train, scoring.score_pairs(test, uf, itf, cold="nan"))
+
+
+CURRENT_CTE = (
+    f"{VALID_CTE}, current AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1)"
+)
+SIMILAR_BUSINESSES_SQL = (
+    f"WITH {CURRENT_CTE}, likes AS (SELECT DISTINCT user_id, business_id FROM current WHERE stars > 2),"
+    " n AS (SELECT business_id, count(*) AS n FROM likes GROUP BY business_id),"
+    " common AS (SELECT a.business_id AS a, b.business_id AS b, count(*) AS c FROM likes a JOIN likes b ON a.user_id = b.user_id"
+    " AND a.business_id <> b.business_id GROUP BY a.business_id, b.business_id),"
+    " scored AS (SELECT a, b, c, CAST(c AS DOUBLE) / (x.n + y.n - c) AS s FROM common JOIN n x ON a = x.business_id JOIN n y ON b = y.business_id),"
+    " ranked AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY s DESC, b) AS rank FROM scored)"
+    " SELECT r.a, CAST(r.rank AS INTEGER), p.name, r.b, q.name, r.c, r.s FROM ranked r LEFT JOIN businesses p ON r.a = p.business_id"
+    " LEFT JOIN businesses q ON r.b = q.business_id WHERE r.rank <= 3"
+)
+
+
+def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(review_id, ingested_at, user_id, business_id, stars): the latest valid version of every review."""
+    columns = ("review_id", "ingested_at", "user_id", "business_id", "stars")
+    return latest_per_key(valid_from(spark, data_dir).select(*columns))
+
+
+def similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each business the three that most of the same users like, with both names."""
+    likes = current_ratings(spark, data_dir).where(F.col("stars") > metrics.RELEVANCE_THRESHOLD)
+    found = similar.similar_items(likes.select(F.col("user_id").alias("user"), F.col("business_id").alias("item")))
+    _, businesses = dimensions(spark, data_dir)
+    names = lambda key, name: businesses.select(F.col("business_id").alias(key), F.col("name").alias(name))
+    return (
+        found.join(names("item", "business_name"), "item", "left")
+        .join(names("similar", "similar_name"), "similar", "left")
+        .select(
+            F.col("item").alias("business_id"), "rank", "business_name", F.col("similar").alias("similar_id"), "similar_name",
+            "n_common", "similarity",
+        )
+    )

@@ -33,6 +33,7 @@ SQL_QUERIES = [
     "apply_dictionaries",
     "mean_baseline_rmse",
     "cold_start_counts",
+    "similar_businesses",
 ]
 
 
