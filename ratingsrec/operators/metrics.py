@@ -186,6 +186,23 @@ def ranking_per_user(pairs: DataFrame, k: int = 3, user_col: str = "user_no", it
     )
 
 
+def list_scores(lists: DataFrame, relevant: DataFrame, k: int = 3, user_col: str = "user_no", item_col: str = "business_no") -> DataFrame:
+    """Average precision and precision at ``k`` of given lists: (user, average_precision, precision_at_k).
+
+    ``lists`` holds (user, rank, item) with ranks up to ``k``, and ``relevant`` the distinct (user, item) to be found.  Users
+    with neither do not count.
+    """
+    found = lists.join(relevant.select(user_col, item_col, F.lit(1).alias("hit")), [user_col, item_col], "left")
+    entries = F.array_sort(F.collect_list(F.struct("rank", F.coalesce("hit", F.lit(0)).alias("hit"))))
+    flags = found.groupBy(user_col).agg(F.transform(entries, lambda e: e["hit"]).alias("flags"))
+    sizes = relevant.groupBy(user_col).agg(_count().alias("n_relevant"))
+    return flags.join(sizes, user_col).select(
+        user_col,
+        (_average_precision_sum(F.col("flags")) / F.col("n_relevant")).alias("average_precision"),
+        (_hits(F.col("flags")).cast("double") / F.lit(k)).alias(f"precision_at_{k}"),
+    )
+
+
 def legacy_counts(pairs: DataFrame, k: int = 3, user_col: str = "user_no", item_col: str = "business_no") -> DataFrame:
     """Per user with a relevant pair: g_size = |first k scored ids| and h = relevant among them."""
     w = Window.partitionBy(user_col).orderBy(F.col(item_col).asc())

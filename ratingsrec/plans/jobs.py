@@ -1,4 +1,4 @@
-"""The two end-to-end recommendation jobs.
+"""The end-to-end recommendation jobs.
 
 ``recommend_job``
     validate, sample, encode, split 80/20, train ALS with fixed parameters,
@@ -6,6 +6,10 @@
 ``tuned_recommend_job``
     the same with a 70/30 split, a hold-out grid search over non-negative
     ALS, and a refit of the winner on all training rows.
+``offset_recommend_job``
+    on the current version of every review: user and business averages,
+    factors fitted to what these leave over, errors against simpler
+    predictions, and named top-3 recommendations for every trained user.
 
 Every output is a table under ``out_dir`` and is replaced on a rerun, so a
 job stopped half way and started again leaves the same result.  The sample,
@@ -26,12 +30,14 @@ from pyspark.sql import types as T
 
 from ratingsrec.operators.enrich import named_recommendations
 from ratingsrec.operators.metrics import EVALUATION_SCHEMA, evaluation_values
+from ratingsrec.operators.offsets import fit_with_offsets, offset_errors
 from ratingsrec.operators.scoring import score_pairs
 from ratingsrec.operators.topk import top_k_items, user_subset
 from ratingsrec.operators.training import FIXED_JOB_PARAMS, TUNED_JOB_GRID, factor_tables, fit_als, tune_als
 from ratingsrec.plans.stages import JOB_SPLIT, SAMPLE_FRACTION, SEED, TUNED_JOB_SPLIT, Prepared
-from ratingsrec.sources.ingest import split_valid
+from ratingsrec.sources.ingest import split_valid, valid_reviews
 from ratingsrec.sources.readers import read_reviews, scan_businesses, scan_users
+from ratingsrec.sources.upsert import latest_per_key
 from ratingsrec.sources.writers import materialize, write_and_read, write_table
 
 
@@ -170,3 +176,28 @@ def tuned_recommend_job(
     report = write_results(spark, report, metrics, f"{out_dir}/report", f"{out_dir}/metrics")
     metrics = spark.read.schema(schema).parquet(f"{out_dir}/metrics")
     return JobResult(report, metrics, prepared.user_dict, prepared.business_dict, train, test, uf, itf, tuning)
+
+
+def offset_recommend_job(
+    spark: SparkSession,
+    reviews_path: str,
+    users_path: str,
+    businesses_path: str,
+    out_dir: str,
+    train_fraction: float = JOB_SPLIT,
+    seed: int = SEED,
+    k: int = 3,
+    als_params: dict | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """(report, metrics) of the model with offsets, as read back from ``out_dir``; scores are predicted stars."""
+    records = valid_reviews(read_reviews(spark, reviews_path))
+    current = latest_per_key(records.select("review_id", "ingested_at", "user_id", "business_id", "stars"))
+    prepared = Prepared(current, 1.0, seed, out_dir)
+    train, test = prepared.split(train_fraction, seed)
+    user_vectors, business_vectors = fit_with_offsets(train, seed=seed, **(als_params or {}))
+    metrics = offset_errors(train, test, user_vectors, business_vectors)
+    recs = materialize(top_k_items(user_vectors, business_vectors, k), "recommendations")
+    users, businesses = scan_users(spark, users_path), scan_businesses(spark, businesses_path)
+    named = named_recommendations(recs, prepared.user_dict, prepared.business_dict, users, businesses)
+    report = write_results(spark, named, metrics, f"{out_dir}/report", f"{out_dir}/metrics")
+    return report, spark.read.schema(metrics.schema).parquet(f"{out_dir}/metrics")

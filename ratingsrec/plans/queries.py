@@ -451,3 +451,32 @@ def similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_common", "similarity",
         )
     )
+
+
+def offset_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the job that fits factors to what user and business averages leave over."""
+    return jobs.offset_recommend_job(spark, *_paths(data_dir), work_dir(spark, "offset_recommend_job"))[1]
+
+
+def catalogue_ranking_metrics(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """How often the top 3 of the whole catalogue are held-out likes, for the fixed-parameter model and for the most reviewed."""
+    _, train, test, model = _fixed_job_model(spark, data_dir)
+    user_factors, business_factors = training.factor_tables(model)
+    liked = metrics.filter_relevant(test).select("user_no", "business_no").distinct()
+    liked = materialize(liked.join(user_factors.select(F.col("id").alias("user_no")), "user_no", "left_semi"), "liked")
+    users = liked.select("user_no").distinct()
+    wanted = user_factors.join(users.withColumnRenamed("user_no", "id"), "id", "left_semi")
+    factor = materialize(topk.top_k_items(wanted, business_factors, k), "factor_lists")
+    popular = train.groupBy("business_no").count().orderBy(F.desc("count"), "business_no").limit(k).collect()
+    entries = F.array(*[F.struct(F.lit(n).alias("rank"), F.lit(r.business_no).alias("business_no")) for n, r in enumerate(popular, 1)])
+    same = users.select("user_no", F.explode(entries).alias("entry")).select("user_no", "entry.*")
+
+    def means(lists: DataFrame, name: str) -> DataFrame:
+        return metrics.list_scores(lists, liked, k).agg(
+            F.count("*").alias("n_users"),
+            F.avg(f"precision_at_{k}").alias(f"{name}_precision_at_{k}"),
+            F.avg("average_precision").alias(f"{name}_map"),
+        )
+
+    distinct = factor.agg(F.count_distinct("business_no").alias("factor_businesses"))
+    return means(factor, "factor").join(means(same, "popular").drop("n_users"), F.lit(True)).join(distinct, F.lit(True))
