@@ -6,6 +6,8 @@ index.  Large cells and query sets become more tiles, never a larger task.
 
 from __future__ import annotations
 
+from math import erf, sqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +24,11 @@ PER_PIVOT, MAX_PIVOTS = 20_000, 4096
 NEIGHBOURS = 20
 #: Projections of the collision index, and the share of them that must collide before a vector is verified.
 PROJECTIONS, COLLISIONS = 64, 0.85
-#: A search widens its windows until this share of a tile's vectors has been verified, besides the neighbours asked for.
-VERIFIED = 0.08
+#: A search ends when a vector as near as the last neighbour found would have been verified with the probability that lies
+#: so many standard deviations above the mean: 0.95.
+CERTAINTY = 1.65
+#: Queries of a tile after which it is known how many vectors have to be verified.
+TRIED = 8
 #: First half-width of a window for vectors of norm 1 in one dimension, and how much each round widens it.
 FIRST_WIDTH, WIDEN = 1.8, 1.1
 
@@ -168,7 +173,7 @@ class CollisionIndex:
     def __init__(self, rows: np.ndarray, projections: int = PROJECTIONS):
         norms = (rows**2).sum(axis=1)
         lifted = np.column_stack([rows, np.sqrt(np.maximum(0, norms.max() - norms))])
-        self.top = np.sqrt(norms.max())
+        self.rows, self.top = rows, np.sqrt(norms.max())
         # Orthogonal directions, as many bases as it takes: they repeat each other least.
         random, d = np.random.default_rng(0), lifted.shape[1]
         bases = [np.linalg.qr(random.standard_normal((d, d)))[0] for _ in range(-(-projections // d))]
@@ -177,22 +182,38 @@ class CollisionIndex:
         self.order = values.argsort(axis=1, kind="stable")
         self.values = np.take_along_axis(values, self.order, axis=1)
 
-    def candidates(self, query: np.ndarray, least: int) -> np.ndarray:
-        """Rows whose collisions reach the threshold, once there are ``least`` of them or no others."""
+    def search(self, query: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
+        """The inner products of all rows that were verified, among them the best ``k``; -inf for others and for ``own`` rows.
+
+        A difference of length d falls on a direction with variance d * d / dimensions, which tells how often a vector at
+        the last neighbour's distance collides in windows of a given width.
+        """
         m, n = self.values.shape
-        centre = (query / np.linalg.norm(query) * self.top) @ self.directions[:-1]  # a query's length changes no order
+        length = np.linalg.norm(query)
+        centre = (query / length * self.top) @ self.directions[:-1]  # a query's length changes no order
         counts = np.full(n, m, np.int16)  # the first windows cover most values, so count down from all
         low, high = [0] * m, [n] * m
         width, step = FIRST_WIDTH * self.top / np.sqrt(len(self.directions)), -1
+        scores = np.full(n, -np.inf)
+        unseen = np.ones(n, bool)
+        least = COLLISIONS * m
         while True:
             down = [v.searchsorted(c) for v, c in zip(self.values, centre - width)]
             up = [v.searchsorted(c, "right") for v, c in zip(self.values, centre + width)]
             for ids, *ends in zip(self.order, *((low, down, up, high) if step < 0 else (down, low, high, up))):
                 counts[ids[ends[0] : ends[1]]] += step  # a vector occurs once in each projection
                 counts[ids[ends[2] : ends[3]]] += step
-            found = np.flatnonzero(counts >= COLLISIONS * m)
-            if len(found) >= min(least, n):
-                return found
+            found = np.flatnonzero((counts >= least) & unseen)
+            unseen[found] = False
+            scores[found] = self.rows[found] @ query
+            scores[own] = -np.inf
+            if not unseen.any():
+                return scores
+            if n > k and (last := np.partition(scores, -k)[-k]) > -np.inf:
+                apart = np.sqrt(max(0.0, 2 * self.top * (self.top - last / length)))
+                hit = erf(width * sqrt(len(self.directions) / 2) / apart) if apart else 1.0
+                if m * hit - CERTAINTY * sqrt(m * hit * (1 - hit)) >= least:
+                    return scores
             low, high, width, step = down, up, width * WIDEN, 1
 
 
@@ -201,7 +222,9 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS) -> Data
 
     Both tables hold (vec_id, embedding); a vector is no neighbour of the query with its own id.  Every usable vector
     is indexed.  The search is approximate: only vectors that collide often enough with the query are verified, with
-    the exact inner product in double precision.
+    the exact inner product in double precision.  Where the first queries of a tile had to verify most of it, as happens
+    with many dimensions, the others are compared with all of it at once.  All vectors have equally many dimensions; rows
+    that repeat a vec_id are separate vectors, none of which is a neighbour of that id.
 
     Vectors are indexed with those of similar norm: an index scales with its longest vector, and one that is much longer
     than the others would hide the differences between them.
@@ -214,15 +237,28 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS) -> Data
         own, ids = np.array(table.column("own")), np.array(table.column("id"))
         rows = matrix(table.column("embedding"))
         there, candidates = ids[~own], rows[~own]
-        index = CollisionIndex(candidates)
-        least = k + 1 + int(VERIFIED * len(there))
+        index, verified = CollisionIndex(candidates), 0
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for query, row in zip(ids[own], rows[own]):
-            at = index.candidates(row, least)
-            at = at[there[at] != query]
-            scores = candidates[at] @ row
-            best = np.lexsort((there[at], -scores))[:k]
-            found.append((np.full(len(best), query), there[at][best], scores[best]))
+
+        def keep(query: int, row: np.ndarray, scores: np.ndarray) -> None:
+            last = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+            near = np.flatnonzero((scores >= last - 1e-9 * abs(last)) & (scores > -np.inf))
+            scores = (candidates[near] * row).sum(axis=1)  # equal rows get equal scores, which a matrix product does not promise
+            best = np.lexsort((there[near], -scores))[:k]
+            found.append((np.full(len(best), query), there[near][best], scores[best]))
+
+        asked, asked_rows = ids[own], rows[own]
+        for n, (query, row) in enumerate(zip(asked[:TRIED], asked_rows)):
+            scores = index.search(row, there == query, k)
+            verified += np.count_nonzero(scores > -np.inf)
+            keep(query, row, scores)
+        most = 2 * verified > TRIED * len(there)
+        for start in range(TRIED, len(asked), 256):
+            some, some_rows = asked[start : start + 256], asked_rows[start : start + 256]
+            together = some_rows @ candidates.T if most else None
+            for n, (query, row) in enumerate(zip(some, some_rows)):
+                same = there == query
+                keep(query, row, np.where(same, -np.inf, together[n]) if most else index.search(row, same, k))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

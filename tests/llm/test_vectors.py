@@ -1,6 +1,7 @@
 """Vector links and searches against plain matrix products."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ratingsrec.llm import vectors
@@ -76,6 +77,29 @@ def test_search_recall_with_a_long_vector(spark):
     assert sum(len(got[q] & set(b.tolist())) for q, b in zip(range(1, 4000, 40), best)) >= 0.9 * 20 * 100
 
 
+@pytest.mark.parametrize("dimensions", [64, 128, 384])
+def test_search_recall_of_random_vectors(dimensions):
+    """Random directions have no near neighbours, which is the hardest case for an index."""
+    x = np.random.default_rng(dimensions).standard_normal((4096, dimensions))
+    index, hits = vectors.CollisionIndex(x), 0
+    for q in range(0, 4096, 100):
+        own = np.arange(4096) == q
+        scores = np.where(own, -np.inf, x @ x[q])
+        hits += len(set(np.argsort(-index.search(x[q], own, 20))[:20]) & set(np.argsort(-scores)[:20]))
+    assert hits >= 0.9 * 20 * 41
+
+
+def test_search_verifies_few_vectors_where_neighbours_are_near():
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((80, 64))
+    x = np.repeat(centres, 50, axis=0) + 0.05 * rng.standard_normal((4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    index = vectors.CollisionIndex(x)
+    scores = index.search(x[7], np.arange(4000) == 7, 20)
+    assert set(np.argsort(-scores)[:20]) == set(np.argsort(-np.where(np.arange(4000) == 7, -np.inf, x @ x[7]))[:20])
+    assert np.count_nonzero(scores > -np.inf) < 400
+
+
 def test_few_and_no_rows(spark):
     df = table(spark, [(i, [float(i), 1.0], 0) for i in range(5)])
     assert vectors.nearest(df.where("vec_id = 0"), df).count() == 4
