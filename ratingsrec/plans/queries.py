@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsrec.operators import encoding, enrich, metrics, scoring, similar, topk, training
+from ratingsrec.operators import backtest, encoding, enrich, metrics, scoring, similar, topk, training
 from ratingsrec.plans import jobs
 from ratingsrec.plans.layout import table_path
 from ratingsrec.plans.stages import JOB_SPLIT, SEED, TUNED_JOB_SPLIT, dimensions, prepare, sampled_from, valid_from
@@ -480,3 +480,13 @@ def catalogue_ranking_metrics(spark: SparkSession, data_dir: str, k: int = 3) ->
 
     distinct = factor.agg(F.count_distinct("business_no").alias("factor_businesses"))
     return means(factor, "factor").join(means(same, "popular").drop("n_users"), F.lit(True)).join(distinct, F.lit(True))
+
+
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every year, the errors of predicting its ratings from all earlier ones: by means, and by the fixed-parameter model.
+
+    Every version of a review counts, re-sent copies once.  Years are those of UTC.
+    """
+    ratings = valid_from(spark, data_dir).dropDuplicates(["review_id", "ingested_at"])
+    year = F.year(F.to_utc_timestamp("date", F.current_timezone()))
+    return backtest.yearly_backtest(ratings.select("user_id", "business_id", "stars", year.alias("year")), seed=SEED)
