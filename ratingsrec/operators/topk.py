@@ -247,14 +247,15 @@ def approx_top_k_items(
     wanted = max(k, math.ceil(share * item_factors.count()))
     best = top_k_items(reps, item_factors, wanted, "_bucket", "_item")
     items = best.join(item_factors.select(F.col("id").alias("_item"), F.col("features").alias("_v")), "_item")
-    # Slices of a bucket's users meet slices of its items, so neither side of a task grows with the tables.
-    user_slices = math.ceil(user_factors.count() / BLOCK_SIZE)
+    # Slices of a bucket's users meet slices of its items, so neither side of a task grows with the tables.  A bucket has as
+    # many slices as its own users fill, and its items are copied once for each.
+    slices = F.broadcast(users.groupBy("_bucket").agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("_slices")))
     item_slices = math.ceil(wanted / MAX_ITEM_BLOCK)
-    users = users.select(
+    users = users.join(slices, "_bucket").select(
         F.col("id").alias("_id"), F.col("features").alias("_v"), "_bucket",
-        F.pmod("id", F.lit(user_slices)).alias("_ub"), F.explode(F.sequence(F.lit(0), F.lit(item_slices - 1))).alias("_ib"),
+        F.pmod(F.xxhash64("id"), F.col("_slices")).cast("int").alias("_ub"), F.explode(F.sequence(F.lit(0), F.lit(item_slices - 1))).alias("_ib"),
     )
-    present = users.select("_bucket", "_ub").distinct().toDF("_bucket", "_ub")  # columns of their own for the join
+    present = slices.select("_bucket", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_ub"))
     items = items.select(F.col("_item").alias("_id"), "_v", "_bucket", F.pmod("_item", F.lit(item_slices)).alias("_ib"))
     keys = ["_bucket", "_ub", "_ib"]
     winners = (

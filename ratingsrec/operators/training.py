@@ -2,9 +2,9 @@
 
 ``fit_als`` wraps MLlib's explicit ALS, which minimises
 sum (r - x.y)^2 + regParam * (sum n_u |x_u|^2 + sum n_i |y_i|^2) without bias
-terms, solving the users last.  Both block counts are parameters (the
-partitioning of the factor problem across the cluster); they default to
-MLlib's 10, never 1.  ``tune_als`` searches a parameter grid on rows held out
+terms, solving the users last.  The block counts, the partitioning of the
+factor problem across the cluster, follow from the numbers of ratings and ids
+unless they are given.  ``tune_als`` searches a parameter grid on rows held out
 by a hash, so a rerun chooses the same point.
 
 ``fixed_start_als`` runs the same alternating normal-equation updates from a
@@ -80,12 +80,31 @@ def make_als(
     return als.setPredictionCol(prediction_col)
 
 
-def fit_als(train: DataFrame, **params) -> ALSModel:
-    """Fit explicit ALS on ``train``; ``params`` are those of ``make_als``."""
-    if train.isEmpty():
+# The fewest blocks, and what one block may hold: it keeps its ratings in arrays on one executor's heap.
+LEAST_BLOCKS = 10
+BLOCK_RATINGS = 20_000_000
+BLOCK_IDS = 5_000_000
+
+
+def block_counts(ratings: int, users: int, items: int) -> dict[str, int]:
+    """Block counts for so many ratings and ids.  A block of one side holds all ratings of its ids."""
+    blocks = lambda ids: max(LEAST_BLOCKS, -(-ratings // BLOCK_RATINGS), -(-ids // BLOCK_IDS))
+    return {"num_user_blocks": blocks(users), "num_item_blocks": blocks(items)}
+
+
+def sized_als(train: DataFrame, **params) -> ALS:
+    """The estimator of ``make_als`` with block counts for ``train``, whose ids are dense indices, unless ``params`` give them."""
+    ids = [params.get("user_col", "user_no"), params.get("item_col", "business_no")]
+    ratings, *last = train.agg(F.count("*"), *map(F.max, ids)).first()
+    if not ratings:
         raise ValueError("cannot train a factor model on an empty training set")
     ensure_checkpoint_dir(train.sparkSession)
-    return make_als(**params).fit(train)
+    return make_als(**{**block_counts(ratings, *(int(n or 0) + 1 for n in last)), **params})
+
+
+def fit_als(train: DataFrame, **params) -> ALSModel:
+    """Fit explicit ALS on ``train``; ``params`` are those of ``make_als``."""
+    return sized_als(train, **params).fit(train)
 
 
 def factor_tables(model: ALSModel | PipelineModel) -> tuple[DataFrame, DataFrame]:
@@ -172,8 +191,7 @@ def tune_als(
 
 def fit_chain(train: DataFrame, **params) -> PipelineModel:
     """Fit ALS as the only stage of a pipeline; indexing stays outside the chain."""
-    ensure_checkpoint_dir(train.sparkSession)
-    return Pipeline(stages=[make_als(**params)]).fit(train)
+    return Pipeline(stages=[sized_als(train, **params)]).fit(train)
 
 
 def _cholesky_solve(df: DataFrame, rank: int, reg_param: float) -> DataFrame:

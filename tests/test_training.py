@@ -144,3 +144,18 @@ def test_factor_table_scoring_and_top_k_match_mllib(spark):
     assert mine.keys() == ref.keys()
     for u in ref:
         assert sorted(mine[u], reverse=True) == pytest.approx(sorted(ref[u], reverse=True), rel=1e-5)
+
+
+def test_block_counts_follow_the_data(spark, data_root, monkeypatch):
+    assert training.block_counts(10**11, 2 * 10**9, 10**6) == {"num_user_blocks": 5000, "num_item_blocks": 5000}
+    assert training.block_counts(100, 10, 10**8) == {"num_user_blocks": 10, "num_item_blocks": 20}
+    monkeypatch.setattr(training, "BLOCK_RATINGS", 20)
+    made, make_als = [], training.make_als
+    monkeypatch.setattr(training, "make_als", lambda **params: made.append(params) or make_als(**params))
+    from ratingsrec.plans import queries
+
+    n = queries.split_reviews(spark, f"{data_root}/sf0.001").where("subset = 'train'").count()
+    for query in (queries.als_fit, queries.als_fit_nonnegative, queries.chained_model_score):
+        query(spark, f"{data_root}/sf0.001")
+    assert made[0]["num_user_blocks"] == made[0]["num_item_blocks"] == -(-n // 20) > 10
+    assert len(made) == 3 and all(m["num_user_blocks"] > 10 for m in made)
