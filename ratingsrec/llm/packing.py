@@ -14,14 +14,14 @@ import os
 import re
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingsrec.llm.common import distinct_words, gathered, running_totals, written
@@ -87,17 +87,15 @@ class WordTokenizer:
         return ids[gathered(at[both].ravel(), size[both].ravel())], np.concatenate([[0], np.cumsum(size[both].sum(axis=1))])
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """(doc_id, piece, start, length, ids): every document's token ids and a separator, cut into pieces.
+Batches = Iterator[pa.RecordBatch]
 
-    Only documents longer than ``capacity`` are cut, and only their last piece is shorter.  ``ids`` holds little-endian
-    unsigned 32-bit ids.  A null text counts as empty and gives the separator alone.  ``tokenizer_file`` defaults to
-    ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names; its content travels with the tasks.
-    """
+
+def piece_cutter(spark: SparkSession, tokenizer_file: str | None, capacity: int) -> Callable[[Batches], Batches]:
+    """What turns a task's batches of (doc_id, text) into those of ``token_pieces``."""
     source = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text()
-    shared = docs.sparkSession.sparkContext.broadcast(source)
+    shared = spark.sparkContext.broadcast(source)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         tokenizer = WordTokenizer(shared.value)
         end = np.uint32(SEPARATOR).tobytes()
@@ -123,9 +121,20 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
                     ["doc_id", "piece", "start", "length", "ids"],
                 )
 
+    return cut
+
+
+def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+    """(doc_id, piece, start, length, ids): every document's token ids and a separator, cut into pieces.
+
+    Only documents longer than ``capacity`` are cut, and only their last piece is shorter.  ``ids`` holds little-endian
+    unsigned 32-bit ids.  A null text counts as empty and gives the separator alone.  Rows that repeat a doc_id are cut each.
+    ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names; its content travels with the
+    tasks.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, piece int, start long, length long, ids binary"
+        piece_cutter(docs.sparkSession, tokenizer_file, capacity), f"doc_id {kind}, piece int, start long, length long, ids binary"
     )
 
 
@@ -143,7 +152,7 @@ def cover(lengths: np.ndarray, wanted: np.ndarray, prices: np.ndarray, capacity:
     """How often to use which pattern, as fractions, so that every length is covered exactly.
 
     Each pattern starts with the longest piece left and is completed to the highest price that the knapsack table promises.
-    Of lengths that lead there equally, the one with most pieces left comes next.  A pattern is used until one of its
+    Of lengths that lead there equally, the longest comes next.  A pattern is used until one of its
     lengths runs out, and the table is made anew whenever a quarter of the lengths has.
     """
     used: Counter[Pattern] = Counter()
@@ -156,7 +165,7 @@ def cover(lengths: np.ndarray, wanted: np.ndarray, prices: np.ndarray, capacity:
                 value = np.where(left[:n] > 0, best[room - lengths[:n]] + prices[:n], -1.0)
                 if (most := value.max()) < 0:
                     break
-                k = int(np.where(value >= most - 1e-6, left[:n], -1.0).argmax())
+                k = int(np.flatnonzero(value >= most - 1e-6)[-1])
                 held[k] += 1
                 room -= int(lengths[k])
             times = min(left[k] / copies for k, copies in held.items())
@@ -271,14 +280,16 @@ def sequences(packed: DataFrame) -> DataFrame:
     return parts.select("sequence_id", joined.alias("ids"), pieces.alias("pieces"))
 
 
-def filled_sequences(pieces: DataFrame, capacity: int = CAPACITY, tokens: int = RANGE) -> DataFrame:
-    """(sequence_id, ids, pieces): sequences packed within each range of about ``tokens`` tokens, in the given order.
+def filled_sequences(
+    docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY, tokens: int = RANGE
+) -> DataFrame:
+    """(sequence_id, ids, pieces): the pieces of ``token_pieces`` packed within each range of about ``tokens`` tokens.
 
-    ``pieces`` holds (doc_id, piece, start, length, ids).  No piece leaves its range, so documents that are near each other
-    stay so and nothing is shuffled; each range ends with a part-filled sequence or two.  A sequence stands where its
-    first piece does, and lists its pieces' other columns.
+    No piece leaves its range, so documents that are near each other stay so and nothing is shuffled; each range ends with
+    a part-filled sequence or two.  A sequence stands where its first piece does, and lists its pieces' other columns.
     """
-    kind = pieces.schema["doc_id"].dataType.simpleString()
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    cut = piece_cutter(docs.sparkSession, tokenizer_file, capacity)
 
     def pack_range(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches).combine_chunks()
@@ -308,7 +319,7 @@ def filled_sequences(pieces: DataFrame, capacity: int = CAPACITY, tokens: int =
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
+        for batch in cut(batches):  # in the same worker, which holds the memory of one
             held.append(batch)
             size += pc.sum(batch.column("length")).as_py() or 0
             if size >= tokens:
@@ -317,7 +328,6 @@ def filled_sequences(pieces: DataFrame, capacity: int = CAPACITY, tokens: int =
         if size:
             yield from pack_range(held)
 
-    columns = pieces.select("doc_id", "piece", "start", "length", "ids")
     part = f"struct<doc_id: {kind}, piece: int, start: long, length: long, offset: long>"
-    packed = columns.mapInArrow(pack, f"ids binary, pieces array<{part}>")
+    packed = docs.select("doc_id", "text").mapInArrow(pack, f"ids binary, pieces array<{part}>")
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "ids", "pieces")
