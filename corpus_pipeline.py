@@ -45,7 +45,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     A document that is sent twice has two rows here, so every row gets a number, ``copy``, that keeps their pieces apart.
     """
     copies = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("copy")).alias("doc_id"), "text")
-    packed = packing.filled_sequences(packing.token_pieces(copies))
+    packed = packing.filled_sequences(copies)
     flat = lambda p: F.struct(p["doc_id"]["doc_id"].alias("doc_id"), p["doc_id"]["copy"].alias("copy"), *(
         p[c].alias(c) for c in ("piece", "start", "length", "offset")
     ))
