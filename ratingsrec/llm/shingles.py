@@ -12,7 +12,7 @@ Frequent shingles are those that a fixed share of all documents has, so there is
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +36,11 @@ COMPARED = 1000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, of which a task describes at most 2,000 at a time."""
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows, so many at a time, which bounds what a task holds."""
     for batch in batches:
-        for k in range(0, len(batch), 2000):
-            yield batch.slice(k, 2000)
+        for k in range(0, len(batch), rows):
+            yield batch.slice(k, rows)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -147,8 +147,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
     # A shingle that one document in ONE_IN has is as frequent in some task's share of the documents.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            each = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(1), words)])
+        for batch in slices(batches, 2000):
+            each = np.concatenate([s for part in slices([batch]) for s in shingle_sets(part.column(1), words)])
             found, n = np.unique(each, return_counts=True)
             often = n * ONE_IN >= len(batch)
             often &= n > 1
