@@ -12,9 +12,18 @@ from pyspark.sql import functions as F
 from ratingsrec.llm import languages, mixing, packing, repeats, shingles
 from ratingsrec.llm.common import written
 
+#: Bytes of documents that a task hands to Python at a time.  Documents differ much in length, so a number of rows bounds nothing.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Set the session's size of Arrow batches; what a task held at its peak stays with the executor for later stages."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be identified: those without a letter."""
+    bound_batches(spark)
     profiles = languages.learn_profiles(docs)
     rest = [c for c in docs.columns if c not in ("doc_id", "text")]
     held = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
@@ -24,12 +33,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of similar ones."""
+    bound_batches(spark)
     first = shingles.similar_documents(docs).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document, or the same one, already has."""
+    bound_batches(spark)
     return counted(repeats.cleaned(docs))
 
 
@@ -44,6 +55,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     The documents come in training order, in which the sources alternate; packing within short ranges of it keeps that.
     A document that is sent twice has two rows here, so every row gets a number, ``copy``, that keeps their pieces apart.
     """
+    bound_batches(spark)
     copies = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("copy")).alias("doc_id"), "text")
     packed = packing.filled_sequences(copies)
     flat = lambda p: F.struct(p["doc_id"]["doc_id"].alias("doc_id"), p["doc_id"]["copy"].alias("copy"), *(
