@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsrec.operators import backtest, encoding, enrich, metrics, scoring, similar, topk, training
+from ratingsrec.operators import backtest, encoding, enrich, friends, metrics, scoring, similar, topk, training
 from ratingsrec.plans import jobs
 from ratingsrec.plans.layout import table_path
 from ratingsrec.plans.stages import JOB_SPLIT, SEED, TUNED_JOB_SPLIT, dimensions, prepare, sampled_from, valid_from
@@ -453,6 +453,31 @@ def similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+FRIEND_RECOMMENDATIONS_SQL = (
+    f"WITH {CURRENT_CTE}, likes AS (SELECT DISTINCT user_id, business_id FROM current WHERE stars > 2),"
+    " n AS (SELECT business_id, count(*) AS n_likes FROM likes GROUP BY business_id),"
+    " named AS (SELECT DISTINCT user_id, friend FROM (SELECT user_id, unnest(friends) AS friend FROM users) WHERE friend <> user_id),"
+    " found AS (SELECT f.user_id, l.business_id, count(*) AS n_friends FROM named f JOIN likes l ON f.friend = l.user_id GROUP BY ALL),"
+    " ranked AS (SELECT f.user_id, row_number() OVER (PARTITION BY f.user_id ORDER BY n_friends DESC, n_likes DESC, business_id) AS rank,"
+    " business_id, b.name, n_friends, n_likes FROM found f JOIN n USING (business_id) JOIN businesses b USING (business_id)"
+    " WHERE b.is_open = 1 AND NOT EXISTS (SELECT 1 FROM current c WHERE c.user_id = f.user_id AND c.business_id = f.business_id))"
+    " SELECT user_id, CAST(rank AS INTEGER), business_id, name, n_friends, n_likes FROM ranked WHERE rank <= 3"
+)
+
+
+def friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user the three open businesses that most of their friends like and they have not reviewed."""
+    rated = current_ratings(spark, data_dir).select(F.col("user_id").alias("user"), F.col("business_id").alias("item"), "stars")
+    rated = materialize(rated, "current_ratings")
+    businesses = readers.read_businesses(spark, table_path(data_dir, "businesses"))
+    offered = businesses.where("is_open = 1").select(F.col("business_id").alias("item"), F.col("name").alias("business_name"))
+    named = friends.friendships(readers.read_users(spark, table_path(data_dir, "users")))
+    found = friends.liked_by_friends(named, metrics.filter_relevant(rated), rated, offered)
+    return found.join(offered, "item").select(
+        F.col("user").alias("user_id"), "rank", F.col("item").alias("business_id"), "business_name", "n_friends", "n_likes"
+    )
+
+
 def offset_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the job that fits factors to what user and business averages leave over."""
     return jobs.offset_recommend_job(spark, *_paths(data_dir), work_dir(spark, "offset_recommend_job"))[1]

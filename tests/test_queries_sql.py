@@ -34,6 +34,7 @@ SQL_QUERIES = [
     "mean_baseline_rmse",
     "cold_start_counts",
     "similar_businesses",
+    "friend_recommendations",
 ]
 
 
