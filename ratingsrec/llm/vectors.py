@@ -18,8 +18,10 @@ from ratingsrec.llm.common import connected_components, written
 COSINE = 0.98
 #: Rows on each side of a tile.
 TILE = 2048
-#: Distinct vectors for each pivot, and the most pivots that are used (they go to every task).
-PER_PIVOT, MAX_PIVOTS = 20_000, 4096
+#: Vectors that pivots are chosen from, and how many of a label's it takes for each of its pivots.
+SAMPLE, PER_PIVOT = 4096, 8
+#: Most cells that a vector may be copied to on average, measured on the sample.  It decides the number of pivots.
+COPIES = 4
 
 NEIGHBOURS = 20
 #: Projections of the collision index, and the share of them that must collide before a vector is verified.
@@ -64,17 +66,50 @@ def tiles(first: DataFrame, second: DataFrame, keys: list[str], size: int = TILE
     return a.unionByName(b).drop("_na", "_nb")
 
 
+def near_pivots(rows: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which pivots' cells each row must be in, and the number of its nearest pivot, its home.  All are unit vectors.
+
+    A vector with its home at pivot p lies on p's side of the plane halfway between p and the row's own home.  By the
+    triangle inequality it can be within ``radius`` of the row only if that plane is.
+    """
+    apart = np.maximum(0, 2 - 2 * rows @ pivots.T)  # squared distances
+    home = apart.argmin(axis=1)
+    between = np.sqrt(np.maximum(0, 2 - 2 * pivots @ pivots.T))[home]
+    return apart - apart.min(axis=1, keepdims=True) <= 2 * radius * between + 1e-9, home
+
+
+def spread_out(rows: np.ndarray, n: int) -> np.ndarray:
+    """``n`` of the rows, each as far as possible from those before it, so that clusters get a pivot of their own first."""
+    picked, nearest = [0], rows @ rows[0]
+    while len(picked) < n:
+        picked.append(int(nearest.argmin()))
+        nearest = np.maximum(nearest, rows @ rows[picked[-1]])
+    return rows[picked]
+
+
+def choose_pivots(distinct: DataFrame, radius: float) -> dict[int, np.ndarray]:
+    """Pivots of each label: as many, doubling, as leave a vector in no more than ``COPIES`` cells on average.
+
+    In many dimensions most vectors are near most planes, and more pivots would multiply the table instead of parting it.
+    A label without pivots is one cell.
+    """
+    some = distinct.select("label", "embedding").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()
+    labels, chosen = some.column("label").to_numpy(), {}
+    for label in np.unique(labels):
+        rows = unit(matrix(some.column("embedding").take(pa.array(np.flatnonzero(labels == label)))))
+        pivots = spread_out(rows, max(1, len(rows) // PER_PIVOT))
+        for n in (2**k for k in range(1, len(pivots).bit_length())):
+            if near_pivots(rows, pivots[:n], radius)[0].sum(axis=1).mean() <= COPIES:
+                chosen[label.item()] = pivots[:n]
+    return chosen
+
+
 def cells(distinct: DataFrame, radius: float) -> DataFrame:
     """``distinct`` (id, label, copies, embedding) with ``cell`` and ``home``: one home row each, and boundary copies.
 
-    A vector's home is the nearest pivot of its label.  If another vector within ``radius`` has its home at pivot p, the
-    triangle inequality puts p at most 2 * radius farther away than the own home, so copies go to all such cells.
+    A vector's home is the nearest pivot of its label.  Copies go to all cells whose vectors can be within ``radius``.
     """
-    pivots = min(MAX_PIVOTS, distinct.count() // PER_PIVOT)
-    chosen: dict[int, list] = {}
-    for r in distinct.orderBy(F.xxhash64("id"), "id").select("label", "embedding").limit(pivots).collect():
-        chosen.setdefault(r.label, []).append(r.embedding)
-    shared = distinct.sparkSession.sparkContext.broadcast({k: unit(np.array(v, float)) for k, v in chosen.items()})
+    shared = distinct.sparkSession.sparkContext.broadcast(choose_pivots(distinct, radius))
 
     def place(batches):
         for batch in batches:
@@ -86,9 +121,7 @@ def cells(distinct: DataFrame, radius: float) -> DataFrame:
                 if centres is None:
                     near, nearest = np.ones((len(at), 1), bool), np.zeros(len(at), int)
                 else:
-                    own = unit(matrix(batch.column("embedding").take(pa.array(at))))
-                    apart = np.sqrt(np.maximum(0, 2 - 2 * own @ centres.T))
-                    near, nearest = apart <= apart.min(axis=1, keepdims=True) + 2 * radius + 1e-9, apart.argmin(axis=1)
+                    near, nearest = near_pivots(unit(matrix(batch.column("embedding").take(pa.array(at)))), centres, radius)
                 row, column = np.nonzero(near)
                 rows.append(at[row]), cell.append(column), home.append(column == nearest[row])
             if rows:

@@ -21,9 +21,10 @@ def sample():
     return x, [None if i % 50 == 7 else int(i % 3) for i in range(len(x))]
 
 
-def test_links_match_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("copies", [1, 4, 1000])
+def test_links_match_all_pairs(spark, monkeypatch, copies):
     monkeypatch.setattr(vectors, "TILE", 64)
-    monkeypatch.setattr(vectors, "PER_PIVOT", 20)
+    monkeypatch.setattr(vectors, "COPIES", copies)
     x, labels = sample()
     rows = [(i, v.tolist(), label) for i, (v, label) in enumerate(zip(x, labels))]
     rows += [(1000 + i, v, 1) for i, v in enumerate(BAD)]
@@ -40,6 +41,21 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(1000, 1005))
 
 
+def test_cells_part_clusters_and_keep_copies_few(spark):
+    """Vectors in tight clusters get many cells and few copies; random ones of many dimensions get few cells."""
+    rng = np.random.default_rng(5)
+    clustered = rng.standard_normal((20, 64))[rng.integers(0, 20, 1500)] + rng.standard_normal((1500, 64)) * 0.02
+    rows = [(i, v.tolist(), int(i < 1500)) for i, v in enumerate(np.concatenate([clustered, rng.standard_normal((1500, 64))]))]
+    distinct = table(spark, rows).select(F.col("vec_id").alias("id"), "label", F.lit(1).alias("copies"), "embedding")
+    got = vectors.cells(distinct, 0.2).groupBy("label").agg(
+        F.count("*").alias("rows"), F.count_if("home").alias("homes"), F.count_distinct("cell").alias("cells")
+    )
+    random, tight = sorted(got.collect())
+    assert random.homes == tight.homes == 1500
+    assert random.cells > 1 and random.rows <= 1.1 * vectors.COPIES * 1500
+    assert tight.cells >= 16 and tight.rows <= 1.1 * vectors.COPIES * 1500
+
+
 def test_search_recall_and_order(spark):
     rng = np.random.default_rng(4)
     x = (rng.standard_normal((3000, 32)) * rng.uniform(0.5, 1.5, (3000, 1))).astype(np.float32)
