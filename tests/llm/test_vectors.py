@@ -121,3 +121,17 @@ def test_few_and_no_rows(spark):
     assert vectors.nearest(df.where("vec_id = 0"), df).count() == 4
     assert vectors.nearest(df, df.where("false")).count() == 0
     assert vectors.near_duplicates(df.where("false")).count() == 0
+
+
+def test_best_rows_of_many_queries_at_once():
+    """Copies tie, some candidates are ruled out, and a row with too few candidates gets fewer."""
+    rng = np.random.default_rng(8)
+    x, q = rng.integers(-2, 3, (3000, 4)).astype(float), rng.integers(-2, 3, (50, 4)).astype(float)
+    ids = rng.permutation(3000)
+    scores = q @ x.T
+    scores[rng.random(scores.shape) < 0.3] = -np.inf
+    scores[7, 5:] = -np.inf
+    row, near, score = vectors.best_rows(q, x, ids, scores, 20)
+    for n in range(50):
+        best = [i for i in np.lexsort((ids, -scores[n])) if scores[n, i] > -np.inf][:20]
+        assert near[row == n].tolist() == ids[best].tolist() and score[row == n].tolist() == scores[n, best].tolist()
