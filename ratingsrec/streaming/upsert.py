@@ -13,8 +13,8 @@ the number of current reviews of that pair with stars above a threshold, if
 there is one, and the sum of their stars.  A batch
 changes only the reviews it touches, so the state moves by the difference
 between those reviews' rows before and after the merge.  The state is
-versioned like the table, and a user's set is the businesses whose count is
-positive.  Because the state is keyed by pair, a user with a huge history is
+versioned like the table: a version holds these differences, readers add them
+up, and a user's set is the businesses whose count is positive.  Because the state is keyed by pair, a user with a huge history is
 spread over many tasks.
 
 A user's vector solves the normal equations of their current ratings against
@@ -36,8 +36,7 @@ from ratingsrec.operators.encoding import lookup_index
 from ratingsrec.operators.metrics import RELEVANCE_THRESHOLD
 from ratingsrec.operators.training import solve_side
 from ratingsrec.sources.ingest import valid_reviews
-from ratingsrec.sources.upsert import committed_versions, filesystem, next_version, read_version, upsert_into, version_path
-from ratingsrec.sources.writers import write_table
+from ratingsrec.sources.upsert import committed_versions, filesystem, latest_per_key, next_version, read_parts, upsert_into, write_version
 
 PAIR_STATE_SCHEMA = T.StructType(
     [
@@ -49,45 +48,48 @@ PAIR_STATE_SCHEMA = T.StructType(
 )
 
 
-def _pair_parts(rows: DataFrame, sign: int, threshold: float | None) -> DataFrame:
+def _pair_parts(records: DataFrame, sign: int, threshold: float | None) -> DataFrame:
+    """What the latest of ``records`` of every review add to the state."""
+    rows = latest_per_key(records.select("review_id", "ingested_at", "user_id", "business_id", "stars"))
     counted = rows if threshold is None else rows.where(F.col("stars") > F.lit(threshold))
     return counted.select("user_id", "business_id", F.lit(sign).cast("bigint").alias("n"), (sign * F.col("stars")).alias("stars"))
 
 
 def _pair_sums(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("user_id", "business_id").agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"))
+    sums = parts.groupBy("user_id", "business_id").agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"))
+    return sums.where((F.col("n") != 0) | (F.col("stars") != 0))
 
 
 def update_pair_state(
     spark: SparkSession,
     state: str,
-    before: DataFrame | None,
-    after: DataFrame,
+    table: str,
     touched: DataFrame,
     version: int,
-    before_version: int,
     threshold: float | None = RELEVANCE_THRESHOLD,
-) -> DataFrame:
-    """Write version ``version`` of the pair counts after a merge and return it.
+) -> None:
+    """Write version ``version`` of the pair counts after the merge that wrote the same version of ``table``.
 
-    ``before`` (version ``before_version``) and ``after`` are the
-    current-reviews table around the merge; ``touched`` holds the review_ids the batch carried.
+    ``touched`` holds the review_ids that the merge carried.
     """
-    known, previous = read_version(spark, state, below=version, schema=PAIR_STATE_SCHEMA)
+    before_version, before = read_parts(spark, table, below=version)
+    _, after = read_parts(spark, table, below=version + 1)
+    known, previous = read_parts(spark, state, below=version, schema=PAIR_STATE_SCHEMA)
     if previous is None or known != before_version:
         # The table moved on without the state: count the whole table anew.
-        return _write_state(spark, _pair_sums(_pair_parts(after, 1, threshold)), state, version)
+        write_version(_pair_sums(_pair_parts(after, 1, threshold)), state, version, _pair_sums, whole=True)
+        return
     ids = touched.select("review_id").distinct()
-    delta = _pair_parts(after.join(ids, "review_id", "left_semi"), 1, threshold)
-    if before is not None:
-        delta = delta.unionByName(_pair_parts(before.join(ids, "review_id", "left_semi"), -1, threshold))
-    return _write_state(spark, _pair_sums(previous.unionByName(delta)).where(F.col("n") > 0), state, version)
+    sides = [_pair_parts(rows.join(ids, "review_id", "left_semi"), sign, threshold) for rows, sign in ((after, 1), (before, -1))]
+    write_version(_pair_sums(sides[0].unionByName(sides[1])), state, version, _pair_sums)
 
 
-def _write_state(spark: SparkSession, counts: DataFrame, state: str, version: int) -> DataFrame:
-    path = version_path(state, version)
-    write_table(counts, path)
-    return spark.read.schema(PAIR_STATE_SCHEMA).parquet(path)
+def read_pair_state(spark: SparkSession, state: str) -> DataFrame:
+    """(user_id, business_id, n, stars) of all pairs with current reviews that count, from the latest version."""
+    _, parts = read_parts(spark, state, schema=PAIR_STATE_SCHEMA)
+    if parts is None:
+        return spark.createDataFrame([], PAIR_STATE_SCHEMA)
+    return _pair_sums(parts).where(F.col("n") > 0)
 
 
 def relevant_sets_from_state(pairs: DataFrame) -> DataFrame:
@@ -132,10 +134,9 @@ def start_upsert(
         version = batch_version(spark, table, checkpoint, batch_id)
         batch.persist()
         try:
-            before_version, before = read_version(spark, table, below=version)
-            after = upsert_into(spark, table, batch, quarantine, version=version)
+            upsert_into(spark, table, batch, quarantine, version=version)
             if pair_state is not None:
-                update_pair_state(spark, pair_state, before, after, valid_reviews(batch), version, before_version, threshold)
+                update_pair_state(spark, pair_state, table, valid_reviews(batch), version, threshold)
         finally:
             batch.unpersist()
 
@@ -146,10 +147,7 @@ def start_upsert(
 
 def read_relevant_sets(spark: SparkSession, pair_state: str) -> DataFrame:
     """The users' current relevant sets from the latest pair-count version."""
-    _, pairs = read_version(spark, pair_state, schema=PAIR_STATE_SCHEMA)
-    if pairs is None:
-        pairs = spark.createDataFrame([], PAIR_STATE_SCHEMA)
-    return relevant_sets_from_state(pairs)
+    return relevant_sets_from_state(read_pair_state(spark, pair_state))
 
 
 def read_user_factors(
@@ -160,9 +158,7 @@ def read_user_factors(
     ``pair_state`` is kept without a threshold, ``business_dict`` translates business ids, and ``business_factors``
     holds (id, features).  A business's share of the pairs falls with its index, so the lookups can split it.
     """
-    _, pairs = read_version(spark, pair_state, schema=PAIR_STATE_SCHEMA)
-    if pairs is None:
-        pairs = spark.createDataFrame([], PAIR_STATE_SCHEMA)
+    pairs = read_pair_state(spark, pair_state)
     numbered = lookup_index(pairs, business_dict.select("business_id", "business_no"), "business_id", "business_no")
     solved = solve_side(numbered, business_factors, "business_no", "user_id", "stars", reg_param, count_col="n")
     return solved.select(F.col("id").alias("user_id"), F.col("n").alias("n_reviews"), "features")

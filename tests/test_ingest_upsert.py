@@ -67,3 +67,14 @@ def test_upsert_latest_valid_version_wins_in_any_order(spark, scratch):
     replay = upsert.upsert_into(spark, other, _frame(spark, first), None)
     assert sorted(replay.collect()) == sorted(current.collect())
     assert upsert.committed_versions(spark, table) == [1, 2]
+
+
+def test_a_merge_writes_its_own_records_only(spark, scratch, monkeypatch):
+    """Rewriting the table for every merge would take its size in disk each time; now and then it is put together."""
+    monkeypatch.setattr(upsert, "MERGED", 3)
+    table, rows = f"{scratch}/current", [_review(f"r{n}", "u1", "b1", 3.0, 1) for n in range(50)]
+    upsert.upsert_into(spark, table, _frame(spark, rows))
+    for n in range(4):
+        current = upsert.upsert_into(spark, table, _frame(spark, [_review(f"r{n}", "u2", "b1", 5.0, 2)]))
+        assert current.count() == 50 and current.where("stars = 5").count() == n + 1
+    assert [spark.read.parquet(f"{table}/v={v}").count() for v in range(1, 6)] == [50, 1, 1, 50, 1]
