@@ -121,3 +121,23 @@ def test_approx_top_k_recall_grows_with_the_catalogue(spark, n_items):
     third = np.sort(x @ y.T, axis=1)[:, -3]
     assert len(got) == 900
     assert sum(r["score"] >= third[r["user_no"]] - 1e-4 for r in got) / 900 >= 0.9
+
+
+def test_search_leaves_out_boxes_that_cannot_matter():
+    """Every user gets their exact best items, though few of the products are computed."""
+    rng = np.random.default_rng(6)
+    ids, y, x = rng.permutation(30_000), rng.normal(size=(30_000, 3)).round(1), rng.normal(size=(200, 3))
+    boxes, looked_at = topk.ItemBoxes(ids, y), []
+
+    class Counted(list):
+        def __getitem__(self, n):
+            looked_at.append(n)
+            return super().__getitem__(n)
+
+    boxes.vectors = Counted(boxes.vectors)
+    for user in x:
+        found, scores = boxes.search(user[None], 5)
+        exact = (user[None] @ y.T).astype(np.float32)[0]
+        assert np.allclose(scores[0], np.sort(exact)[::-1][:5])
+        assert np.allclose(exact[np.argsort(ids)][found[0]], scores[0])
+    assert len(looked_at) < 0.1 * len(x) * len(boxes.ids)
