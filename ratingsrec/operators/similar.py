@@ -10,6 +10,9 @@ Such users make no pairs:
   class.  A class has the same best partners for all its members, and of every other class only the first few by id can be
   among them, so classes are compared instead of items.
 
+Pairs are by far the most rows.  They hold only the items' numbers, which follow the order of the ids, until each item has
+its best partners.
+
 The result is exact whatever number of likes makes a user heavy.
 """
 
@@ -18,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingsrec.operators.encoding import global_position, lookup_by_index
 from ratingsrec.sources.writers import materialize
 
 #: Likes of a user beyond which no pairs are made for them.
@@ -39,6 +43,8 @@ def similar_items(likes: DataFrame, k: int = 3, heavy_likes: int = HEAVY_LIKES)
     ``likes`` holds (user, item) without nulls; repeated rows count once.  Items that share no user are not similar.
     """
     likes = materialize(likes.select("user", "item").distinct(), "likes")
+    names = global_position(likes.select("item").distinct(), [F.col("item").asc()], "no").select(F.col("no").cast("int").alias("no"), "item")
+    likes = materialize(likes.join(names, "item").select("user", F.col("no").alias("item")), "numbered_likes")
     heavy = likes.groupBy("user").count().where(F.col("count") > heavy_likes).select("user", F.lit(True).alias("heavy"))
     likes = likes.join(heavy, "user", "left")
     items = materialize(
@@ -47,22 +53,25 @@ def similar_items(likes: DataFrame, k: int = 3, heavy_likes: int = HEAVY_LIKES)
         ),
         "items",
     )
-    light = materialize(likes.where("heavy is null").select("user", "item").join(items, "item"), "light_likes")
-    found = _pairs_of_light_users(light).unionByName(_pairs_of_heavy_users(items.where("size(heavies) > 0"), k))
+    found = _pairs_of_light_users(likes.where("heavy is null").select("user", "item"), items).unionByName(_pairs_of_heavy_users(items.where("size(heavies) > 0"), k))
     # A pair can come both ways; the count with light users is the whole one.
     best = found.groupBy("item", "similar").agg(F.max("n_common").alias("n_common"), F.max("similarity").alias("similarity"))
-    return _first_k(best, ["item"], k, "similar").select("item", "rank", "similar", "n_common", "similarity")
+    ranked = _first_k(best, ["item"], k, "similar").withColumnsRenamed({"item": "x", "similar": "y"})
+    named = ranked.join(names.withColumnRenamed("no", "x"), "x").join(names.select(F.col("no").alias("y"), F.col("item").alias("similar")), "y")
+    return named.select("item", "rank", "similar", "n_common", "similarity")
 
 
-def _pairs_of_light_users(light: DataFrame) -> DataFrame:
+def _pairs_of_light_users(light: DataFrame, items: DataFrame) -> DataFrame:
     """Every ordered pair that shares a light user, with all users it shares."""
-    a, b = (light.select("user", F.struct("item", "n", "heavies").alias(side)) for side in "ab")
     pairs = (
-        a.join(b, "user")
-        .where("a.item < b.item")
-        .groupBy(F.col("a.item").alias("x"), F.col("b.item").alias("y"))
-        .agg(F.count("*").alias("light"), F.first("a").alias("a"), F.first("b").alias("b"))
+        light.withColumnRenamed("item", "x")
+        .join(light.withColumnRenamed("item", "y"), "user")
+        .where("x < y")
+        .groupBy("x", "y")
+        .agg(F.count("*").alias("light"))
     )
+    for number, side in ("xa", "yb"):
+        pairs = lookup_by_index(pairs, items.select(F.col("item").alias(number), F.struct("n", "heavies").alias(side)), number)
     common = F.col("light") + F.size(F.array_intersect("a.heavies", "b.heavies"))
     counted = pairs.select("x", "y", common.alias("n_common"), _similarity(common, F.col("a.n"), F.col("b.n")).alias("similarity"))
     both = F.explode(F.array(F.struct(F.col("x").alias("item"), F.col("y").alias("similar")), F.struct(F.col("y").alias("item"), F.col("x").alias("similar"))))

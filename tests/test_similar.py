@@ -41,3 +41,10 @@ def test_a_heavy_user_makes_no_pairs(spark):
 
 def test_no_likes(spark):
     assert similar.similar_items(spark.createDataFrame([], "user string, item string")).count() == 0
+
+
+def test_pairs_hold_numbers_only(spark):
+    """There are far more pairs than items, so ids and lists of users must not travel with them."""
+    rows = spark.createDataFrame([("u1", "b1"), ("u1", "b2"), ("u2", "b1")], "user string, item string")
+    plan = similar.similar_items(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(x#" in plan and "partial_first(a#" not in plan
