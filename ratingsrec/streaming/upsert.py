@@ -35,8 +35,17 @@ from pyspark.sql.streaming import StreamingQuery
 from ratingsrec.operators.encoding import lookup_index
 from ratingsrec.operators.metrics import RELEVANCE_THRESHOLD
 from ratingsrec.operators.training import solve_side
-from ratingsrec.sources.ingest import valid_reviews
-from ratingsrec.sources.upsert import committed_versions, filesystem, latest_per_key, next_version, read_parts, upsert_into, write_version
+from ratingsrec.sources.schemas import REVIEW_SCHEMA
+from ratingsrec.sources.upsert import (
+    committed_versions,
+    filesystem,
+    latest_per_key,
+    next_version,
+    read_parts,
+    upsert_into,
+    version_path,
+    write_version,
+)
 
 PAIR_STATE_SCHEMA = T.StructType(
     [
@@ -48,11 +57,15 @@ PAIR_STATE_SCHEMA = T.StructType(
 )
 
 
-def _pair_parts(records: DataFrame, sign: int, threshold: float | None) -> DataFrame:
+#: What decides on a review's current row, and what that row adds to the state.
+PAIR_FIELDS = ("ingested_at", "user_id", "business_id", "stars")
+
+
+def _pair_parts(records: DataFrame, threshold: float | None) -> DataFrame:
     """What the latest of ``records`` of every review add to the state."""
-    rows = latest_per_key(records.select("review_id", "ingested_at", "user_id", "business_id", "stars"))
+    rows = latest_per_key(records.select("review_id", *PAIR_FIELDS))
     counted = rows if threshold is None else rows.where(F.col("stars") > F.lit(threshold))
-    return counted.select("user_id", "business_id", F.lit(sign).cast("bigint").alias("n"), (sign * F.col("stars")).alias("stars"))
+    return counted.select("user_id", "business_id", F.lit(1).cast("bigint").alias("n"), "stars")
 
 
 def _pair_sums(parts: DataFrame) -> DataFrame:
@@ -60,28 +73,31 @@ def _pair_sums(parts: DataFrame) -> DataFrame:
     return sums.where((F.col("n") != 0) | (F.col("stars") != 0))
 
 
+def _changed_parts(before: DataFrame, brought: DataFrame, threshold: float | None) -> DataFrame:
+    """What the state gains and loses by the records ``brought`` to a table that held ``before``."""
+    old, new = (rows.select("review_id", F.struct(*PAIR_FIELDS).alias("row")) for rows in (before, brought))
+    both = old.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
+    reviews = both.groupBy("review_id").agg(F.max(F.when(~F.col("new"), F.col("row"))).alias("was"), F.max("row").alias("now"), F.max("new").alias("new"))
+    moved = reviews.where(F.col("new") & ~F.col("now").eqNullSafe(F.col("was")))
+    signed = lambda sign, row: F.struct(F.lit(sign).cast("bigint").alias("n"), F.col(row).alias("row"))
+    parts = moved.select(F.inline(F.array(signed(1, "now"), signed(-1, "was")))).select("n", "row.*").where("stars is not null")
+    counted = parts if threshold is None else parts.where(F.col("stars") > F.lit(threshold))
+    return counted.select("user_id", "business_id", "n", (F.col("n") * F.col("stars")).alias("stars"))
+
+
 def update_pair_state(
-    spark: SparkSession,
-    state: str,
-    table: str,
-    touched: DataFrame,
-    version: int,
-    threshold: float | None = RELEVANCE_THRESHOLD,
+    spark: SparkSession, state: str, table: str, version: int, threshold: float | None = RELEVANCE_THRESHOLD
 ) -> None:
-    """Write version ``version`` of the pair counts after the merge that wrote the same version of ``table``.
-
-    ``touched`` holds the review_ids that the merge carried.
-    """
+    """Write version ``version`` of the pair counts after the merge that wrote the same version of ``table``."""
     before_version, before = read_parts(spark, table, below=version)
-    _, after = read_parts(spark, table, below=version + 1)
     known, previous = read_parts(spark, state, below=version, schema=PAIR_STATE_SCHEMA)
     if previous is None or known != before_version:
         # The table moved on without the state: count the whole table anew.
-        write_version(_pair_sums(_pair_parts(after, 1, threshold)), state, version, _pair_sums, whole=True)
+        _, after = read_parts(spark, table, below=version + 1)
+        write_version(_pair_sums(_pair_parts(after, threshold)), state, version, _pair_sums, whole=True)
         return
-    ids = touched.select("review_id").distinct()
-    sides = [_pair_parts(rows.join(ids, "review_id", "left_semi"), sign, threshold) for rows, sign in ((after, 1), (before, -1))]
-    write_version(_pair_sums(sides[0].unionByName(sides[1])), state, version, _pair_sums)
+    brought = spark.read.schema(REVIEW_SCHEMA).parquet(version_path(table, version))
+    write_version(_pair_sums(_changed_parts(before, brought, threshold)), state, version, _pair_sums)
 
 
 def read_pair_state(spark: SparkSession, state: str) -> DataFrame:
@@ -135,10 +151,10 @@ def start_upsert(
         batch.persist()
         try:
             upsert_into(spark, table, batch, quarantine, version=version)
-            if pair_state is not None:
-                update_pair_state(spark, pair_state, table, valid_reviews(batch), version, threshold)
         finally:
             batch.unpersist()
+        if pair_state is not None:
+            update_pair_state(spark, pair_state, table, version, threshold)
 
     writer = records.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -8,7 +8,7 @@ import numpy as np
 
 from ratingsrec.operators.encoding import build_dictionary
 from ratingsrec.sources.schemas import REVIEW_SCHEMA
-from ratingsrec.sources.upsert import read_current, upsert_into
+from ratingsrec.sources.upsert import committed_versions, read_current, upsert_into
 from ratingsrec.streaming import ingest, score, upsert
 from ratingsrec.streaming.sources import review_stream
 
@@ -58,6 +58,19 @@ def test_upsert_stream_and_relevant_sets(spark, scratch):
     assert sets[1] == {"u1": ["b2"], "u2": ["b1"]}
 
 
+def test_many_landed_files_make_one_batch(spark, scratch):
+    for rows in (BATCH_1, BATCH_2, [_r("r5", "u3", "b1", 5.0, 4)]):
+        _land(spark, f"{scratch}/landing", rows)
+    start = lambda: upsert.start_upsert(review_stream(spark, f"{scratch}/landing"), f"{scratch}/t", f"{scratch}/q", f"{scratch}/ckpt", pair_state=f"{scratch}/p")
+    _run(start())
+    assert committed_versions(spark, f"{scratch}/t") == [1]
+    _land(spark, f"{scratch}/landing", [_r("r5", "u3", "b2", 5.0, 5)])
+    _run(start())
+    assert committed_versions(spark, f"{scratch}/t") == [1, 2]
+    sets = {r.user_id: r.relevant for r in upsert.read_relevant_sets(spark, f"{scratch}/p").collect()}
+    assert sets == {"u1": ["b2"], "u2": ["b1"], "u3": ["b2"]}
+
+
 def test_new_stream_keeps_what_the_table_holds(spark, scratch):
     table, pairs = f"{scratch}/t", f"{scratch}/p"
     for rows in ([_r("r7", "u7", "b7", 5.0, 1)], [_r("r8", "u7", "b8", 5.0, 2)]):
