@@ -60,6 +60,14 @@ def test_models_tell_unseen_urls_apart(spark):
     assert all(score(f"http://c.com/{part(news)}") >= threshold > score(f"http://c.com/{part(shop)}") for _ in range(50))
 
 
+def test_every_labelled_url_is_counted(spark):
+    # Addresses made up for the test.
+    rows = spark.range(30_000).selectExpr("concat('http://a.org/fr/', id) as url", "id % 2 = 0 as accepted")
+    accepted, rejected, _ = urls.learn(rows)
+    taught = rows.where("pmod(xxhash64(url), 5) != 0").selectExpr("sum(length(url) + 1)").first()[0]
+    assert accepted.total[""] + rejected.total[""] == taught
+
+
 def test_empty_table(spark):
     assert urls.judge(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
