@@ -78,3 +78,13 @@ def test_a_merge_writes_its_own_records_only(spark, scratch, monkeypatch):
         current = upsert.upsert_into(spark, table, _frame(spark, [_review(f"r{n}", "u2", "b1", 5.0, 2)]))
         assert current.count() == 50 and current.where("stars = 5").count() == n + 1
     assert [spark.read.parquet(f"{table}/v={v}").count() for v in range(1, 6)] == [50, 1, 1, 50, 1]
+
+
+def test_a_merge_neither_shuffles_nor_repeats_texts(spark, scratch, monkeypatch):
+    """Sorting out old records is left to readers, so the disk a merge takes is what its records take."""
+    written, write = [], upsert.write_table
+    monkeypatch.setattr(upsert, "write_table", lambda df, path: (written.append(df), write(df, path)))
+    rows = [_review("r1", "u1", "b1", 2.0, 1), _review("r1", "u1", "b1", 5.0, 3, "edited"), _review("r2", "u2", "b2", 4.0, 1)]
+    current = upsert.upsert_into(spark, f"{scratch}/current", _frame(spark, rows), f"{scratch}/q")
+    assert len(written) == 2 and not any("Exchange" in df._jdf.queryExecution().toString() for df in written)
+    assert sorted((r["review_id"], r["text"]) for r in current.collect()) == [("r1", "edited"), ("r2", "t")]
