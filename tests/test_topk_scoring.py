@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -141,3 +143,35 @@ def test_search_leaves_out_boxes_that_cannot_matter():
         assert np.allclose(scores[0], np.sort(exact)[::-1][:5])
         assert np.allclose(exact[np.argsort(ids)][found[0]], scores[0])
     assert len(looked_at) < 0.1 * len(x) * len(boxes.ids)
+
+
+def test_search_holds_bounds_of_few_boxes_at_a_time():
+    """Bounds of every box for every user would take more memory than the items, and more time than their scores."""
+    rng = np.random.default_rng(3)
+    items = rng.standard_normal((100_000, 3))
+    users = np.array([1.0, 0.5, -0.5]) + 0.2 * rng.standard_normal((topk.TOGETHER, 3))
+    users[7] = 0.0
+    boxes = topk.ItemBoxes(np.arange(len(items)), items)
+    tracemalloc.start()
+    ids, scores = boxes.search(users, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(users) * len(boxes.ids)
+    assert ids[7].tolist() == [0, 1, 2]
+    for n in range(0, len(users), 97):
+        own = (items @ users[n]).astype(np.float32)
+        assert ids[n].tolist() == np.lexsort((np.arange(len(own)), -own))[:3].tolist()
+
+
+def test_factors_are_computed_once(spark):
+    """Blocks are sized by counts; computing the factors again for each count would take longer than the search."""
+    times = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            times.add(batch.num_rows)
+            yield batch
+
+    users = _factors(spark, {u: (u % 5, 1.0) for u in range(40)}).mapInArrow(counted, FACTOR_SCHEMA)
+    items = _factors(spark, {b: (1.0, b % 3) for b in range(9)})
+    assert topk.approx_top_k_items(users, items, 2).count() == 80 and times.value == 40
