@@ -175,3 +175,12 @@ def test_factors_are_computed_once(spark):
     users = _factors(spark, {u: (u % 5, 1.0) for u in range(40)}).mapInArrow(counted, FACTOR_SCHEMA)
     items = _factors(spark, {b: (1.0, b % 3) for b in range(9)})
     assert topk.approx_top_k_items(users, items, 2).count() == 80 and times.value == 40
+
+
+def test_few_factors_put_a_large_catalogue_into_one_block():
+    """Every user meets every item block, so more blocks than a task's memory asks for multiply the work."""
+    assert topk._block_counts(2_000_000, 2_000_000, 3 * 2_000_000, 8, None) == (16, 1)
+    # Long vectors fill a block with fewer items.
+    assert topk._block_counts(2_000_000, 2_000_000, 100 * 2_000_000, 8, None) == (16, 24)
+    assert topk._block_counts(70, 45, 3 * 45, 8, 16) == (5, 2)
+    assert topk._block_counts(0, 0, 0, 8, None) == (1, 1)
